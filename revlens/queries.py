@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import etl, reports
+from revlens.plans import audits, etl, reports, stats
 from revlens.sources.readers import SourceTables
 
 
@@ -112,3 +112,59 @@ def top_10_helpful_reviewers_one_name(spark: SparkSession, folder: str) -> DataF
 
 def reviewer_names(spark: SparkSession, folder: str) -> DataFrame:
     return reports.reviewer_names(SourceTables(spark, folder).review_log())
+
+
+# ---------------------------------------------------------------- audits
+
+
+def parsed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.parsed_prices(SourceTables(spark, folder).product_meta())
+
+
+def parsed_review_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.parsed_review_dates(SourceTables(spark, folder).review_log())
+
+
+def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.clean_categories(SourceTables(spark, folder).product_meta())
+
+
+def duplicate_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_product_keys(SourceTables(spark, folder).product_meta())
+
+
+def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_reviews(SourceTables(spark, folder).review_log())
+
+
+def reviewer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.reviewer_name_variants(SourceTables(spark, folder).review_log())
+
+
+def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    tables = SourceTables(spark, folder)
+    return audits.orphan_reviews(tables.review_log(), tables.product_meta())
+
+
+def review_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    tables = SourceTables(spark, folder)
+    return audits.review_quality_summary(tables.review_log(), tables.product_meta())
+
+
+# ---------------------------------------------------------------- statistics
+
+
+def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.rating_histogram(*_curated(spark, folder))
+
+
+def rating_trend_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.rating_trend_per_category(*_curated(spark, folder))
+
+
+def verified_review_share(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.verified_review_share(*_curated(spark, folder))
+
+
+def price_stats_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.price_stats_per_category(_curated(spark, folder)[1])
