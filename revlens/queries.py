@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import audits, etl, reports, stats
+from revlens.plans import audits, etl, extracts, reports, stats
 from revlens.sources.readers import SourceTables
 
 
@@ -168,3 +168,65 @@ def verified_review_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_stats_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return stats.price_stats_per_category(_curated(spark, folder)[1])
+
+
+# ---------------------------------------------------------------- extracts
+
+
+def _device_extract(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    return extracts.extract_family(*_curated(spark, folder), family)
+
+
+def extract_echo(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "echo")
+
+
+def extract_fire_tv_stick(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "fire_tv_stick")
+
+
+def extract_fire_tv(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "fire_tv")
+
+
+def extract_fire_tablets(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "fire_tablets")
+
+
+def extract_security_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "security_cameras")
+
+
+def extract_tap(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "tap")
+
+
+def extract_kindle(spark: SparkSession, folder: str) -> DataFrame:
+    return _device_extract(spark, folder, "kindle")
+
+
+def extract_families(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, products = _curated(spark, folder)
+    return extracts.extract_families(reviews, products, SourceTables(spark, folder).family_rules())
+
+
+def extract_years(spark: SparkSession, folder: str) -> DataFrame:
+    return extracts.extract_years(extract_echo(spark, folder))
+
+
+def sentiment_input_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, products = _curated(spark, folder)
+    return extracts.sentiment_input_extracts(reviews, products, SourceTables(spark, folder).family_rules())
+
+
+def family_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, products = _curated(spark, folder)
+    return extracts.family_review_trend(reviews, products, SourceTables(spark, folder).family_rules())
+
+
+def extract_brand(spark: SparkSession, folder: str, category: str = "Electronics", brand: str = "Amazon") -> DataFrame:
+    return extracts.extract_brand(*_curated(spark, folder), category, brand)
+
+
+def extract_brands_batch(spark: SparkSession, folder: str, min_reviews: int = 1000) -> DataFrame:
+    return extracts.extract_brands_batch(*_curated(spark, folder), min_reviews)
