@@ -174,6 +174,8 @@ CLEAN_PRODUCTS_THOUSANDS_SQL = (
 
 CLEAN_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews"
 
+CONSOLIDATED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear BETWEEN 2000 AND 2018"
+
 CLEAN_REVIEWS_2016_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear = 2016"
 
 ENRICHED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM enriched"

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import audits, etl, extracts, reports, stats
+from revlens.plans import approx, audits, etl, extracts, jobs, reports, stats
+from revlens.sources import storage
+from revlens.sources.readers import read_reviews
 from revlens.sources.readers import SourceTables
 
 
@@ -230,3 +232,50 @@ def extract_brand(spark: SparkSession, folder: str, category: str = "Electronics
 
 def extract_brands_batch(spark: SparkSession, folder: str, min_reviews: int = 1000) -> DataFrame:
     return extracts.extract_brands_batch(*_curated(spark, folder), min_reviews)
+
+
+# ---------------------------------------------------------------- jobs
+# These run a publishing job into a fresh folder below the session's shared
+# checkpoint folder and return what the job produced.
+
+
+def all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, products = _curated(spark, folder)
+    return jobs.publish_reports(reviews, products, storage.new_scratch_path(spark, "reports"))
+
+
+def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    raw = SourceTables(spark, folder).review_log()
+    base = storage.new_scratch_path(spark, "years")
+    year_tables = jobs.year_tables_job(raw, f"{base}/reviews", jobs.REVIEW_YEARS)
+    jobs.consolidate_reviews(spark, year_tables, f"{base}/all")
+    return read_reviews(spark, f"{base}/all")
+
+
+def resume_review_etl(spark: SparkSession, folder: str) -> DataFrame:
+    raw = SourceTables(spark, folder).review_log()
+    table = jobs.resume_review_etl(raw, storage.new_scratch_path(spark, "resume"))
+    return read_reviews(spark, table)
+
+
+# ---------------------------------------------------------------- approximate
+
+
+def approx_distinct_reviewers_per_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_reviewers_per_category_month(*_curated(spark, folder))
+
+
+def approx_price_quantiles_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_price_quantiles_per_category(*_curated(spark, folder))
+
+
+def approx_heavy_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_heavy_reviewers(SourceTables(spark, folder).review_log())
+
+
+def approx_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_reviews_per_product(SourceTables(spark, folder).review_log())
+
+
+def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.stratified_review_sample(*_curated(spark, folder))

@@ -41,6 +41,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename failed: {src} -> {dst}")
 
 
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.mkdirs(hpath):
+        raise OSError(f"mkdirs failed: {path}")
+
+
 def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     fs, hpath = _fs_and_path(spark, path)
