@@ -44,6 +44,35 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int = DEFAULT_RO
     )
 
 
+def salt_large(large: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Large side of a salted join: rows of hot keys get a bucket number from
+    a hash of their values, all other rows bucket 0 (column ``__skew_salt``)."""
+    value_cols = [c for c in large.columns if c not in keys]
+    row_hash = F.xxhash64(*[F.col(c) for c in (value_cols or keys)])
+    return large.join(F.broadcast(hot), list(keys), "left").withColumn(
+        _SALT,
+        F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_BUCKETS)).cast("int")),
+    ).drop(_BUCKETS)
+
+
+def salt_small(small: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Small side of a salted join: rows of hot keys are copied into every
+    bucket of their key, all other rows go to bucket 0."""
+    return small.join(F.broadcast(hot), list(keys), "left").withColumn(
+        _SALT,
+        F.explode(
+            F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col(_BUCKETS) - 1)
+            )
+        ),
+    ).drop(_BUCKETS)
+
+
+def join_salted(large_salted: DataFrame, small_salted: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two sides prepared by :func:`salt_large` and :func:`salt_small`."""
+    return large_salted.join(small_salted, list(keys) + [_SALT], how).drop(_SALT)
+
+
 def skew_join(
     large: DataFrame,
     small: DataFrame,
@@ -67,19 +96,9 @@ def skew_join(
         raise ValueError(f"unsupported join type {how!r}")
     if hot is None:
         hot = hot_keys(large, keys, rows_per_task)
-    hot_b = F.broadcast(hot)
-    value_cols = [c for c in large.columns if c not in keys]
-    row_hash = F.xxhash64(*[F.col(c) for c in (value_cols or keys)])
-    large_salted = large.join(hot_b, keys, "left").withColumn(
-        _SALT,
-        F.when(F.col(_BUCKETS).isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col(_BUCKETS)).cast("int")),
-    ).drop(_BUCKETS)
-    small_salted = small.join(hot_b, keys, "left").withColumn(
-        _SALT,
-        F.explode(
-            F.when(F.col(_BUCKETS).isNull(), F.array(F.lit(0))).otherwise(
-                F.sequence(F.lit(0), F.col(_BUCKETS) - 1)
-            )
-        ),
-    ).drop(_BUCKETS)
-    return large_salted.join(small_salted, keys + [_SALT], how).drop(_SALT)
+    return join_salted(salt_large(large, keys, hot), salt_small(small, keys, hot), keys, how)
+
+
+def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
+    """Number of partitions that keeps about ``rows_per_partition`` rows each."""
+    return max(1, -(-rows // rows_per_partition))

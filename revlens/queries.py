@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import approx, audits, etl, extracts, jobs, reports, stats
+from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, stats
 from revlens.sources import storage
 from revlens.sources.readers import read_reviews
 from revlens.sources.readers import SourceTables
@@ -279,3 +279,18 @@ def approx_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
     return approx.stratified_review_sample(*_curated(spark, folder))
+
+
+# ---------------------------------------------------------------- link graphs
+
+
+def also_buy_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.also_buy_rank(SourceTables(spark, folder).product_meta())
+
+
+def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.co_purchase_components(SourceTables(spark, folder).product_meta())
+
+
+def co_review_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graphs.co_review_components(SourceTables(spark, folder).review_log())
