@@ -176,6 +176,10 @@ CLEAN_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews"
 
 CONSOLIDATED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear BETWEEN 2000 AND 2018"
 
+DEDUPLICATED_REVIEWS_SQL = CLEAN_TABLES_SQL.replace(
+    "FROM review_log)", "FROM (SELECT DISTINCT * FROM review_log))"
+) + "SELECT * FROM clean_reviews"
+
 CLEAN_REVIEWS_2016_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear = 2016"
 
 ENRICHED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM enriched"

@@ -430,3 +430,8 @@ TOP_10_HELPFUL_REVIEWERS_THOUSANDS_SQL = _helpful_sql("replace(vote, ',', '')",
 TOP_10_HELPFUL_REVIEWERS_ONE_NAME_SQL = _helpful_sql("vote", True)
 
 REVIEWER_NAMES_SQL = "SELECT DISTINCT reviewerID, reviewerName FROM review_log"
+
+TOP_REVIEWERS_SQL = """
+SELECT reviewerID, count(*) AS reviews FROM review_log GROUP BY reviewerID
+ORDER BY reviews DESC, reviewerID ASC NULLS LAST LIMIT 5
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, stats
 from revlens.sources import storage
 from revlens.sources.readers import read_reviews
+from revlens.streaming import reviews as streams
 from revlens.sources.readers import SourceTables
 
 
@@ -294,3 +295,48 @@ def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_review_components(spark: SparkSession, folder: str) -> DataFrame:
     return graphs.co_review_components(SourceTables(spark, folder).review_log())
+
+
+# ---------------------------------------------------------------- streaming
+# Each runs its streaming job over the review files that have arrived (here
+# the raw review table of the folder), with checkpoint and output in a fresh
+# folder below the session's checkpoint folder, and returns the output.
+
+
+def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.read_review_stream(spark, f"{folder.rstrip('/')}/review_log*.parquet")
+
+
+def review_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = storage.new_scratch_path(spark, "ingest")
+    streams.run_available(streams.review_ingest_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    return read_reviews(spark, f"{base}/table")
+
+
+def dedup_review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = storage.new_scratch_path(spark, "dedup")
+    streams.run_available(streams.dedup_review_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    return read_reviews(spark, f"{base}/table")
+
+
+def category_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = storage.new_scratch_path(spark, "catcount")
+    products = etl.clean_products(SourceTables(spark, folder).product_meta())
+    streams.run_available(
+        streams.category_count_stream(_review_stream(spark, folder), products, f"{base}/out", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(streams.latest_version(spark, f"{base}/out"))
+
+
+def top_reviewers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    base = storage.new_scratch_path(spark, "leaders")
+    streams.run_available(streams.top_reviewers_stream(_review_stream(spark, folder), f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.parquet(streams.latest_version(spark, f"{base}/out"))
+
+
+def monthly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    base = storage.new_scratch_path(spark, "monthly")
+    streams.run_available(
+        streams.monthly_counts_watermarked(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
+    )
+    return spark.read.parquet(f"{base}/table")
