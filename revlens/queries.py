@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, stats
+from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, sentiment, stats
 from revlens.sources import storage
 from revlens.sources.readers import read_reviews
 from revlens.streaming import reviews as streams
@@ -340,3 +340,15 @@ def monthly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
         streams.monthly_counts_watermarked(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
     )
     return spark.read.parquet(f"{base}/table")
+
+
+# ---------------------------------------------------------------- sentiment
+
+
+def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    return sentiment.review_sentiment_model(_curated(spark, folder)[0])
+
+
+def family_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    reviews, products = _curated(spark, folder)
+    return sentiment.family_sentiment_trend(reviews, products, SourceTables(spark, folder).family_rules())
