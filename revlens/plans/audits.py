@@ -184,7 +184,10 @@ GROUP BY asin HAVING sum(n) >= 2
 
 DUPLICATE_REVIEWS_SQL = """
 SELECT asin, reviewerID, unixReviewTime, count(*) AS copies
-FROM review_log GROUP BY ALL HAVING count(*) >= 2
+FROM review_log
+GROUP BY asin, overall, reviewText, reviewTime, reviewerID, reviewerName, summary, unixReviewTime, verified,
+         vote, style, image
+HAVING count(*) >= 2
 """
 
 REVIEWER_NAME_VARIANTS_SQL = """
