@@ -161,9 +161,13 @@ def top_reviewers_stream(raw: DataFrame, out: str, checkpoint: str, k: int = 5)
 def monthly_counts_watermarked(raw: DataFrame, table: str, checkpoint: str, lateness: str = "62 days") -> DataStreamWriter:
     """Monthly review counts by event time (``unixReviewTime``).
 
-    A month is closed and written once the newest month seen is more than
-    ``lateness`` past its start; rows arriving for a closed month are dropped.
-    Columns ``month_start, reviewYear, reviewMonth, reviews``."""
+    The watermark trails the newest month seen by ``lateness``. A month is
+    closed and written once (append mode) when the watermark passes its start;
+    rows that arrive for a month after it has been closed are dropped and
+    counted in the query progress as dropped by the watermark. As in any
+    Structured Streaming aggregation, a late row that arrives before its month
+    has been closed is still counted. Columns ``month_start, reviewYear,
+    reviewMonth, reviews``."""
     # Calendar day in UTC from whole days since 1970-01-01, independent of the
     # session time zone; the month start becomes the event-time column.
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("unixReviewTime") / 86400).cast("int"))
