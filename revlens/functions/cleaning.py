@@ -23,7 +23,8 @@ AMP_ENTITY = "&amp;"
 AMP_TEXT = "&"
 # Review dates: month, day, four-digit year, month and day with one or two
 # digits, such as `09 3, 2015`; the whole text must have this shape.
-REVIEW_DATE_PATTERN = r"^([0-9]{1,2}) ([0-9]{1,2}), ([0-9]{4})$"
+REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}$"
+REVIEW_DATE_FORMAT = "M d, yyyy"
 # Any ASCII letter in a price marks it as junk (read as 0.0).
 PRICE_JUNK_PATTERN = "[A-Za-z]"
 # Exact type for the two ends of a price range.
@@ -78,15 +79,10 @@ def parse_review_date(c: Column) -> Column:
 
     The whole text must have the shape (so ISO dates and trailing text give
     NULL) and the day must exist in its month (``02 30, 2015`` gives NULL).
-    The date is assembled from its parts rather than parsed with a pattern, so
-    the result does not depend on the session's parser settings.
+    The shape check comes first, so the date parser only ever sees texts on
+    which the current and the legacy parsers agree.
     """
-    month = F.regexp_extract(c, REVIEW_DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(c, REVIEW_DATE_PATTERN, 2).try_cast("int")
-    year = F.regexp_extract(c, REVIEW_DATE_PATTERN, 3).try_cast("int")
-    first_of_month = F.make_date(year, F.when(month.between(1, 12), month), F.lit(1))
-    days_in_month = F.dayofmonth(F.last_day(first_of_month))
-    return F.when(day.between(1, days_in_month), F.date_add(first_of_month, day - 1))
+    return F.when(c.rlike(REVIEW_DATE_PATTERN), F.try_to_date(c, REVIEW_DATE_FORMAT))
 
 
 def read_vote(c: Column, thousands: bool = False) -> Column:

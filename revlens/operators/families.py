@@ -10,8 +10,9 @@ A family with exclude terms is a set difference, so identical records (same
 asin, title, brand, category and price) count once in it; in the other
 families every record counts, so a product listed twice repeats its reviews.
 
-The tagging is a join of the distinct product records with the (small) rule
-table, so any number of rules works without collecting them anywhere.
+The tagging is a join of the distinct product records with the rule table, so
+any number of rules works without collecting them anywhere; Spark's
+size-checked join selection broadcasts the rule table when it is small.
 """
 
 from __future__ import annotations
@@ -76,10 +77,10 @@ def family_members(products: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = rules.select("family", "term", "mode", F.col("main_cat").alias("r_cat"), F.col("brand").alias("r_brand"))
     scopes = rules.select(F.col("r_cat").alias("main_cat"), F.col("r_brand").alias("brand")).distinct()
-    scoped = products.join(F.broadcast(scopes), ["main_cat", "brand"], "left_semi")
+    scoped = products.join(scopes, ["main_cat", "brand"], "left_semi")
     records = scoped.groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
     hits = records.join(
-        F.broadcast(rules),
+        rules,
         (records["main_cat"] == rules["r_cat"])
         & (records["brand"] == rules["r_brand"])
         & records["title"].contains(rules["term"]),
@@ -92,7 +93,7 @@ def family_members(products: DataFrame, rules: DataFrame) -> DataFrame:
         "collapse", F.lit(True)
     )
     members = verdict.where((F.col("included") == 1) & (F.col("excluded") == 0)).join(
-        F.broadcast(set_difference), "family", "left"
+        set_difference, "family", "left"
     )
     copies = F.when(F.col("collapse"), F.lit(1)).otherwise(F.col("records"))
     return members.groupBy("asin", "family").agg(F.sum(copies).alias("copies"))

@@ -62,12 +62,15 @@ def reviewer_names(reviews: DataFrame) -> DataFrame:
     return reviews.select("reviewerID", "reviewerName").distinct()
 
 
-def _names_of(reviews: DataFrame, winners: DataFrame) -> DataFrame:
-    """Name pairs of the winners only: filter reviews to the winners first."""
+def _names_of(reviews: DataFrame, winners: DataFrame, bounded: bool = True) -> DataFrame:
+    """Name pairs of the winners only: filter reviews to the winners first.
+
+    ``bounded`` marks a winner list of a fixed size (top k), which is
+    broadcast; otherwise Spark's size-checked join selection decides."""
     ids = winners.select("reviewerID").distinct()
     return (
         reviews.select("reviewerID", "reviewerName")
-        .join(F.broadcast(ids), "reviewerID", "left_semi")
+        .join(F.broadcast(ids) if bounded else ids, "reviewerID", "left_semi")
         .distinct()
     )
 
@@ -200,7 +203,8 @@ def top_5_loyal_reviewers_by_category(
         .agg(F.sum("n").alias("count"))
     )
     best = top_k_per_group(counts, ["main_cat"], [_desc("count"), _asc("reviewerID"), _asc("brand")], k)
-    names = _names_of(reviews, best)
+    # k winners per category: the list grows with the number of categories.
+    names = _names_of(reviews, best, bounded=False)
     return (
         best.join(names, "reviewerID")
         .orderBy(_asc("main_cat"), _desc("count"), _asc("reviewerID"), _asc("brand"), _asc("reviewerName"))

@@ -14,8 +14,11 @@ from revlens.sources import storage
 
 
 def write_products(df: DataFrame, path: str) -> None:
-    """Curated products as Parquet, one folder per ``main_cat``."""
-    df.write.mode("errorifexists").partitionBy("main_cat").parquet(path)
+    """Curated products as Parquet, one folder per ``main_cat``.
+
+    Rows are rebalanced on the category first, so each task writes to few
+    folders and a large category is still split over several files."""
+    df.hint("rebalance", "main_cat").write.mode("errorifexists").partitionBy("main_cat").parquet(path)
 
 
 def write_reviews(df: DataFrame, path: str) -> None:
