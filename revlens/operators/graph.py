@@ -69,8 +69,9 @@ def pagerank(
 ) -> DataFrame:
     """PageRank of the directed graph ``edges(src, dst)``.
 
-    Repeated edges and self-links count once. Nodes are all sources and
-    targets; the mass of nodes without out-edges is spread evenly over all
+    Repeated edges count once; a self-link is an edge like any other (it
+    counts in the out-degree and returns score to its node). Nodes are all
+    sources and targets; the mass of nodes without out-edges is spread evenly over all
     nodes, so the scores sum to 1:
     ``score(v) = (1-d)/N + d * (sum over u->v of score(u)/outdeg(u) + dangling/N)``.
     Iterates until the L1 change of the score vector is below ``tol``.
@@ -78,7 +79,12 @@ def pagerank(
     """
     spark = edges.sparkSession
     storage.ensure_checkpoint_dir(spark)
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    links = (
+        edges.select("src", "dst")
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .distinct()
+        .checkpoint(eager=True)
+    )
     parts = partitions_for(links.count())
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (

@@ -25,7 +25,7 @@ def _links(product_meta: DataFrame, list_col: str) -> DataFrame:
 
 def also_buy_rank(product_meta: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank score of every asin that is a source or target of an
-    also-bought link (repeated edges and self-links count once)."""
+    also-bought link (repeated edges and repeated self-links count once)."""
     ranks = pagerank(_links(product_meta, "also_buy"), damping=damping, tol=tol)
     return ranks.select(F.col("node").alias("asin"), "score")
 

@@ -146,3 +146,29 @@ def test_sentiment_model_on_held_out_years(spark, folder):
         F.avg((F.col("prediction") == F.col("label")).cast("double"))
     ).first()[0]
     assert accuracy >= 0.85
+
+
+def test_also_buy_rank_brute_force(spark):
+    odd = data_dir("odd")
+    meta = pd.read_parquet(f"{odd}/product_meta.parquet")
+    links = set()
+    for asin, bought in zip(meta.asin, meta.also_buy):
+        for other in [] if bought is None else bought:
+            if other is not None:
+                links.add((asin, other))
+    nodes = sorted({v for e in links for v in e})
+    n = len(nodes)
+    out = Counter(a for a, _ in links)
+    score = {v: 1 / n for v in nodes}
+    for _ in range(3000):
+        dangling = sum(score[v] for v in nodes if out[v] == 0)
+        new = {v: 0.15 / n + 0.85 * dangling / n for v in nodes}
+        for a, b in links:
+            new[b] += 0.85 * score[a] / out[a]
+        done = sum(abs(new[v] - score[v]) for v in nodes) < 1e-14
+        score = new
+        if done:
+            break
+    got = {r.asin: r.score for r in q.also_buy_rank(spark, odd).collect()}
+    assert set(got) == set(score)
+    assert max(abs(got[v] - score[v]) for v in nodes) < 1e-10

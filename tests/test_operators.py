@@ -92,7 +92,7 @@ def test_long_chain_converges(spark):
 
 
 def _pagerank_brute_force(edges, d=0.85):
-    links = {(a, b) for a, b in edges if a != b}
+    links = set(edges)
     nodes = sorted({x for e in links for x in e})
     n = len(nodes)
     out = Counter(a for a, _ in links)
@@ -109,7 +109,9 @@ def _pagerank_brute_force(edges, d=0.85):
 
 
 def test_pagerank_brute_force(spark):
-    edges = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("c", "c"), ("e", "z")]
+    # Repeated edge a->b, self-links c->c (twice) and f->f, dangling target z.
+    edges = [("a", "b"), ("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c"), ("c", "c"), ("c", "c"),
+             ("e", "z"), ("f", "f")]
     got = {r.node: r.score for r in pagerank(spark.createDataFrame(edges, "src string, dst string")).collect()}
     want = _pagerank_brute_force(edges)
     assert set(got) == set(want)
