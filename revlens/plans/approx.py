@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, skew_join
+from revlens.operators.joins import DEFAULT_ROWS_PER_TASK
 from revlens.operators.sketches import frequent_items
 from revlens.plans.etl import CLEAN_TABLES_SQL, enrich, usable_products
 from revlens.sources.schemas import REVIEW_COLUMNS

@@ -27,30 +27,37 @@ def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated catalogue: kept records with cleaned category and parsed price."""
     return etl.clean_products(SourceTables(spark, folder).product_meta())
 
 
 def clean_products_thousands(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated catalogue reading `1,299.00`-style prices at full value."""
     return etl.clean_products(SourceTables(spark, folder).product_meta(), thousands=True)
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated reviews of all years with parsed dates and year/month keys."""
     return etl.clean_reviews(SourceTables(spark, folder).review_log())
 
 
 def clean_reviews_for_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    """Curated reviews of one review year (default 2016)."""
     return etl.clean_reviews_for_year(SourceTables(spark, folder).review_log(), year)
 
 
 def product_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw catalogue records the clean drops, with the reason."""
     return etl.product_rejects(SourceTables(spark, folder).product_meta())
 
 
 def review_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reviews whose date cannot be read, with the reason."""
     return etl.review_rejects(SourceTables(spark, folder).review_log())
 
 
 def enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review paired with every usable product record of its asin."""
     return etl.enriched_reviews(*_curated(spark, folder))
 
 
@@ -58,62 +65,77 @@ def enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched reviews per category and month."""
     return reports.category_count(*_curated(spark, folder))
 
 
 def top_5_reviewers_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts of the five most active reviewers of all time."""
     return reports.top_5_reviewers_trend(_curated(spark, folder)[0])
 
 
 def top_5_brands_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most reviewed brands of each category."""
     return reports.top_5_brands_per_category(*_curated(spark, folder))
 
 
 def top_5_loyal_reviewers_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the five largest (reviewer, brand) review counts, with names."""
     return reports.top_5_loyal_reviewers_by_category(*_curated(spark, folder))
 
 
 def top_10_most_spent_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten reviewers with the highest summed list price, one row per name."""
     return reports.top_10_most_spent_reviewers(*_curated(spark, folder))
 
 
 def top_10_most_spent_reviewers_one_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten top spenders, one row each with the smallest name."""
     return reports.top_10_most_spent_reviewers(*_curated(spark, folder), one_name=True)
 
 
 def sales_per_category_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Summed list price of reviewed products per category and month."""
     return reports.sales_per_category_year_month(*_curated(spark, folder))
 
 
 def top_5_brand_with_5_4_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The five (category, brand) pairs with most ratings of 4 or 5, overall."""
     return reports.top_5_brand_with_5_4_rating(*_curated(spark, folder))
 
 
 def top_5_brand_with_1_2_3_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The five (category, brand) pairs with most ratings of 3 or less, overall."""
     return reports.top_5_brand_with_1_2_3_rating(*_curated(spark, folder))
 
 
 def top_5_brand_with_5_4_rating_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the five brands with most ratings of 4 or 5."""
     return reports.top_5_brand_with_5_4_rating(*_curated(spark, folder), per_category=True)
 
 
 def top_5_brand_with_1_2_3_rating_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the five brands with most ratings of 3 or less."""
     return reports.top_5_brand_with_1_2_3_rating(*_curated(spark, folder), per_category=True)
 
 
 def top_10_helpful_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten reviewers with most helpful votes (plain-number votes only)."""
     return reports.top_10_helpful_reviewers(_curated(spark, folder)[0])
 
 
 def top_10_helpful_reviewers_thousands(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful-vote leaders reading `1,204`-style votes at full value."""
     return reports.top_10_helpful_reviewers(_curated(spark, folder)[0], thousands=True)
 
 
 def top_10_helpful_reviewers_one_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpful-vote leaders, one row each with the smallest name."""
     return reports.top_10_helpful_reviewers(_curated(spark, folder)[0], one_name=True)
 
 
 def reviewer_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (reviewer id, display name) pairs."""
     return reports.reviewer_names(SourceTables(spark, folder).review_log())
 
 
@@ -121,35 +143,43 @@ def reviewer_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw price text with its parsed value and record count."""
     return audits.parsed_prices(SourceTables(spark, folder).product_meta())
 
 
 def parsed_review_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw review date text with its parsed date and row count."""
     return audits.parsed_review_dates(SourceTables(spark, folder).review_log())
 
 
 def clean_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw category with its cleaned value and record count."""
     return audits.clean_categories(SourceTables(spark, folder).product_meta())
 
 
 def duplicate_product_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys delivered more than once, with record and variant counts."""
     return audits.duplicate_product_keys(SourceTables(spark, folder).product_meta())
 
 
 def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows delivered more than once, with their number of copies."""
     return audits.duplicate_reviews(SourceTables(spark, folder).review_log())
 
 
 def reviewer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewers with two or more display names, and the names."""
     return audits.reviewer_name_variants(SourceTables(spark, folder).review_log())
 
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed asins without a usable catalogue record, with review counts."""
     tables = SourceTables(spark, folder)
     return audits.orphan_reviews(tables.review_log(), tables.product_meta())
 
 
 def review_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row quality summary of the raw review log."""
     tables = SourceTables(spark, folder)
     return audits.review_quality_summary(tables.review_log(), tables.product_meta())
 
@@ -158,18 +188,22 @@ def review_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched reviews per category, brand and star rating."""
     return stats.rating_histogram(*_curated(spark, folder))
 
 
 def rating_trend_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and mean rating per category and month."""
     return stats.rating_trend_per_category(*_curated(spark, folder))
 
 
 def verified_review_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Verified-purchase share per category and review year."""
     return stats.verified_review_share(*_curated(spark, folder))
 
 
 def price_stats_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue price statistics per category."""
     return stats.price_stats_per_category(_curated(spark, folder)[1])
 
 
@@ -181,57 +215,70 @@ def _device_extract(spark: SparkSession, folder: str, family: str) -> DataFrame:
 
 
 def extract_echo(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of voice-speaker devices."""
     return _device_extract(spark, folder, "echo")
 
 
 def extract_fire_tv_stick(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of streaming-stick devices."""
     return _device_extract(spark, folder, "fire_tv_stick")
 
 
 def extract_fire_tv(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of streaming-box devices, streaming sticks excluded."""
     return _device_extract(spark, folder, "fire_tv")
 
 
 def extract_fire_tablets(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of tablet devices."""
     return _device_extract(spark, folder, "fire_tablets")
 
 
 def extract_security_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of security-camera devices."""
     return _device_extract(spark, folder, "security_cameras")
 
 
 def extract_tap(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of portable-speaker devices."""
     return _device_extract(spark, folder, "tap")
 
 
 def extract_kindle(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of e-reader devices."""
     return _device_extract(spark, folder, "kindle")
 
 
 def extract_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of every family of the folder's rule table, with the family."""
     reviews, products = _curated(spark, folder)
     return extracts.extract_families(reviews, products, SourceTables(spark, folder).family_rules())
 
 
 def extract_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The voice-speaker extract cut to the review years 2017-2018."""
     return extracts.extract_years(extract_echo(spark, folder))
 
 
 def sentiment_input_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """All family extracts cut to 2017-2018, with the family."""
     reviews, products = _curated(spark, folder)
     return extracts.sentiment_input_extracts(reviews, products, SourceTables(spark, folder).family_rules())
 
 
 def family_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly reviews, mean rating and verified reviews per device family."""
     reviews, products = _curated(spark, folder)
     return extracts.family_review_trend(reviews, products, SourceTables(spark, folder).family_rules())
 
 
 def extract_brand(spark: SparkSession, folder: str, category: str = "Electronics", brand: str = "Amazon") -> DataFrame:
+    """All reviews with product columns of one category and brand."""
     return extracts.extract_brand(*_curated(spark, folder), category, brand)
 
 
 def extract_brands_batch(spark: SparkSession, folder: str, min_reviews: int = 1000) -> DataFrame:
+    """Brand extracts of every (category, brand) pair with enough reviews."""
     return extracts.extract_brands_batch(*_curated(spark, folder), min_reviews)
 
 
@@ -241,11 +288,13 @@ def extract_brands_batch(spark: SparkSession, folder: str, min_reviews: int = 10
 
 
 def all_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the nine reports as single JSON files; returns (report, rows)."""
     reviews, products = _curated(spark, folder)
     return jobs.publish_reports(reviews, products, storage.new_scratch_path(spark, "reports"))
 
 
 def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the per-year review tables, merges them, returns the merged table."""
     raw = SourceTables(spark, folder).review_log()
     base = storage.new_scratch_path(spark, "years")
     year_tables = jobs.year_tables_job(raw, f"{base}/reviews", jobs.REVIEW_YEARS)
@@ -254,6 +303,7 @@ def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_review_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the restartable year-by-year review clean; returns its table."""
     raw = SourceTables(spark, folder).review_log()
     table = jobs.resume_review_etl(raw, storage.new_scratch_path(spark, "resume"))
     return read_reviews(spark, table)
@@ -263,22 +313,27 @@ def resume_review_etl(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_per_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct reviewers per category and month."""
     return approx.approx_distinct_reviewers_per_category_month(*_curated(spark, folder))
 
 
 def approx_price_quantiles_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile price per category."""
     return approx.approx_price_quantiles_per_category(*_curated(spark, folder))
 
 
 def approx_heavy_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewers with at least 0.1% of all reviews, from a bounded summary."""
     return approx.approx_heavy_reviewers(SourceTables(spark, folder).review_log())
 
 
 def approx_reviews_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most reviewed products with upper-bound counts."""
     return approx.approx_reviews_per_product(SourceTables(spark, folder).review_log())
 
 
 def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A one-percent sample of enriched reviews, at the same rate in every category."""
     return approx.stratified_review_sample(*_curated(spark, folder))
 
 
@@ -286,14 +341,17 @@ def stratified_review_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def also_buy_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of products in the also-bought graph."""
     return graphs.also_buy_rank(SourceTables(spark, folder).product_meta())
 
 
 def co_purchase_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clusters through also-bought and also-viewed links."""
     return graphs.co_purchase_components(SourceTables(spark, folder).product_meta())
 
 
 def co_review_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Product clusters through shared reviewers."""
     return graphs.co_review_components(SourceTables(spark, folder).review_log())
 
 
@@ -308,18 +366,21 @@ def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams raw review files into the curated table; returns the table."""
     base = storage.new_scratch_path(spark, "ingest")
     streams.run_available(streams.review_ingest_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     return read_reviews(spark, f"{base}/table")
 
 
 def dedup_review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams raw reviews, dropping repeated deliveries; returns the table."""
     base = storage.new_scratch_path(spark, "dedup")
     streams.run_available(streams.dedup_review_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
     return read_reviews(spark, f"{base}/table")
 
 
 def category_count_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running review counts per category and month; returns the latest version."""
     base = storage.new_scratch_path(spark, "catcount")
     products = etl.clean_products(SourceTables(spark, folder).product_meta())
     streams.run_available(
@@ -329,12 +390,14 @@ def category_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_reviewers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running leaderboard of the five most active reviewers; returns the latest board."""
     base = storage.new_scratch_path(spark, "leaders")
     streams.run_available(streams.top_reviewers_stream(_review_stream(spark, folder), f"{base}/out", f"{base}/checkpoint"))
     return spark.read.parquet(streams.latest_version(spark, f"{base}/out"))
 
 
 def monthly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly review counts by event time with a lateness allowance."""
     base = storage.new_scratch_path(spark, "monthly")
     streams.run_available(
         streams.monthly_counts_watermarked(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
@@ -346,9 +409,11 @@ def monthly_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Sentiment predictions for labelled 2017-2018 reviews from a model trained up to 2016."""
     return sentiment.review_sentiment_model(_curated(spark, folder)[0])
 
 
 def family_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of positive predictions per device family, 2017-2018."""
     reviews, products = _curated(spark, folder)
     return sentiment.family_sentiment_trend(reviews, products, SourceTables(spark, folder).family_rules())

@@ -17,7 +17,7 @@ from revlens.functions.cleaning import clean_category, parse_price
 from revlens.plans import etl, reports
 from revlens.sources.readers import SourceTables
 
-from conftest import as_multiset, data_dir
+from conftest import data_dir
 
 
 def test_category_counts_add_up(spark, sf001):
