@@ -10,6 +10,7 @@ redoing, through Spark's dynamic partition overwrite.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,15 +103,18 @@ def consolidate_reviews(spark: SparkSession, year_tables: list[str], out: str) -
     writers.write_reviews(merged.select(REVIEW_COLUMNS), out)
 
 
-def resume_review_etl(raw: DataFrame, out: str) -> str:
+def resume_review_etl(raw: DataFrame, out: str, concurrent_years: int = 4) -> str:
     """Clean the review log one review year at a time, restartably.
 
     The table goes to ``<out>/table``; each finished year (and the undated
     rows) is recorded under ``<out>/_progress``. A restart with the same
     arguments skips recorded years and redoes an unfinished one: its write
     replaces exactly that year's partitions (dynamic partition overwrite), so
-    rows of an interrupted attempt are neither kept nor doubled. Returns the
-    table path.
+    rows of an interrupted attempt are neither kept nor doubled.
+
+    Years are independent units of work, so up to ``concurrent_years`` of
+    them run as concurrent Spark jobs; each job stages its files in its own
+    folder and swaps in only its own year's partitions. Returns the table path.
     """
     spark = raw.sparkSession
     table = f"{out.rstrip('/')}/table"
@@ -121,10 +125,11 @@ def resume_review_etl(raw: DataFrame, out: str) -> str:
         (r[0] for r in cleaned.select("reviewYear").distinct().collect()),
         key=lambda y: (y is None, y if y is not None else 0),
     )
-    for year in years:
+
+    def run_year(year):
         marker = f"{progress}/{'undated' if year is None else year}"
         if storage.exists(spark, f"{marker}/_SUCCESS"):
-            continue
+            return
         part = cleaned.where(F.col("reviewYear").isNull() if year is None else F.col("reviewYear") == year)
         (
             part.hint("rebalance", "reviewYear", "reviewMonth")
@@ -134,6 +139,10 @@ def resume_review_etl(raw: DataFrame, out: str) -> str:
             .parquet(table)
         )
         spark.createDataFrame([(year,)], "reviewYear int").write.mode("overwrite").json(marker)
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_years)) as pool:
+        for done in [pool.submit(run_year, year) for year in years]:
+            done.result()
     return table
 
 
