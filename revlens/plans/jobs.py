@@ -149,23 +149,29 @@ def resume_review_etl(raw: DataFrame, out: str, concurrent_years: int = 4) -> st
 # ---------------------------------------------------------------- reports
 
 
-def publish_reports(reviews: DataFrame, products: DataFrame, out: str) -> DataFrame:
+def publish_reports(reviews: DataFrame, products: DataFrame, out: str, concurrent_reports: int = 4) -> DataFrame:
     """Publish the nine reports as ``<out>/<name>.json`` (JSON Lines, one file
     each, in each report's presentation order) and return ``(report, rows)``.
 
-    The reports share nothing that would be worth caching: each reads only the
-    few curated columns it needs and aggregates them before any join. Existing
-    report files are an error; other paths under ``out`` are left alone.
+    Each report reads only the few curated columns it needs and aggregates
+    them before any join, so nothing is worth caching between them; they are
+    independent jobs and up to ``concurrent_reports`` run at once, each in its
+    own staging folder. Existing report files are an error; other paths under
+    ``out`` are left alone.
     """
     spark = reviews.sparkSession
     built = reports.all_reports(reviews, products)
     for name in built:
         if storage.exists(spark, f"{out.rstrip('/')}/{name}.json"):
             raise FileExistsError(f"{out}/{name}.json")
-    counts = []
-    for name, df in built.items():
+
+    def publish(name: str) -> tuple[str, int]:
+        df = built[name]
         target = writers.publish_single_json(df, out, name, order=reports.report_order(name))
-        counts.append((name, spark.read.schema(df.schema).json(target).count()))
+        return name, spark.read.schema(df.schema).json(target).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        counts = [f.result() for f in [pool.submit(publish, name) for name in built]]
     return spark.createDataFrame(counts, REPORT_SUMMARY_SCHEMA)
 
 
