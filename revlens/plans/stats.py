@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.cleaning import read_vote
 from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 
 _EXACT = "decimal(28,6)"
@@ -78,6 +79,43 @@ def price_stats_per_category(products: DataFrame) -> DataFrame:
     )
 
 
+def helpful_votes_per_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Helpful votes per category and review year: enriched reviews, reviews
+    with a readable vote, the summed votes and the share of voted reviews.
+    Votes that are not plain numbers (``1,204``) count as unreadable."""
+    facts = _per_product(
+        reviews,
+        ["reviewYear"],
+        voted=F.count(read_vote(F.col("vote"))),
+        votes=F.sum(read_vote(F.col("vote"))),
+    )
+    return (
+        _with_product(facts, products, "main_cat")
+        .groupBy("main_cat", "reviewYear")
+        .agg(F.sum("n").alias("reviews"), F.sum("voted").alias("voted_reviews"), F.sum("votes").alias("votes"))
+        .withColumn("voted_share", F.col("voted_reviews") / F.col("reviews"))
+    )
+
+
+def brand_rating_trend(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Review count and mean star rating per category, brand (as stored) and
+    month, for brand dashboards."""
+    facts = _per_product(
+        reviews,
+        ["reviewYear", "reviewMonth"],
+        rating_sum=F.sum(F.col("overall").cast(_EXACT)),
+        rated=F.count("overall"),
+    )
+    return (
+        _with_product(facts, products, "main_cat", "brand")
+        .groupBy("main_cat", "brand", "reviewYear", "reviewMonth")
+        .agg(
+            F.sum("n").alias("reviews"),
+            (F.sum("rating_sum").cast("double") / F.sum("rated")).alias("mean_rating"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 
 RATING_HISTOGRAM_SQL = CLEAN_TABLES_SQL + """
@@ -101,3 +139,15 @@ SELECT main_cat, count(*) AS records, count(price) AS priced, min(price) AS min_
        CAST(sum(CAST(price AS DECIMAL(28, 6))) AS DOUBLE) / count(price) AS mean_price
 FROM usable_products GROUP BY main_cat
 """
+
+HELPFUL_VOTES_PER_CATEGORY_SQL = CLEAN_TABLES_SQL + """
+SELECT main_cat, reviewYear, count(*) AS reviews, count(try_cast(vote AS DOUBLE)) AS voted_reviews,
+       sum(try_cast(vote AS DOUBLE)) AS votes, count(try_cast(vote AS DOUBLE)) / count(*) AS voted_share
+FROM enriched GROUP BY ALL
+"""
+
+BRAND_RATING_TREND_SQL = CLEAN_TABLES_SQL + """
+SELECT main_cat, brand, reviewYear, reviewMonth, count(*) AS reviews,
+       CAST(sum(CAST(overall AS DECIMAL(28, 6))) AS DOUBLE) / count(overall) AS mean_rating
+FROM enriched GROUP BY ALL
+"""

@@ -207,6 +207,16 @@ def price_stats_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return stats.price_stats_per_category(_curated(spark, folder)[1])
 
 
+def helpful_votes_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable helpful votes, voted reviews and their share per category and year."""
+    return stats.helpful_votes_per_category(*_curated(spark, folder))
+
+
+def brand_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and mean rating per category, brand and month."""
+    return stats.brand_rating_trend(*_curated(spark, folder))
+
+
 # ---------------------------------------------------------------- extracts
 
 

@@ -50,6 +50,8 @@ CASES = {
     "rating_trend_per_category": (q.rating_trend_per_category, stats.RATING_TREND_PER_CATEGORY_SQL),
     "verified_review_share": (q.verified_review_share, stats.VERIFIED_REVIEW_SHARE_SQL),
     "price_stats_per_category": (q.price_stats_per_category, stats.PRICE_STATS_PER_CATEGORY_SQL),
+    "helpful_votes_per_category": (q.helpful_votes_per_category, stats.HELPFUL_VOTES_PER_CATEGORY_SQL),
+    "brand_rating_trend": (q.brand_rating_trend, stats.BRAND_RATING_TREND_SQL),
     "extract_echo": (q.extract_echo, extracts.EXTRACT_FAMILY_SQL["echo"]),
     "extract_fire_tv_stick": (q.extract_fire_tv_stick, extracts.EXTRACT_FAMILY_SQL["fire_tv_stick"]),
     "extract_fire_tv": (q.extract_fire_tv, extracts.EXTRACT_FAMILY_SQL["fire_tv"]),
