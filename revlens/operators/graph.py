@@ -4,10 +4,11 @@ Both keep one row per node in a state DataFrame that is hash-partitioned by
 node, and the (static) edge table hash-partitioned by source with the same
 number of partitions, so the edge/state join needs no shuffle and each
 iteration shuffles only the per-target aggregates (with map-side partial
-aggregation). The state is materialised every iteration (cache, then an
-action that also computes the convergence measure) and its lineage is cut
-with a reliable checkpoint into the session's checkpoint folder every few
-iterations, so a lost executor recomputes at most a few iterations.
+aggregation). Every iteration is one Spark job: the new state is written
+with a reliable checkpoint into the session's checkpoint folder (which also
+cuts its lineage, so a lost executor recomputes at most one iteration), and
+the convergence measure is observed on the same job with Spark's
+``Observation`` metrics instead of a second pass.
 
 No adjacency list is ever collected: a node with a huge degree is just many
 edge rows, spread over the tasks of the edge table.
@@ -17,8 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import (
@@ -34,30 +34,11 @@ from revlens.sources import storage
 
 log = logging.getLogger(__name__)
 
-CHECKPOINT_EVERY = 1
-
-
-class _Materialiser:
-    """Caches each new state, cuts lineage every ``every`` steps and drops the
-    previous state once the new one is materialised."""
-
-    def __init__(self, every: int):
-        self.every = every
-        self.step = 0
-        self.previous: DataFrame | None = None
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        self.step += 1
-        if self.step % self.every == 0:
-            out = df.checkpoint(eager=True)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        return out
-
-    def release(self, new: DataFrame) -> None:
-        if self.previous is not None:
-            self.previous.unpersist()
-        self.previous = new
+def _materialise(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` (one job) and return it with the observed metrics."""
+    observation = Observation()
+    saved = df.observe(observation, *metrics).checkpoint(eager=True)
+    return saved, observation.get
 
 
 def pagerank(
@@ -65,7 +46,6 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 1000,
-    checkpoint_every: int = CHECKPOINT_EVERY,
 ) -> DataFrame:
     """PageRank of the directed graph ``edges(src, dst)``.
 
@@ -97,14 +77,14 @@ def pagerank(
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    materialise = _Materialiser(checkpoint_every)
-    state = materialise(
+    dangling_score = F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("score"))), F.lit(0.0))
+    state, stats = _materialise(
         nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")
         .select("node", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.lit(1.0 / n).alias("score"))
-        .repartition(parts, "node")
+        .repartition(parts, "node"),
+        dangling_score.alias("dangling"),
     )
-    dangling = state.where(F.col("outdeg") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    materialise.release(state)
+    dangling = stats["dangling"]
     for i in range(max_iter):
         contrib = (
             weighted.join(state.select(F.col("node").alias("src"), "score"), "src")
@@ -112,20 +92,18 @@ def pagerank(
             .agg(F.sum(F.col("score") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = materialise(
-            state.join(contrib, "node", "left").select(
-                "node",
-                "outdeg",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                F.col("score").alias("previous"),
-            )
+        new = state.join(contrib, "node", "left").select(
+            "node",
+            "outdeg",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+            F.col("score").alias("previous"),
         )
-        stats = new.agg(
+        saved, stats = _materialise(
+            new,
             F.sum(F.abs(F.col("score") - F.col("previous"))).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("score"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        state = new.drop("previous")
-        materialise.release(new)
+            dangling_score.alias("dangling"),
+        )
+        state = saved.drop("previous")
         dangling = stats["dangling"]
         if stats["delta"] < tol:
             log.info("pagerank converged after %d iterations", i + 1)
@@ -138,7 +116,6 @@ def pagerank(
 def connected_components(
     edges: DataFrame,
     nodes: DataFrame | None = None,
-    checkpoint_every: int = CHECKPOINT_EVERY,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
 ) -> DataFrame:
     """Connected components of the undirected graph ``edges(src, dst)``.
@@ -162,12 +139,10 @@ def connected_components(
     all_nodes = links.select(F.col("src").alias("node"))
     if nodes is not None:
         all_nodes = all_nodes.union(nodes.select("node").where(F.col("node").isNotNull()))
-    materialise = _Materialiser(checkpoint_every)
-    labels = materialise(
-        all_nodes.distinct().select("node", F.col("node").alias("component")).repartition(parts, "node")
+    labels, _ = _materialise(
+        all_nodes.distinct().select("node", F.col("node").alias("component")).repartition(parts, "node"),
+        F.count(F.lit(1)).alias("nodes"),
     )
-    labels.count()
-    materialise.release(labels)
     while True:
         offers_from = salt_small(labels.select(F.col("node").alias("src"), "component"), ["src"], hot)
         offers = (
@@ -175,17 +150,14 @@ def connected_components(
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("offer"))
         )
-        new = materialise(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                F.col("component").alias("previous"),
-            )
+        new = labels.join(offers, "node", "left").select(
+            "node",
+            F.least("component", F.coalesce("offer", "component")).alias("component"),
+            F.col("component").alias("previous"),
         )
-        changed = new.where(F.col("component") != F.col("previous")).count()
-        labels = new.drop("previous")
-        materialise.release(new)
-        if changed == 0:
+        saved, stats = _materialise(new, F.count_if(F.col("component") != F.col("previous")).alias("changed"))
+        labels = saved.drop("previous")
+        if stats["changed"] == 0:
             return labels
 
 
