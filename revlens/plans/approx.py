@@ -25,6 +25,8 @@ from revlens.sources.schemas import REVIEW_COLUMNS
 HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# Sample draws are hash values reduced to 53 bits, read as a fraction of 2^53.
+_DRAW_SCALE = 1 << 53
 
 
 def approx_distinct_reviewers_per_category_month(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -93,9 +95,22 @@ def stratified_review_sample(
 ) -> DataFrame:
     """Each enriched row kept independently with probability ``fraction``, so
     every category is sampled at the same rate. Review columns plus
-    ``main_cat``, ``brand`` and ``price``."""
-    enriched = enrich(reviews, products, ["main_cat", "brand", "price"], rows_per_task)
-    return enriched.where(F.rand(seed) < F.lit(fraction)).select(*REVIEW_COLUMNS, "main_cat", "brand", "price")
+    ``main_cat``, ``brand`` and ``price``.
+
+    Every review and product record gets a row id where it is read (the id
+    depends only on the input split and the row's position in it), and each
+    enriched row's draw is a hash of the seed and its two ids. A retried task
+    therefore makes the same decisions, and repeated identical rows still get
+    independent draws. Read ``reviews`` and ``products`` from files (no
+    shuffle before this function) for the ids to be stable.
+    """
+    numbered = reviews.withColumn("__review_row", F.monotonically_increasing_id())
+    records = products.withColumn("__product_row", F.monotonically_increasing_id())
+    enriched = enrich(numbered, records, ["main_cat", "brand", "price", "__product_row"], rows_per_task)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "__review_row", "__product_row"), F.lit(_DRAW_SCALE)) / F.lit(
+        float(_DRAW_SCALE)
+    )
+    return enriched.where(draw < F.lit(fraction)).select(*REVIEW_COLUMNS, "main_cat", "brand", "price")
 
 
 # Reference SQL (DuckDB dialect): exact counts, within the allowed error of
