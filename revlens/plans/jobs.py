@@ -226,6 +226,14 @@ def family_extracts_job(reviews: DataFrame, products: DataFrame, rules: DataFram
     return _write_split(rows, "family", names, out)
 
 
+def extract_years_job(spark: SparkSession, extract_path: str, out: str,
+                      first: int = extracts.SENTIMENT_YEARS[0], last: int = extracts.SENTIMENT_YEARS[1]) -> None:
+    """Cut a written extract folder to the review years ``first``..``last``
+    (undated rows drop out, repeats stay) and write it as unpartitioned
+    Parquet; an existing target is an error."""
+    writers.write_extract(extracts.extract_years(spark.read.parquet(extract_path), first, last), out)
+
+
 def brand_extract_job(reviews: DataFrame, products: DataFrame, category: str, brand: str, out: str) -> None:
     """Write one brand extract as unpartitioned Parquet."""
     writers.write_extract(extracts.extract_brand(reviews, products, category, brand), out)

@@ -160,3 +160,15 @@ def test_brand_batch_folders(spark, scratch, small):
         want = extracts.extract_brand(reviews, products, cat, brand)
         got = folder.select(*want.columns)
         assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_extract_years_job(spark, scratch, small):
+    raw_reviews, raw_products = small
+    reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)
+    written = jobs.family_extracts_job(reviews, products, builtin_rules(spark, ["echo"]), f"{scratch}/devices")
+    jobs.extract_years_job(spark, written["echo"], f"{scratch}/echo_2017_2018")
+    got = spark.read.parquet(f"{scratch}/echo_2017_2018")
+    want = extracts.extract_years(extracts.extract_family(reviews, products, "echo"))
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+    with pytest.raises(Exception):
+        jobs.extract_years_job(spark, written["echo"], f"{scratch}/echo_2017_2018")
