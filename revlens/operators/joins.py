@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +103,20 @@ def skew_join(
 def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
     """Number of partitions that keeps about ``rows_per_partition`` rows each."""
     return max(1, -(-rows // rows_per_partition))
+
+
+# Largest row count :func:`broadcast_if_small` will broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    For tables whose size is small in practice but not bounded by
+    construction (for example k winners per category). The table is cached
+    and counted once (one job), so the size is checked on the real data
+    before any join is planned around it; above the limit it is returned
+    unmarked and Spark plans an ordinary join.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(cached) if cached.count() <= max_rows else cached

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.families import builtin_rules, family_members
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, skew_join
+from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, broadcast_if_small, skew_join
 from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 from revlens.sources.schemas import PRODUCT_ATTRIBUTES, REVIEW_COLUMNS
 
@@ -119,7 +119,7 @@ def extract_brands_batch(
 ) -> DataFrame:
     """The brand extract of every qualifying (category, brand) pair, in one
     pass: the union of :func:`extract_brand` over the pairs."""
-    pairs = qualifying_brands(reviews, products, min_reviews)
+    pairs = broadcast_if_small(qualifying_brands(reviews, products, min_reviews))
     records = usable_products(products).join(pairs, ["main_cat", "brand"], "left_semi")
     dims = records.select("asin", *PRODUCT_ATTRIBUTES)
     return skew_join(reviews, dims, "asin", "inner", rows_per_task=rows_per_task).select(

@@ -2,11 +2,13 @@
 
 Every report takes the curated ``reviews`` and ``products`` DataFrames.
 
-Plan shape: reviews are first aggregated to the report's own grain (per product
-and month, per product and rating, per reviewer and product, ...). Spark does
-that with partial aggregation inside each scan task, so a product with millions
-of reviews leaves each task as one row per group. Only then is the much smaller
-result joined to the product records and aggregated again. Price sums are
+Plan shape: where the report's grain is coarse (per product and month, per
+product and rating), reviews are first aggregated to it; Spark does that with
+partial aggregation inside each scan task, so a product with millions of
+reviews leaves each task as one row per group, and only the much smaller
+result is joined to the product records and aggregated again. Reviewer-level
+reports join the narrow (reviewer, product) rows directly through the salted
+join, because that grain would not shrink the data. Price sums are
 exact (decimal) and converted to double at the end, so totals and rankings do
 not depend on the order in which partial sums meet.
 
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.cleaning import read_vote, strip_line_feeds
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, skew_join
+from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, broadcast_if_small, skew_join
 from revlens.operators.ranking import top_k, top_k_per_group
 from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 
@@ -66,11 +68,12 @@ def _names_of(reviews: DataFrame, winners: DataFrame, bounded: bool = True) -> D
     """Name pairs of the winners only: filter reviews to the winners first.
 
     ``bounded`` marks a winner list of a fixed size (top k), which is
-    broadcast; otherwise Spark's size-checked join selection decides."""
+    broadcast as it is; any other winner list is counted first and broadcast
+    only when small, so the review rows are never shuffled for the lookup."""
     ids = winners.select("reviewerID").distinct()
     return (
         reviews.select("reviewerID", "reviewerName")
-        .join(F.broadcast(ids) if bounded else ids, "reviewerID", "left_semi")
+        .join(F.broadcast(ids) if bounded else broadcast_if_small(ids), "reviewerID", "left_semi")
         .distinct()
     )
 
@@ -196,11 +199,15 @@ def top_5_loyal_reviewers_by_category(
     winner gets one row per name the reviewer used. Category, then count
     descending.
     """
-    facts = reviews.groupBy("reviewerID", "asin").agg(F.count(F.lit(1)).alias("n"))
+    # A reviewer rarely reviews one product twice, so aggregating to
+    # (reviewer, product) first would shuffle almost every row for nothing:
+    # the narrow rows meet the product records directly (salted join) and
+    # the aggregation after the join combines them map-side.
+    pairs = reviews.select("reviewerID", "asin")
     counts = (
-        _join_dims(facts, products, "brand", "main_cat", skewed=True, rows_per_task=rows_per_task)
+        _join_dims(pairs, products, "brand", "main_cat", skewed=True, rows_per_task=rows_per_task)
         .groupBy("reviewerID", "brand", "main_cat")
-        .agg(F.sum("n").alias("count"))
+        .agg(F.count(F.lit(1)).alias("count"))
     )
     best = top_k_per_group(counts, ["main_cat"], [_desc("count"), _asc("reviewerID"), _asc("brand")], k)
     # k winners per category: the list grows with the number of categories.
@@ -226,11 +233,13 @@ def top_10_most_spent_reviewers(
     Each winner gets one row per name, or with ``one_name`` exactly one row
     carrying its smallest non-NULL name.
     """
-    facts = reviews.groupBy("reviewerID", "asin").agg(F.count(F.lit(1)).alias("n"))
+    # As for loyalty: the (reviewer, product) grain hardly shrinks the data,
+    # so the narrow rows are joined directly and summed after the join.
+    pairs = reviews.select("reviewerID", "asin")
     spend = (
-        _join_dims(facts, products, "price", skewed=True, rows_per_task=rows_per_task)
+        _join_dims(pairs, products, "price", skewed=True, rows_per_task=rows_per_task)
         .groupBy("reviewerID")
-        .agg(_exact_sum(F.col("price").cast(MONEY) * F.col("n")).alias("expenditure"))
+        .agg(_exact_sum(F.col("price").cast(MONEY)).alias("expenditure"))
     )
     winners = top_k(spend, [_desc("expenditure"), _asc("reviewerID")], k)
     if one_name:

@@ -3,6 +3,8 @@ each checked against a brute-force answer on rows the test builds."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 from collections import Counter
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators.graph import connected_components, pagerank, with_component_sizes
-from revlens.operators.joins import hot_keys, skew_join
+from revlens.operators.joins import broadcast_if_small, hot_keys, skew_join
 from revlens.operators.ranking import top_k, top_k_per_group
 from revlens.operators.sketches import frequent_items
 
@@ -118,3 +120,17 @@ def test_pagerank_brute_force(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node, score in want.items():
         assert abs(got[node] - score) < 1e-9
+
+
+def _explained(df) -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(True)
+    return buf.getvalue().lower()
+
+
+def test_broadcast_only_when_small(spark):
+    assert "broadcast" in _explained(broadcast_if_small(spark.range(10), max_rows=10))
+    big = broadcast_if_small(spark.range(100), max_rows=10)
+    assert "broadcast" not in _explained(big)
+    assert big.count() == 100
