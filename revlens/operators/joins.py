@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 # A key with at least this many rows on the large side is split; each bucket
 # then holds about this many rows.
-DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_ROWS_PER_TASK = 1_000_000
 
 _BUCKETS = "__skew_buckets"
 _SALT = "__skew_salt"
