@@ -4,11 +4,10 @@ Both keep one row per node in a state DataFrame that is hash-partitioned by
 node, and the (static) edge table hash-partitioned by source with the same
 number of partitions, so the edge/state join needs no shuffle and each
 iteration shuffles only the per-target aggregates (with map-side partial
-aggregation). Every iteration is one Spark job: the new state is written
-with a reliable checkpoint into the session's checkpoint folder (which also
-cuts its lineage, so a lost executor recomputes at most one iteration), and
-the convergence measure is observed on the same job with Spark's
-``Observation`` metrics instead of a second pass.
+aggregation). Every iteration writes the new state with a reliable
+checkpoint into the session's checkpoint folder, which also cuts its lineage
+(so a lost executor recomputes at most one iteration and the plan does not
+grow), and reads the convergence measure back from the saved state.
 
 No adjacency list is ever collected: a node with a huge degree is just many
 edge rows, spread over the tasks of the edge table.
@@ -18,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import (
@@ -35,10 +34,10 @@ from revlens.sources import storage
 log = logging.getLogger(__name__)
 
 def _materialise(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
-    """Checkpoint ``df`` (one job) and return it with the observed metrics."""
-    observation = Observation()
-    saved = df.observe(observation, *metrics).checkpoint(eager=True)
-    return saved, observation.get
+    """Checkpoint ``df`` and return it with ``metrics`` aggregated over the
+    saved rows (a small job over the checkpoint files)."""
+    saved = df.checkpoint(eager=True)
+    return saved, saved.agg(*metrics).first().asDict()
 
 
 def pagerank(

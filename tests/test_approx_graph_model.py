@@ -172,3 +172,9 @@ def test_also_buy_rank_brute_force(spark):
     got = {r.asin: r.score for r in q.also_buy_rank(spark, odd).collect()}
     assert set(got) == set(score)
     assert max(abs(got[v] - score[v]) for v in nodes) < 1e-10
+
+
+def test_model_after_graph_jobs_in_one_session(spark, folder):
+    # Iterative graph jobs and the sentiment model share sessions in practice.
+    q.also_buy_rank(spark, data_dir("sf0.001")).count()
+    assert q.review_sentiment_model(spark, data_dir("sf0.001")).count() > 0
