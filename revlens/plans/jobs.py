@@ -34,7 +34,8 @@ REVIEW_YEARS = range(2000, 2019)
 
 def clean_products_job(raw: DataFrame, out: str, thousands: bool = False, rejects_out: str | None = None) -> None:
     """Write the curated catalogue (by category) and, optionally, the
-    quarantine of dropped records beside it."""
+    quarantine of dropped records beside it (a second scan that reads only the
+    five raw columns the quarantine keeps)."""
     writers.write_products(etl.clean_products(raw, thousands=thousands), out)
     if rejects_out is not None:
         etl.product_rejects(raw).write.mode("errorifexists").parquet(rejects_out)
@@ -42,7 +43,8 @@ def clean_products_job(raw: DataFrame, out: str, thousands: bool = False, reject
 
 def clean_reviews_job(raw: DataFrame, out: str, rejects_out: str | None = None) -> None:
     """Write the curated reviews of all years (by year and month; undated rows
-    in the NULL partition) and, optionally, the date quarantine."""
+    in the NULL partition) and, optionally, the date quarantine (a second
+    scan that reads only the four raw columns the quarantine keeps)."""
     writers.write_reviews(etl.clean_reviews(raw), out)
     if rejects_out is not None:
         etl.review_rejects(raw).write.mode("errorifexists").parquet(rejects_out)
