@@ -157,7 +157,8 @@ def _family_records_sql(family: str) -> str:
 
 def _family_sql(family: str, with_family: bool = False) -> str:
     fam = f", '{family}' AS family" if with_family else ""
-    return f"SELECT {_REVIEW_COLS_SQL}{fam} FROM clean_reviews r JOIN ({_family_records_sql(family)}) p ON r.asin = p.asin"
+    records = _family_records_sql(family)
+    return f"SELECT {_REVIEW_COLS_SQL}{fam} FROM clean_reviews r JOIN ({records}) p ON r.asin = p.asin"
 
 
 EXTRACT_FAMILY_SQL = {family: CLEAN_TABLES_SQL + _family_sql(family) for family in _FAMILY_TITLE_SQL}

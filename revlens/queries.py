@@ -378,14 +378,16 @@ def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
 def review_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams raw review files into the curated table; returns the table."""
     base = storage.new_scratch_path(spark, "ingest")
-    streams.run_available(streams.review_ingest_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    job = streams.review_ingest_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
+    streams.run_available(job)
     return read_reviews(spark, f"{base}/table")
 
 
 def dedup_review_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streams raw reviews, dropping repeated deliveries; returns the table."""
     base = storage.new_scratch_path(spark, "dedup")
-    streams.run_available(streams.dedup_review_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint"))
+    job = streams.dedup_review_stream(_review_stream(spark, folder), f"{base}/table", f"{base}/checkpoint")
+    streams.run_available(job)
     return read_reviews(spark, f"{base}/table")
 
 
@@ -402,7 +404,8 @@ def category_count_stream(spark: SparkSession, folder: str) -> DataFrame:
 def top_reviewers_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running leaderboard of the five most active reviewers; returns the latest board."""
     base = storage.new_scratch_path(spark, "leaders")
-    streams.run_available(streams.top_reviewers_stream(_review_stream(spark, folder), f"{base}/out", f"{base}/checkpoint"))
+    job = streams.top_reviewers_stream(_review_stream(spark, folder), f"{base}/out", f"{base}/checkpoint")
+    streams.run_available(job)
     return spark.read.parquet(streams.latest_version(spark, f"{base}/out"))
 
 

@@ -34,7 +34,9 @@ from revlens.sources.schemas import RAW_REVIEW_SCHEMA
 _VERSION = "batch="
 
 
-def read_review_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+def read_review_stream(
+    spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Raw reviews arriving as files under ``source`` (JSON Lines or Parquet)."""
     reader = spark.readStream.schema(RAW_REVIEW_SCHEMA).format(fmt)
     if files_per_batch is not None:
@@ -158,7 +160,9 @@ def top_reviewers_stream(raw: DataFrame, out: str, checkpoint: str, k: int = 5)
     )
 
 
-def monthly_counts_watermarked(raw: DataFrame, table: str, checkpoint: str, lateness: str = "62 days") -> DataStreamWriter:
+def monthly_counts_watermarked(
+    raw: DataFrame, table: str, checkpoint: str, lateness: str = "62 days"
+) -> DataStreamWriter:
     """Monthly review counts by event time (``unixReviewTime``).
 
     The watermark trails the newest month seen by ``lateness``. A month is

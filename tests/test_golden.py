@@ -72,7 +72,8 @@ def test_category_count(tables):
 
 
 def test_top_reviewers_trend(tables):
-    got = rows(reports.top_5_reviewers_trend(tables[0]), "reviewerID", "reviewYear", "reviewMonth", "count", "reviewerName")
+    trend = reports.top_5_reviewers_trend(tables[0])
+    got = rows(trend, "reviewerID", "reviewYear", "reviewMonth", "count", "reviewerName")
     assert got == as_multiset(
         [
             ("U1", 2016, 12, 1, "Sam"), ("U1", 2016, 12, 1, "S."),
@@ -88,7 +89,8 @@ def test_top_brands_per_category(tables):
 
 
 def test_loyal_reviewers(tables):
-    got = rows(reports.top_5_loyal_reviewers_by_category(*tables), "reviewerID", "reviewerName", "brand", "main_cat", "count")
+    loyal = reports.top_5_loyal_reviewers_by_category(*tables)
+    got = rows(loyal, "reviewerID", "reviewerName", "brand", "main_cat", "count")
     assert got == as_multiset(
         [
             ("U1", "Sam", "Amazon", AD, 2), ("U1", "S.", "Amazon", AD, 2),

@@ -137,7 +137,8 @@ def test_family_extract_folders(spark, scratch, small):
     reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)
     rules = builtin_rules(spark)
     written = jobs.family_extracts_job(reviews, products, rules, scratch)
-    assert sorted(written) == sorted(["echo", "fire_tv_stick", "fire_tv", "fire_tablets", "security_cameras", "tap", "kindle"])
+    families = ["echo", "fire_tv_stick", "fire_tv", "fire_tablets", "security_cameras", "tap", "kindle"]
+    assert sorted(written) == sorted(families)
     for family, path in written.items():
         stored = spark.read.parquet(path)
         assert stored.columns == REVIEW_COLUMNS

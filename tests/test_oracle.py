@@ -22,7 +22,8 @@ CASES = {
     "category_count": (q.category_count, reports.CATEGORY_COUNT_SQL),
     "top_5_reviewers_trend": (q.top_5_reviewers_trend, reports.TOP_5_REVIEWERS_TREND_SQL),
     "top_5_brands_per_category": (q.top_5_brands_per_category, reports.TOP_5_BRANDS_PER_CATEGORY_SQL),
-    "top_5_loyal_reviewers_by_category": (q.top_5_loyal_reviewers_by_category, reports.TOP_5_LOYAL_REVIEWERS_BY_CATEGORY_SQL),
+    "top_5_loyal_reviewers_by_category": (
+        q.top_5_loyal_reviewers_by_category, reports.TOP_5_LOYAL_REVIEWERS_BY_CATEGORY_SQL),
     "top_10_most_spent_reviewers": (q.top_10_most_spent_reviewers, reports.TOP_10_MOST_SPENT_REVIEWERS_SQL),
     "top_10_most_spent_reviewers_one_name": (
         q.top_10_most_spent_reviewers_one_name, reports.TOP_10_MOST_SPENT_REVIEWERS_ONE_NAME_SQL),
@@ -36,7 +37,8 @@ CASES = {
     "top_10_helpful_reviewers": (q.top_10_helpful_reviewers, reports.TOP_10_HELPFUL_REVIEWERS_SQL),
     "top_10_helpful_reviewers_thousands": (
         q.top_10_helpful_reviewers_thousands, reports.TOP_10_HELPFUL_REVIEWERS_THOUSANDS_SQL),
-    "top_10_helpful_reviewers_one_name": (q.top_10_helpful_reviewers_one_name, reports.TOP_10_HELPFUL_REVIEWERS_ONE_NAME_SQL),
+    "top_10_helpful_reviewers_one_name": (
+        q.top_10_helpful_reviewers_one_name, reports.TOP_10_HELPFUL_REVIEWERS_ONE_NAME_SQL),
     "reviewer_names": (q.reviewer_names, reports.REVIEWER_NAMES_SQL),
     "parsed_prices": (q.parsed_prices, audits.PARSED_PRICES_SQL),
     "parsed_review_dates": (q.parsed_review_dates, audits.PARSED_REVIEW_DATES_SQL),
