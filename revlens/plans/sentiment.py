@@ -7,7 +7,7 @@ step is a distributed pass over the reviews; hashing keeps the feature space
 fixed and avoids collecting a vocabulary.
 
 The model learns from reviews up to ``TRAIN_UNTIL`` and scores the years after
-it, so it is always judged on reviews it has not seen.
+it, so it is always evaluated on reviews it has not seen.
 """
 
 from __future__ import annotations
