@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.plans.extracts import SENTIMENT_YEARS, sentiment_input_extracts
@@ -27,12 +27,12 @@ TRAIN_UNTIL = 2016
 FEATURES = 1 << 18
 
 
-def sentiment_label() -> F.Column:
+def sentiment_label() -> Column:
     """1 for ratings of 4 or more, 0 for 2 or less, NULL otherwise."""
     return F.when(F.col("overall") >= 4, F.lit(1.0)).when(F.col("overall") <= 2, F.lit(0.0))
 
 
-def _text() -> F.Column:
+def _text() -> Column:
     return F.concat_ws(" ", F.coalesce("summary", F.lit("")), F.coalesce("reviewText", F.lit("")))
 
 
