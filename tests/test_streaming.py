@@ -123,3 +123,18 @@ def test_watermark_closes_months_and_drops_late_rows(spark, scratch):
     assert sorted(got) == [(2018, 1, 3), (2018, 3, 1)]
     dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress)
     assert dropped == 1
+
+
+def test_ingest_json_lines_files(spark, scratch, arriving):
+    raw, rows, _ = arriving
+    inbox = f"{scratch}/inbox"
+    half = len(rows) // 2
+    spark.createDataFrame(rows[:half], raw.schema).coalesce(1).write.json(f"{inbox}/a")
+    stream = streams.read_review_stream(spark, f"{inbox}/*", fmt="json")
+    streams.run_available(streams.review_ingest_stream(stream, f"{scratch}/table", f"{scratch}/ck"))
+    spark.createDataFrame(rows[half:], raw.schema).coalesce(1).write.json(f"{inbox}/b")
+    stream = streams.read_review_stream(spark, f"{inbox}/*", fmt="json")
+    streams.run_available(streams.review_ingest_stream(stream, f"{scratch}/table", f"{scratch}/ck"))
+    got = read_reviews(spark, f"{scratch}/table")
+    want = etl.clean_reviews(spark.createDataFrame(rows, raw.schema))
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
