@@ -109,6 +109,12 @@ def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def cache_and_count(df: DataFrame) -> tuple[DataFrame, int]:
+    """Cache ``df`` and count it once; later uses read the cached rows."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return cached, cached.count()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
@@ -118,5 +124,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     before any join is planned around it; above the limit it is returned
     unmarked and Spark plans an ordinary join.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(cached) if cached.count() <= max_rows else cached
+    cached, rows = cache_and_count(df)
+    return F.broadcast(cached) if rows <= max_rows else cached

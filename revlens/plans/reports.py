@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.cleaning import read_vote, strip_line_feeds
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, broadcast_if_small, skew_join
+from revlens.operators.joins import BROADCAST_MAX_ROWS, DEFAULT_ROWS_PER_TASK, cache_and_count, skew_join
 from revlens.operators.ranking import top_k, top_k_per_group
 from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 
@@ -64,16 +64,16 @@ def reviewer_names(reviews: DataFrame) -> DataFrame:
     return reviews.select("reviewerID", "reviewerName").distinct()
 
 
-def _names_of(reviews: DataFrame, winners: DataFrame, bounded: bool = True) -> DataFrame:
+def _names_of(reviews: DataFrame, winners: DataFrame, small: bool = True) -> DataFrame:
     """Name pairs of the winners only: filter reviews to the winners first.
 
-    ``bounded`` marks a winner list of a fixed size (top k), which is
-    broadcast as it is; any other winner list is counted first and broadcast
-    only when small, so the review rows are never shuffled for the lookup."""
+    ``small`` says the winner list is bounded (top k, or counted and found
+    small), so it is broadcast and the review rows are never shuffled for the
+    lookup; otherwise Spark plans an ordinary semi join."""
     ids = winners.select("reviewerID").distinct()
     return (
         reviews.select("reviewerID", "reviewerName")
-        .join(F.broadcast(ids) if bounded else broadcast_if_small(ids), "reviewerID", "left_semi")
+        .join(F.broadcast(ids) if small else ids, "reviewerID", "left_semi")
         .distinct()
     )
 
@@ -209,9 +209,11 @@ def top_5_loyal_reviewers_by_category(
         .groupBy("reviewerID", "brand", "main_cat")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    best = top_k_per_group(counts, ["main_cat"], [_desc("count"), _asc("reviewerID"), _asc("brand")], k)
-    # k winners per category: the list grows with the number of categories.
-    names = _names_of(reviews, best, bounded=False)
+    ranked = top_k_per_group(counts, ["main_cat"], [_desc("count"), _asc("reviewerID"), _asc("brand")], k)
+    # k winners per category: the list grows with the number of categories, so
+    # it is computed once, cached and counted before the name lookup is planned.
+    best, winners = cache_and_count(ranked)
+    names = _names_of(reviews, best, small=winners <= BROADCAST_MAX_ROWS)
     return (
         best.join(names, "reviewerID")
         .orderBy(_asc("main_cat"), _desc("count"), _asc("reviewerID"), _asc("brand"), _asc("reviewerName"))
