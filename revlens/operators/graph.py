@@ -116,14 +116,18 @@ def connected_components(
     edges: DataFrame,
     nodes: DataFrame | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    jump_after: int | None = 4,
 ) -> DataFrame:
     """Connected components of the undirected graph ``edges(src, dst)``.
 
     ``nodes(node)`` may add isolated nodes. Every node is labelled with the
     smallest node id (string order) of its component, by repeatedly taking the
-    minimum label over each node's neighbours until no label changes; the
-    number of rounds is about the graph's diameter. Returns
-    ``(node, component)``.
+    minimum label over each node's neighbours until no label changes. After
+    ``jump_after`` rounds (None: never) each round also replaces a node's
+    label by its label's label (pointer jumping), so long chains need about
+    log(diameter) further rounds instead of about diameter rounds, while
+    small-world graphs, which settle within a few rounds, skip the extra
+    join. Returns ``(node, component)``.
     """
     spark = edges.sparkSession
     storage.ensure_checkpoint_dir(spark)
@@ -142,24 +146,41 @@ def connected_components(
         all_nodes.distinct().select("node", F.col("node").alias("component")).repartition(parts, "node"),
         F.count(F.lit(1)).alias("nodes"),
     )
+    rounds = 0
     while True:
+        rounds += 1
         offers_from = salt_small(labels.select(F.col("node").alias("src"), "component"), ["src"], hot)
         offers = (
             join_salted(salted_links, offers_from, ["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("offer"))
         )
-        new = labels.join(offers, "node", "left").select(
+        stepped = labels.join(offers, "node", "left").select(
             "node",
             F.least("component", F.coalesce("offer", "component")).alias("component"),
             F.col("component").alias("previous"),
         )
+        jump = jump_after is not None and rounds > jump_after
+        new = _jump(stepped, rows_per_task) if jump else stepped
         saved, stats = _materialise(new, F.count_if(F.col("component") != F.col("previous")).alias("changed"))
         labels = saved.drop("previous")
         if stats["changed"] == 0:
             return labels
 
 
+def _jump(labels: DataFrame, rows_per_task: int) -> DataFrame:
+    """One pointer-jumping step: ``component := min(component, label of
+    component)``. Labels are node ids of the same component, so this never
+    leaves the component. Many nodes share a label (a giant component has
+    one), so the lookup goes through the salted join."""
+    parents = labels.select(F.col("node").alias("component"), F.col("component").alias("grand"))
+    return skew_join(labels, parents, "component", "left", rows_per_task=rows_per_task).select(
+        "node",
+        F.least("component", F.coalesce("grand", "component")).alias("component"),
+        "previous",
+    )
+
+
 def with_component_sizes(labels: DataFrame, counted: DataFrame | None = None,
                          rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Add ``size`` (nodes per component) to ``(node, component)`` labels.

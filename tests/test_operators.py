@@ -86,11 +86,14 @@ def test_connected_components_brute_force(spark):
     }
 
 
-def test_long_chain_converges(spark):
+@pytest.mark.parametrize("jump_after", [None, 0, 4])
+def test_long_chain_converges(spark, jump_after):
+    # The smallest id sits at one end, so its label must travel the whole chain.
     chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(30)]
     df = spark.createDataFrame(chain, "src string, dst string")
-    labels = connected_components(df)
+    labels = connected_components(df, jump_after=jump_after, rows_per_task=5)
     assert {r.component for r in labels.collect()} == {"n000"}
+    assert labels.count() == 31
 
 
 def _pagerank_brute_force(edges, d=0.85):
