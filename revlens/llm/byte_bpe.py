@@ -102,39 +102,48 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
-def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", spans: bool = False) -> DataFrame:
-    """Token ids of every text: ``key, ids`` and, with ``spans``, ``starts, ends`` in characters.
+def _decoded(bpe: ByteBpe, lists: pa.ListArray) -> pa.Array:
+    values, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    return pa.array([bpe.decode(values[s:e].tolist()) for s, e in zip(offsets, offsets[1:])], pa.binary())
 
-    NULL and empty texts have no ids. Repeated rows and NULL keys are encoded
-    like any other; other columns are left out.
+
+def encode(
+    docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "text", spans: bool = False, decoded: bool = False
+) -> DataFrame:
+    """Token ids of every text: ``key, ids``.
+
+    ``spans`` adds ``starts, ends``, each token's characters; ``decoded`` adds
+    the bytes that the ids decode to, as a check of the round trip. NULL and
+    empty texts have no ids. Repeated rows and NULL keys are encoded like any
+    other; other columns are left out.
     """
-    schema = f"ids array<int>{', starts array<int>, ends array<int>' if spans else ''}"
 
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
-        for rows in text_slices(batches, "text"):
+        for rows in text_slices(batches, "text", 1 << 20):
             texts = [t or "" for t in rows.column("text").to_pylist()]
             ids = bpe.encode(texts)
-            columns = [rows.column("key"), _lists(ids)]
+            columns = {"key": rows.column("key"), "ids": _lists(ids)}
             if spans:
-                columns += map(_lists, zip(*(bpe.spans(t, i) for t, i in zip(texts, ids))))
-            yield pa.RecordBatch.from_arrays(columns, ["key", "ids", *(["starts", "ends"] if spans else [])])
+                columns["starts"], columns["ends"] = map(_lists, zip(*(bpe.spans(t, i) for t, i in zip(texts, ids))))
+            if decoded:
+                columns["decoded"] = _decoded(bpe, columns["ids"])
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(code, f"key {kind}, {schema}").withColumnRenamed("key", key)
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>"
+    schema += ", starts array<int>, ends array<int>" * spans + ", decoded binary" * decoded
+    return rows.mapInArrow(code, schema).withColumnRenamed("key", key)
 
 
 def decode(coded: DataFrame, ranks_path: str, key: str = "doc_id") -> DataFrame:
-    """``coded`` (``key, ids``) with the column ``decoded``: the UTF-8 bytes of the ids. NULL ids give no bytes."""
+    """``key, ids, decoded``: the UTF-8 bytes of the ids. NULL ids give no bytes."""
 
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path)
         for batch in batches:
-            lists = batch.column("ids").to_pylist()
-            texts = pa.array([bpe.decode(ids or ()) for ids in lists], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column("ids"), texts], ["key", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(bpe, batch.column("ids"))], ["key", "ids", "decoded"])
 
-    rows = coded.select(F.col(key).alias("key"), "ids")
+    rows = coded.select(F.col(key).alias("key"), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(restore, f"key {kind}, ids array<int>, decoded binary").withColumnRenamed("key", key)

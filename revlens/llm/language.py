@@ -62,7 +62,7 @@ class Model:
     unseen: np.ndarray
     scripts: dict[str, np.ndarray]
     _index: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: list[np.ndarray] = field(default_factory=list, repr=False)
+    _scores: np.ndarray = field(default_factory=lambda: np.empty(0), repr=False)
 
     def score_word(self, word: str) -> np.ndarray:
         score = sum((self.groups.get(g, self.unseen) for g in groups_of(word)), np.zeros(len(self.languages)))
@@ -72,13 +72,14 @@ class Model:
     def scores(self, words: list[str]) -> np.ndarray:
         """A row of scores per word."""
         index = self._index
-        if len(index) > MOST_WORDS_KEPT:
+        if not len(self._scores) or len(index) + len(words) > len(self._scores):
             index.clear()
-            self._scores.clear()
-        for word in set(words) - index.keys():
-            index[word] = len(self._scores)
-            self._scores.append(self.score_word(word))
-        return np.array([self._scores[i] for i in map(index.__getitem__, words)])
+            self._scores = np.empty((max(MOST_WORDS_KEPT, len(words)), len(self.languages)), np.float32)
+        for word in set(words):
+            if word not in index:
+                self._scores[len(index)] = self.score_word(word)
+                index[word] = len(index)
+        return self._scores[np.fromiter(map(index.__getitem__, words), np.int64, len(words))].astype(float)
 
     def label(self, text: str | None) -> tuple[str, float, list[tuple[str, int]]]:
         """Main language, confidence from 0 to 1, and (language, words) of each span."""

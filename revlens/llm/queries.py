@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import byte_bpe, language, packing, quality_model, quality_rules, warc
+from revlens.llm import byte_bpe, language, near_text, near_vectors, packing, pitman_yor, quality_model, quality_rules, warc
 from revlens.llm.columns import in_fold, read_table
 from revlens.sources import storage
 
@@ -25,8 +25,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their byte-level ids and of the bytes decoded from them."""
-    ranks = _tokenizer("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    coded = byte_bpe.encode(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"), decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -72,3 +71,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.when(F.col("refers_to").isNotNull(), warc.key_of(F.col("refers_to"))).cast("long").alias("refers_to"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among all documents: at least three quarters of their five-word shingles in common."""
+    return near_text.group(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near copies among the embeddings of each label: a cosine of at least 0.98."""
+    return near_vectors.group(read_table(spark, folder, "embeddings"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of all documents under a word model learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 1)
+    model = pitman_yor.train(docs.where(~held_out))
+    return pitman_yor.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})

@@ -22,7 +22,7 @@ LONG_PIECE = 64
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering the ids of pieces."""
 
-    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], max_pieces: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, split: Callable[[str], list[str]], max_pieces: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self._tokenizer, self._split, self._max = tokenizer, split, max_pieces
         self._known: dict[str, bytes] = {}
