@@ -102,12 +102,17 @@ class Model:
 def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
     """The language of each word for the highest sum of scores, less ``penalty`` per switch.
 
-    If no other language gains more than half the penalty over any stretch of
-    the text, one language is best throughout; most texts end there.
+    If no other language gains more than the penalty over any stretch of the
+    text, nor all others together over the whole text, one language is best
+    throughout; most texts end there.
     """
     best = int(scores.sum(axis=0).argmax())
-    gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [best]], axis=0)])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty / 2:
+    leads = scores - scores[:, [best]]
+    gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(leads, axis=0)])
+    others = np.delete(leads, best, axis=1)
+    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= penalty and (
+        not others.shape[1] or others.max(axis=1).sum() <= penalty
+    ):
         return np.full(len(scores), best)
     current, stayed = scores[0].tolist(), []
     languages = range(scores.shape[1])

@@ -12,8 +12,8 @@ sketch is the ``SKETCH`` smallest of them, so one hash function serves for all.
    union of two sketches estimates the similarity, and the full sets decide.
    The most connected members come first, usually the originals, so a group of
    copies costs one comparison each, not one for every pair.
-4. Lists whose members are all connected are done; the others go on with twice
-   as many members, until every pair was compared or is connected already.
+4. Lists whose members are all connected are done; the others go on with many
+   more members, until every pair was compared or is connected already.
 """
 
 from __future__ import annotations
@@ -28,12 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
-from revlens.operators.graph import connected_components
+from revlens.llm.linking import components, save
 from revlens.sources import storage
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least size of the intersection, in percent of the union
 SKETCH = 48
+MORE_MEMBERS = 8  # times as many members of a list are compared with the others in each round
 # At the threshold the estimate and the share of common sketch values stay above this in all but one of a million pairs.
 LEAST_SHARED = 0.42
 
@@ -123,9 +124,11 @@ def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc, component`` of the classes that are linked with another."""
     spark = docs.sparkSession
     lists = _lists(classes).checkpoint()
+    size = lists.count()
     suspects = lists.select("doc").distinct()
-    texts = docs.join(suspects, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
-    sketches = classes.join(suspects, "doc", "left_semi").select("doc", "sketch").checkpoint()
+    texts = docs.join(suspects, "doc", "left_semi").dropDuplicates(["doc"])
+    texts = save(texts, size)
+    sketches = save(classes.join(suspects, "doc", "left_semi").select("doc", "sketch"), size)
     labels = lists.select("doc", F.col("doc").alias("component")).where(F.lit(False))
     links = spark.createDataFrame([], f"a {docs.schema['doc'].dataType.simpleString()}, b {docs.schema['doc'].dataType.simpleString()}")
     first, last = 1, 1
@@ -134,7 +137,7 @@ def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
         open_lists = placed.groupBy("value").agg(
             F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
         ).where((F.col("n") > first) & (F.col("least") != F.col("most"))).select("value")
-        placed = placed.join(open_lists, "value", "left_semi").checkpoint()
+        placed = save(placed.join(open_lists, "value", "left_semi"), size)
         if placed.isEmpty():
             return labels
         order = Window.partitionBy("value").orderBy(F.desc("weight"), "doc")
@@ -144,14 +147,13 @@ def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
         ).where(F.col("component") != F.col("other")).select(
             F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
         ).distinct()
-        likely = _with_sides(pairs, sketches, "sketch").where(
-            _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
-        ).select("a", "b").checkpoint()
-        found = _linked(likely, texts).checkpoint()
+        similar = _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
+        likely = save(_with_sides(pairs, sketches, "sketch").where(similar).select("a", "b"), size)
+        found = save(_linked(likely, texts), size)
         if not found.isEmpty():
             links = links.union(found)
-            labels = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnRenamed("node", "doc")
-        first, last = last + 1, 2 * last + 1
+            labels = components(links, size).withColumnRenamed("node", "doc")
+        first, last = last + 1, MORE_MEMBERS * (last + 1)
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
