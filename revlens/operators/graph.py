@@ -108,7 +108,7 @@ def pagerank(
             log.info("pagerank converged after %d iterations", i + 1)
             break
     else:
-        log.warning("pagerank stopped after %d iterations without reaching tol=%g", max_iter, tol)
+        raise RuntimeError(f"pagerank did not reach tol={tol:g} within {max_iter} iterations")
     return state.select("node", "score")
 
 

@@ -105,6 +105,22 @@ def partitions_for(rows: int, rows_per_partition: int = 1_000_000) -> int:
     return max(1, -(-rows // rows_per_partition))
 
 
+# Rows of a wide table that may be sent to every task.
+FEW_ROWS = 50_000
+
+
+def join_few(large: DataFrame, few: DataFrame, key: str, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Inner join with a table that usually has few rows, which are counted first.
+
+    Up to ``FEW_ROWS`` rows are broadcast, so ``large`` stays where it is;
+    beyond that the join is salted.
+    """
+    cached, rows = cache_and_count(few)
+    if rows <= FEW_ROWS:
+        return large.join(F.broadcast(cached), key)
+    return skew_join(large, cached, key, "inner", rows_per_task=rows_per_task)
+
+
 # Largest row count :func:`broadcast_if_small` will broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 

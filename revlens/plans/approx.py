@@ -4,8 +4,7 @@
   product and month, carried through the product join and merged per
   category, so the join sees one small sketch per group instead of every
   reviewer id.
-* Price quantiles per category: Spark's mergeable quantile summary
-  (``percentile_approx``) over the enriched rows.
+* Price quantiles per category: running counts over the distinct prices.
 * Heavy reviewers and most reviewed products: bounded-memory Misra-Gries
   summaries (``revlens.operators.sketches``).
 * Stratified sample: an independent keep/drop decision for every enriched row.
@@ -13,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import DEFAULT_ROWS_PER_TASK
@@ -23,8 +22,6 @@ from revlens.sources.schemas import REVIEW_COLUMNS
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
 HLL_LG_K = 14
-# Quantile summary accuracy: rank error at most n / 10000.
-QUANTILE_ACCURACY = 10_000
 # Sample draws are hash values reduced to 53 bits, read as a fraction of 2^53.
 _DRAW_SCALE = 1 << 53
 
@@ -42,21 +39,27 @@ def approx_distinct_reviewers_per_category_month(reviews: DataFrame, products: D
     )
 
 
-def approx_price_quantiles_per_category(
-    reviews: DataFrame, products: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK
-) -> DataFrame:
-    """Exact count ``n`` and estimated median and 90th percentile of the
-    non-NULL prices of the enriched rows (one value per row) per category.
-    The estimates are members of the multiset with rank error at most
-    ``n / QUANTILE_ACCURACY``."""
-    priced = enrich(reviews.select("asin"), products, ["main_cat", "price"], rows_per_task).where(
-        F.col("price").isNotNull()
+def approx_price_quantiles_per_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Count ``n``, median and 90th percentile of the non-NULL prices of the
+    enriched rows (one value per row) per category.
+
+    Reviews are counted per product before the join, then per category and
+    price, so a hot product is one row; the quantiles are the first prices at
+    which the running count reaches their share, members of the multiset."""
+    counted = reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    prices = (
+        counted.join(usable_products(products).select("asin", "main_cat", "price"), "asin")
+        .where(F.col("price").isNotNull()).groupBy("main_cat", "price").agg(F.sum("n").alias("n"))
     )
-    q = F.percentile_approx("price", [0.5, 0.9], QUANTILE_ACCURACY)
+    upto = F.sum("n").over(Window.partitionBy("main_cat").orderBy("price"))
+    of = F.sum("n").over(Window.partitionBy("main_cat"))
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("upto") >= share * F.col("of"), F.col("price")))
+
     return (
-        priced.groupBy("main_cat")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-        .select("main_cat", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+        prices.withColumn("upto", upto).withColumn("of", of)
+        .groupBy("main_cat").agg(F.sum("n").alias("n"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90"))
     )
 
 

@@ -174,7 +174,7 @@ CLEAN_PRODUCTS_THOUSANDS_SQL = (
 
 CLEAN_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews"
 
-CONSOLIDATED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear BETWEEN 2000 AND 2018"
+CONSOLIDATED_REVIEWS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM clean_reviews WHERE reviewYear IS NOT NULL"
 
 DEDUPLICATED_REVIEWS_SQL = CLEAN_TABLES_SQL.replace(
     "FROM review_log)", "FROM (SELECT DISTINCT * FROM review_log))"

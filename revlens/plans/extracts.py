@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.families import builtin_rules, family_members
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, broadcast_if_small, skew_join
+from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, broadcast_if_small, join_few
 from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 from revlens.sources.schemas import PRODUCT_ATTRIBUTES, REVIEW_COLUMNS
 
@@ -35,7 +35,7 @@ def extract_families(
     records once in families with exclude terms) and once per family.
     """
     members = family_members(products, rules)
-    joined = skew_join(reviews, members, "asin", "inner", rows_per_task=rows_per_task)
+    joined = join_few(reviews, members, "asin", rows_per_task)
     return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(
         *REVIEW_COLUMNS, "family"
     )
@@ -93,7 +93,7 @@ def extract_brand(
         raise ValueError("category and brand are required")
     scoped = products.where((F.col("main_cat") == F.lit(category)) & (F.col("brand") == F.lit(brand)))
     dims = scoped.select("asin", *PRODUCT_ATTRIBUTES)
-    return skew_join(reviews, dims, "asin", "inner", rows_per_task=rows_per_task).select(
+    return join_few(reviews, dims, "asin", rows_per_task).select(
         *REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES
     )
 
@@ -122,7 +122,7 @@ def extract_brands_batch(
     pairs = broadcast_if_small(qualifying_brands(reviews, products, min_reviews))
     records = usable_products(products).join(pairs, ["main_cat", "brand"], "left_semi")
     dims = records.select("asin", *PRODUCT_ATTRIBUTES)
-    return skew_join(reviews, dims, "asin", "inner", rows_per_task=rows_per_task).select(
+    return join_few(reviews, dims, "asin", rows_per_task).select(
         *REVIEW_COLUMNS, *PRODUCT_ATTRIBUTES
     )
 

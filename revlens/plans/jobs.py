@@ -29,6 +29,12 @@ REPORT_SUMMARY_SCHEMA = T.StructType(
 REVIEW_YEARS = range(2000, 2019)
 
 
+def years_to_merge(raw: DataFrame) -> list[int]:
+    """``REVIEW_YEARS`` and every other year that the log has reviews of."""
+    found = etl.clean_reviews(raw).select("reviewYear").where(F.col("reviewYear").isNotNull()).distinct().collect()
+    return sorted({*REVIEW_YEARS, *(r.reviewYear for r in found)})
+
+
 # ---------------------------------------------------------------- cleaning
 
 

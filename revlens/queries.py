@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, sentiment, stats
+from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, reviewers, sentiment, stats
 from revlens.sources import storage
 from revlens.sources.readers import read_reviews
 from revlens.streaming import reviews as streams
@@ -184,6 +184,21 @@ def review_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audits.review_quality_summary(tables.review_log(), tables.product_meta())
 
 
+def reviewer_first_last_review(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last review date and active months per reviewer."""
+    return reviewers.reviewer_first_last_review(_curated(spark, folder)[0])
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each year's new reviewers who still write in later years."""
+    return reviewers.reviewer_retention(_curated(spark, folder)[0])
+
+
+def copied_review_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Review texts that several reviewers posted."""
+    return reviewers.copied_review_texts(SourceTables(spark, folder).review_log())
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -307,7 +322,7 @@ def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the per-year review tables, merges them, returns the merged table."""
     raw = SourceTables(spark, folder).review_log()
     base = storage.new_scratch_path(spark, "years")
-    year_tables = jobs.year_tables_job(raw, f"{base}/reviews", jobs.REVIEW_YEARS)
+    year_tables = jobs.year_tables_job(raw, f"{base}/reviews", jobs.years_to_merge(raw))
     jobs.consolidate_reviews(spark, year_tables, f"{base}/all")
     return read_reviews(spark, f"{base}/all")
 

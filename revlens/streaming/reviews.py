@@ -161,12 +161,14 @@ def top_reviewers_stream(raw: DataFrame, out: str, checkpoint: str, k: int = 5)
 
 
 def monthly_counts_watermarked(
-    raw: DataFrame, table: str, checkpoint: str, lateness: str = "62 days"
+    raw: DataFrame, table: str, checkpoint: str, lateness_days: int = 62
 ) -> DataStreamWriter:
     """Monthly review counts by event time (``unixReviewTime``).
 
-    The watermark trails the newest month seen by ``lateness``. A month is
-    closed and written once (append mode) when the watermark passes its start;
+    A review may arrive ``lateness_days`` after the newest one and still
+    counts. Months are known by their first day, so the watermark trails the
+    newest month by another 31 days. A month is closed and written once (append
+    mode) when the watermark passes its start;
     rows that arrive for a month after it has been closed are dropped and
     counted in the query progress as dropped by the watermark. As in any
     Structured Streaming aggregation, a late row that arrives before its month
@@ -178,7 +180,7 @@ def monthly_counts_watermarked(
     months = raw.select(F.trunc(day, "month").alias("month")).where(F.col("month").isNotNull())
     counts = (
         months.select(F.col("month").cast("timestamp").alias("month_start"))
-        .withWatermark("month_start", lateness)
+        .withWatermark("month_start", f"{lateness_days + 31} days")
         .groupBy("month_start")
         .agg(F.count(F.lit(1)).alias("reviews"))
         .select(

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from revlens import queries as q
-from revlens.plans import audits, etl, extracts, reports, stats
+from revlens.plans import audits, etl, extracts, reports, reviewers, stats
 
 from conftest import as_multiset, data_dir, duck
 
@@ -54,6 +54,9 @@ CASES = {
     "price_stats_per_category": (q.price_stats_per_category, stats.PRICE_STATS_PER_CATEGORY_SQL),
     "helpful_votes_per_category": (q.helpful_votes_per_category, stats.HELPFUL_VOTES_PER_CATEGORY_SQL),
     "brand_rating_trend": (q.brand_rating_trend, stats.BRAND_RATING_TREND_SQL),
+    "reviewer_first_last_review": (q.reviewer_first_last_review, reviewers.REVIEWER_FIRST_LAST_REVIEW_SQL),
+    "reviewer_retention": (q.reviewer_retention, reviewers.REVIEWER_RETENTION_SQL),
+    "copied_review_texts": (q.copied_review_texts, reviewers.COPIED_REVIEW_TEXTS_SQL),
     "extract_echo": (q.extract_echo, extracts.EXTRACT_FAMILY_SQL["echo"]),
     "extract_fire_tv_stick": (q.extract_fire_tv_stick, extracts.EXTRACT_FAMILY_SQL["fire_tv_stick"]),
     "extract_fire_tv": (q.extract_fire_tv, extracts.EXTRACT_FAMILY_SQL["fire_tv"]),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,12 +120,28 @@ def test_watermark_closes_months_and_drops_late_rows(spark, scratch):
     query = streams.run_available(streams.monthly_counts_watermarked(stream, f"{scratch}/table", f"{scratch}/ck"))
     got = [(r.reviewYear, r.reviewMonth, r.reviews) for r in spark.read.parquet(f"{scratch}/table").collect()]
     # January is written once, when the watermark passes it; the row that
-    # arrives after that is dropped. June is still open at the end.
-    assert sorted(got) == [(2018, 1, 3), (2018, 3, 1)]
+    # arrives after that is dropped. March and June are still open at the end.
+    assert sorted(got) == [(2018, 1, 3)]
     dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress)
     assert dropped == 1
 
 
+def test_watermark_keeps_rows_within_the_allowance(spark, scratch):
+    def at(date):
+        # Made-up review row; only the event time matters here.
+        seconds = int(datetime.fromisoformat(f"{date}T00:00:00+00:00").timestamp())
+        return ("A", 5.0, "t", None, "R", "n", "s", seconds, True, None, None, None)
+
+    inbox = f"{scratch}/inbox"
+    for i, date in enumerate(["2018-07-05", "2018-09-01", "2018-07-31", "2018-11-15", "2018-11-16", "2018-07-31"]):
+        spark.createDataFrame([at(date)], RAW_REVIEW_SCHEMA).coalesce(1).write.parquet(f"{inbox}/b{i}")
+        time.sleep(1.1)
+    stream = streams.read_review_stream(spark, f"{inbox}/*", files_per_batch=1)
+    streams.run_available(streams.monthly_counts_watermarked(stream, f"{scratch}/table", f"{scratch}/ck"))
+    got = [(r.reviewMonth, r.reviews) for r in spark.read.parquet(f"{scratch}/table").collect()]
+    assert got == [(7, 2)]
+
+
 def test_ingest_json_lines_files(spark, scratch, arriving):
     raw, rows, _ = arriving
     inbox = f"{scratch}/inbox"
