@@ -74,7 +74,7 @@ def _least_shared() -> Column:
 
 
 def _lists(classes: DataFrame) -> DataFrame:
-    """``value, doc, weight``: the rarest shared sketch values of documents that share enough of them."""
+    """``value, doc, weight, n_shingles``: the rarest shared sketch values of documents that share enough of them."""
     postings = classes.select("doc", F.explode("sketch").alias("value"))
     shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     found = postings.join(shared, "value").groupBy("doc").agg(
@@ -83,10 +83,10 @@ def _lists(classes: DataFrame) -> DataFrame:
     unshared = F.size("sketch") - F.size("values")
     looked_at = F.size("sketch") - _least_shared() + 1 - unshared
     return (
-        found.join(classes.select("doc", "sketch"), "doc")
+        found.join(classes, "doc")
         .where(F.size("values") >= _least_shared())
-        .select("doc", "weight", F.explode(F.slice("values", F.lit(1), looked_at.cast("int"))).alias("v"))
-        .select(F.col("v.value").alias("value"), "doc", "weight")
+        .select("doc", "weight", "n_shingles", F.explode(F.slice("values", F.lit(1), looked_at.cast("int"))).alias("v"))
+        .select(F.col("v.value").alias("value"), "doc", "weight", "n_shingles")
     )
 
 
@@ -142,9 +142,12 @@ def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
             return labels
         order = Window.partitionBy("value").orderBy(F.desc("weight"), "doc")
         pivots = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= last).where(F.col("place") >= first)
-        pairs = placed.select("value", "doc", "component").join(
-            pivots.select("value", F.col("doc").alias("pivot"), F.col("component").alias("other")), "value"
-        ).where(F.col("component") != F.col("other")).select(
+        # Similar sets have similar sizes.
+        near_size = (100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size"))
+        pairs = placed.select("value", "doc", "component", "n_shingles").join(
+            pivots.select("value", F.col("doc").alias("pivot"), F.col("component").alias("other"), F.col("n_shingles").alias("size")),
+            "value",
+        ).where((F.col("component") != F.col("other")) & near_size).select(
             F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
         ).distinct()
         similar = _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
@@ -171,9 +174,9 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     sketched = _sketched(rows).checkpoint()
     classes = (
         sketched.where("n_shingles > 0 and doc is not null").groupBy("digest")
-        .agg(F.min(F.struct("doc", "sketch")).alias("first")).select("digest", "first.*").checkpoint()
+        .agg(F.min(F.struct("doc", "sketch", "n_shingles")).alias("first")).select("digest", "first.*").checkpoint()
     )
-    labels = _link_classes(classes.select("doc", "sketch"), rows)
+    labels = _link_classes(classes.select("doc", "sketch", "n_shingles"), rows)
     of_class = classes.join(labels, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("component")
     )
