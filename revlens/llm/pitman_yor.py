@@ -159,7 +159,7 @@ def _measure(words: DataFrame, sizes: Sizes | None, number: int) -> Sizes:
     return Sizes(total[:, 0], total[:, 1], parent_customers, parent_tables, n_words, discount(ones, twos), discount(word_ones, word_twos))
 
 
-def _predict(words: DataFrame, samples: list[Sizes]) -> DataFrame:
+def _predict(words: DataFrame, sweeps: list[Sizes], kept: range) -> DataFrame:
     """``word, total, parents, own``: the parent's probability after each kept sweep, and what each context adds to it."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +168,17 @@ def _predict(words: DataFrame, samples: list[Sizes]) -> DataFrame:
                 continue
             context, customers, _ = _columns(batch)
             own, parents = np.zeros(len(context)), []
-            for number, sizes in enumerate(samples):
-                tables, parent, parent_tables = _sweep(batch, sizes, number)
-                own += (customers - sizes.discount * tables) / (STRENGTH + sizes.customers[context]) / len(samples)
+            for number in kept:  # the seating is drawn again as it was in that sweep
+                sizes = sweeps[number]
+                tables, parent, parent_tables = _sweep(batch, sweeps[number - 1], number)
+                own += (customers - sizes.discount * tables) / (STRENGTH + sizes.customers[context]) / len(kept)
                 parents.append(sizes.parent_probability(parent, parent_tables))
             offsets = batch.column("seats").offsets
             offsets = pa.array(offsets.to_numpy() - offsets[0].as_py())
             yield pa.RecordBatch.from_arrays([
                 batch.column("word"),
                 batch.column("total"),
-                pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(samples)), pa.array(np.column_stack(parents).ravel())),
+                pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(kept)), pa.array(np.column_stack(parents).ravel())),
                 pa.MapArray.from_arrays(offsets, pa.array(context.astype(np.int16)), pa.array(own)),
             ], ["word", "total", "parents", "own"])
 
@@ -208,7 +209,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     for number in range(1, SWEEPS):
         sweeps.append(_measure(words, sweeps[-1], number))
     samples = sweeps[-KEPT_SWEEPS:]
-    _predict(words, samples).write.parquet(predicted)
+    _predict(words, sweeps, range(SWEEPS - KEPT_SWEEPS, SWEEPS)).write.parquet(predicted)
     table = spark.read.parquet(predicted)
     back_off = np.array([s.back_off() for s in samples])
     common = table.orderBy(F.desc("total"), "word").limit(FREQUENT).orderBy("word").toArrow().combine_chunks()
