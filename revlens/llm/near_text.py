@@ -8,12 +8,13 @@ sketch is the ``SKETCH`` smallest of them, so one hash function serves for all.
    above the threshold share a good part of their sketches, so documents that
    share too few values with any other are done, and of the rest only the
    rarest shared values are looked at.
-3. In every list a few members at a time are compared with the others: the
-   union of two sketches estimates the similarity, and the full sets decide.
-   The most connected members come first, usually the originals, so a group of
-   copies costs one comparison each, not one for every pair.
-4. Lists whose members are all connected are done; the others go on with many
-   more members, until every pair was compared or is connected already.
+3. In every list the most connected member, usually the original, is compared
+   with the others: the union of two sketches estimates the similarity, and the
+   full sets decide. So a group of copies costs one comparison each.
+4. Lists whose members are all connected are done. The full sets of the others
+   meet in one task, or in blocks if they are many. It counts what the sets of
+   different groups have in common and returns only links that join two groups,
+   never all pairs.
 """
 
 from __future__ import annotations
@@ -24,17 +25,18 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
 from revlens.llm.linking import components, save
+from revlens.operators.joins import skew_join
 from revlens.sources import storage
 
 SHINGLE_WORDS = 5
 PERCENT = 75  # least size of the intersection, in percent of the union
 SKETCH = 48
-MORE_MEMBERS = 8  # times as many members of a list are compared with the others in each round
+BLOCK = 1_000_000  # shingles of a block of a list
 # At the threshold the estimate and the share of common sketch values stay above this in all but one of a million pairs.
 LEAST_SHARED = 0.42
 
@@ -120,43 +122,88 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(confirm, pairs.schema)
 
 
+def _with_original(lists: DataFrame) -> DataFrame:
+    """``a, b``: every member of a list with the list's most connected one, if their sizes allow a link."""
+    originals = lists.groupBy("value").agg(F.min(F.struct((-F.col("weight")).alias("order"), "doc", "n_shingles")).alias("first"))
+    near_size = 100 * F.least("n_shingles", "first.n_shingles") >= PERCENT * F.greatest("n_shingles", "first.n_shingles")
+    return skew_join(lists, originals, "value").where(near_size & (F.col("doc") != F.col("first.doc"))).select(
+        F.least("doc", "first.doc").alias("a"), F.greatest("doc", "first.doc").alias("b")
+    ).distinct()
+
+
+def joining_links(sets: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray) -> list[tuple[int, int]]:
+    """Links between sets of different groups that connect all that can be connected, by position.
+
+    With two blocks, only sets of different blocks are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, value = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = owner[np.argsort(value, kind="stable")]
+    ends = np.cumsum(np.bincount(value))
+    starts, own = ends - np.bincount(value), np.split(value, np.cumsum(sizes)[:-1])
+    group = np.unique(groups, return_inverse=True)[1]
+    largest = np.bincount(group).argmax()
+    across = len(np.unique(blocks)) > 1
+    links = []
+    for one in np.flatnonzero(group != largest):  # of two groups, one at least isn't the largest
+        common = np.zeros(len(sets), np.int64)
+        lengths = ends[own[one]] - starts[own[one]]
+        for part in np.array_split(np.arange(len(lengths)), 1 + int(lengths.sum()) // 4_000_000):
+            n = lengths[part]
+            at = np.arange(n.sum()) + np.repeat(starts[own[one][part]] - np.cumsum(n) + n, n)
+            common += np.bincount(holders[at], minlength=len(sets))
+        linked = 100 * common >= PERCENT * (sizes[one] + sizes - common)
+        if across:
+            linked &= blocks != blocks[one]
+        for other in np.flatnonzero(linked & (group != group[one])):
+            if group[other] != group[one]:
+                links.append((int(one), int(other)))
+                group[group == group[other]] = group[one]
+    return links
+
+
+def _link_rest(lists: DataFrame, labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """``a, b``: links between members of a list that ``labels`` doesn't connect."""
+
+    def sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            sets = [shingles(one).tobytes() for one in part.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], ["doc", "shingles"])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(one, np.uint64) for one in rows.column("shingles").to_pylist()]
+        groups = np.array(rows.column("component").to_pylist())
+        links = joining_links(sets, groups, rows.column("block").to_numpy())
+        docs = rows.column("doc").combine_chunks()
+        return pa.table({side: docs.take(pa.array([link[i] for link in links], pa.int64())) for i, side in enumerate("ab")})
+
+    kind = lists.schema["doc"].dataType.simpleString()
+    placed = lists.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    unconnected = placed.groupBy("value").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")
+    ).where("least != most").select("value", "blocks")
+    rest = save(placed.join(unconnected, "value").select("value", "doc", "component", "blocks"), size)
+    sets = texts.join(rest.select("doc").distinct(), "doc", "left_semi").mapInArrow(sets_of, f"doc {kind}, shingles binary")
+    meetings = rest.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ).select("value", "doc", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return meetings.join(sets, "doc").groupBy("value", "first", "second").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc, component`` of the classes that are linked with another."""
-    spark = docs.sparkSession
     lists = _lists(classes).checkpoint()
     size = lists.count()
     suspects = lists.select("doc").distinct()
-    texts = docs.join(suspects, "doc", "left_semi").dropDuplicates(["doc"])
-    texts = save(texts, size)
-    sketches = save(classes.join(suspects, "doc", "left_semi").select("doc", "sketch"), size)
-    labels = lists.select("doc", F.col("doc").alias("component")).where(F.lit(False))
-    links = spark.createDataFrame([], f"a {docs.schema['doc'].dataType.simpleString()}, b {docs.schema['doc'].dataType.simpleString()}")
-    first, last = 1, 1
-    while True:
-        placed = lists.join(labels, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        open_lists = placed.groupBy("value").agg(
-            F.count(F.lit(1)).alias("n"), F.min("component").alias("least"), F.max("component").alias("most")
-        ).where((F.col("n") > first) & (F.col("least") != F.col("most"))).select("value")
-        placed = save(placed.join(open_lists, "value", "left_semi"), size)
-        if placed.isEmpty():
-            return labels
-        order = Window.partitionBy("value").orderBy(F.desc("weight"), "doc")
-        pivots = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= last).where(F.col("place") >= first)
-        # Similar sets have similar sizes.
-        near_size = (100 * F.least("n_shingles", "size") >= PERCENT * F.greatest("n_shingles", "size"))
-        pairs = placed.select("value", "doc", "component", "n_shingles").join(
-            pivots.select("value", F.col("doc").alias("pivot"), F.col("component").alias("other"), F.col("n_shingles").alias("size")),
-            "value",
-        ).where((F.col("component") != F.col("other")) & near_size).select(
-            F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")
-        ).distinct()
-        similar = _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
-        likely = save(_with_sides(pairs, sketches, "sketch").where(similar).select("a", "b"), size)
-        found = save(_linked(likely, texts), size)
-        if not found.isEmpty():
-            links = links.union(found)
-            labels = components(links, size).withColumnRenamed("node", "doc")
-        first, last = last + 1, MORE_MEMBERS * (last + 1)
+    texts = save(docs.join(suspects, "doc", "left_semi").dropDuplicates(["doc"]), size)
+    sketches = classes.join(suspects, "doc", "left_semi").select("doc", "sketch")
+    similar = _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
+    likely = _with_sides(_with_original(lists), sketches, "sketch").where(similar).select("a", "b")
+    links = save(_linked(save(likely, size), texts), size)
+    labels = components(links, size).withColumnRenamed("node", "doc")
+    more = save(_link_rest(lists, labels, texts, size), size)
+    return components(links.union(more), size).withColumnRenamed("node", "doc")
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.llm import near_text, near_vectors, pitman_yor
@@ -17,12 +18,14 @@ def smallest_linked(links):
     return reach.argmax(axis=1)
 
 
-def test_near_texts(spark):
+@pytest.mark.parametrize("block", [near_text.BLOCK, 300])  # the small one cuts lists into several blocks
+def test_near_texts(spark, monkeypatch, block):
+    monkeypatch.setattr(near_text, "BLOCK", block)
     rng = np.random.default_rng(1)
     texts = [None, "", " \n", "one two", "One  TWO", "one"]
     for _ in range(4):  # texts made up of random words, and copies with a few words changed
         words = rng.integers(0, 5000, 80).astype(str)
-        for changes in (0, 0, 1, 2, 3, 6):
+        for changes in (0, 0, 1, 2, 3, 4, 4, 5, 6):
             copy = words.copy()
             copy[rng.integers(0, 80, changes)] = "new"
             texts.append(" ".join(copy))
