@@ -105,4 +105,4 @@ def row_fingerprint(*cols: str) -> Column:
     Used as a compact, collision-resistant key for whole-row equality, so
     duplicate detection shuffles 32 bytes per row instead of the full row.
     """
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))

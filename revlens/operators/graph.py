@@ -16,8 +16,10 @@ edge rows, spread over the tasks of the edge table.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.joins import (
@@ -33,6 +35,25 @@ from revlens.sources import storage
 
 log = logging.getLogger(__name__)
 
+
+@contextmanager
+def fixed_partitions(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Plan the session's queries with ``parts`` shuffle partitions and no runtime re-planning.
+
+    Checkpoints written this way keep their partitioning, so that later joins
+    on the same key leave them in place. The settings are put back at the end.
+    """
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(parts)}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _materialise(df: DataFrame, *metrics) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and return it with ``metrics`` aggregated over the
     saved rows (a small job over the checkpoint files)."""
@@ -65,6 +86,12 @@ def pagerank(
         .checkpoint(eager=True)
     )
     parts = partitions_for(links.count())
+    with fixed_partitions(spark, parts):
+        return _rank(links, parts, damping, tol, max_iter)
+
+
+def _rank(links: DataFrame, parts: int, damping: float, tol: float, max_iter: int) -> DataFrame:
+    """The iterations of :func:`pagerank` over distinct ``links(src, dst)``."""
     outdeg = links.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
     weighted = (
         links.join(outdeg, "src")
@@ -75,7 +102,7 @@ def pagerank(
     nodes = links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node"))).distinct()
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "node string, score double")
+        return links.sparkSession.createDataFrame([], "node string, score double")
     dangling_score = F.coalesce(F.sum(F.when(F.col("outdeg") == 0, F.col("score"))), F.lit(0.0))
     state, stats = _materialise(
         nodes.join(outdeg.withColumnRenamed("src", "node"), "node", "left")

@@ -116,7 +116,8 @@ def resume_review_etl(raw: DataFrame, out: str, concurrent_years: int = 4) -> st
 
     The table goes to ``<out>/table``; each finished year (and the undated
     rows) is recorded under ``<out>/_progress``. A restart with the same
-    arguments skips recorded years and redoes an unfinished one: its write
+    arguments skips recorded years and redoes an unfinished one. The log is read
+    once, into a staging table partitioned by year; a year's write
     replaces exactly that year's partitions (dynamic partition overwrite), so
     rows of an interrupted attempt are neither kept nor doubled.
 
@@ -127,18 +128,18 @@ def resume_review_etl(raw: DataFrame, out: str, concurrent_years: int = 4) -> st
     spark = raw.sparkSession
     table = f"{out.rstrip('/')}/table"
     progress = f"{out.rstrip('/')}/_progress"
-    cleaned = etl.clean_reviews(raw)
-    # One row per review year present: a small, bounded list of work units.
-    years = sorted(
-        (r[0] for r in cleaned.select("reviewYear").distinct().collect()),
-        key=lambda y: (y is None, y if y is not None else 0),
-    )
+    recorded = [n for n in storage.list_names(spark, progress) if storage.exists(spark, f"{progress}/{n}/_SUCCESS")]
+    unit = F.coalesce(F.col("reviewYear").cast("string"), F.lit("undated"))
+    staging = f"{out.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    writers.write_reviews(etl.clean_reviews(raw).where(~unit.isin(recorded)), staging)
+    folders = [n.partition("=")[2] for n in storage.list_names(spark, staging) if n.startswith("reviewYear=")]
+    years = [int(name) if name.isdigit() else None for name in sorted(folders)]
 
     def run_year(year):
         marker = f"{progress}/{'undated' if year is None else year}"
-        if storage.exists(spark, f"{marker}/_SUCCESS"):
-            return
-        part = cleaned.where(F.col("reviewYear").isNull() if year is None else F.col("reviewYear") == year)
+        part = read_reviews(spark, staging).where(
+            F.col("reviewYear").isNull() if year is None else F.col("reviewYear") == year
+        )
         (
             part.hint("rebalance", "reviewYear", "reviewMonth")
             .write.mode("overwrite")
@@ -151,6 +152,7 @@ def resume_review_etl(raw: DataFrame, out: str, concurrent_years: int = 4) -> st
     with ThreadPoolExecutor(max_workers=max(1, concurrent_years)) as pool:
         for done in [pool.submit(run_year, year) for year in years]:
             done.result()
+    storage.remove_own(spark, staging)
     return table
 
 

@@ -79,6 +79,9 @@ def _write_version(df: DataFrame, out: str, batch_id: int) -> None:
 # ---------------------------------------------------------------- jobs
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def review_ingest_stream(raw: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     """Clean arriving reviews and append them to the curated table
     (partitioned by year and month, undated rows in the NULL partition)."""
@@ -97,7 +100,9 @@ def dedup_review_stream(raw: DataFrame, table: str, checkpoint: str) -> DataStre
     included), then clean and append like :func:`review_ingest_stream`.
 
     The seen-row set is kept in the state store as 32-byte fingerprints, not
-    as whole rows."""
+    as whole rows. It grows with every new review, so the session is set to
+    keep its streams' state in RocksDB, on disk instead of in memory."""
+    raw.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     fingerprinted = raw.withColumn("__fp", row_fingerprint(*raw.columns))
     unique = fingerprinted.dropDuplicates(["__fp"]).drop("__fp")
     return (

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from revlens.operators import graph
 from revlens import queries as q
 from revlens.plans import approx, etl
 
@@ -178,3 +179,26 @@ def test_model_after_graph_jobs_in_one_session(spark, folder):
     # Iterative graph jobs and the sentiment model share sessions in practice.
     q.also_buy_rank(spark, data_dir("sf0.001")).count()
     assert q.review_sentiment_model(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_pagerank_leaves_edges_in_place(spark, monkeypatch):
+    plans = []
+    materialise = graph._materialise
+
+    def record(df, *metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialise(df, *metrics)
+
+    monkeypatch.setattr(graph, "_materialise", record)
+    monkeypatch.setattr(graph, "partitions_for", lambda rows: 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("d", "a")], "src string, dst string")
+        scores = {r.node: r.score for r in graph.pagerank(edges, tol=1e-3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert abs(sum(scores.values()) - 1) < 1e-9 and min(scores, key=scores.get) == "d"
+    # The only shuffle of an iteration adds up the scores that reach each node.
+    assert plans[-1].count("Exchange") == 1, plans[-1]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
