@@ -1,16 +1,19 @@
 """Log-probabilities of texts under a hierarchical Pitman-Yor word model.
 
-Every word is drawn in the restaurant of its context: the ending of the word
-before it, one of ``CONTEXTS`` classes. All these restaurants share a parent
-without context, whose own base is uniform over the known words and one unknown
-word. A customer who opens a table in a context sits down in the parent, too.
-
-Seatings are sampled by blocked Gibbs sweeps: given the restaurants' sizes from
-the sweep before, the seatings of different words are independent, so each
-sweep is one pass over the table of words, and only the ``CONTEXTS`` sizes
-travel through the driver. A word's probability is the average over the last
-sweeps. Texts meet the model in two ways: the statistics of the ``FREQUENT``
-commonest words are sent to every task, all other words are joined.
+Every word is drawn in the restaurant of the word before it. The restaurants of
+all words with the same ending, one of ``CLASSES`` classes, share a parent;
+these parents share one without context, whose own base is uniform over the
+known words and one unknown word. A customer who opens a table sits down in the
+parent, too.
+
+Seatings are sampled by blocked Gibbs sweeps: given the restaurants' sizes and
+the parents' probabilities from the sweep before, the seatings of different
+pairs of words are independent. Words' restaurants are rows of a table that is
+joined by the word before; only the sizes of the ``CLASSES`` parents travel
+through the driver. A pair that occurs once always has one table, so sweeps pass
+over repeated pairs alone. A word's probability is the average over the last
+sweeps. The predictions of the commonest pairs are sent to every task that
+scores texts, all others are joined.
 """
 
 from __future__ import annotations
@@ -21,22 +24,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
 from revlens.sources import storage
 
-CONTEXTS = 256
-FREQUENT = 20_000  # words whose probabilities in all contexts are sent to the tasks: 20 MB
+CLASSES = 256
+COMMON = 1_000_000  # at most so many pairs' predictions are sent to the tasks: 24 MB
+MOST_COUNTED = 10_000  # pairs that occur more often count as this common
 SWEEPS = 4
 KEPT_SWEEPS = 3
 STRENGTH = 1.0
 SLICE_BYTES = 8 << 20
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hash, context and text number of every token; each text closes with an end token, the empty word."""
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every token, hash and class of the one before, and text number; each text closes with an end token, the empty word."""
     words: list[bytes] = []
     sizes = []
     for text in texts:
@@ -47,29 +51,33 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     letters = np.frombuffer(b"\0\0" + b"".join(words), np.uint8).astype(np.int64)
     ends = np.cumsum(lengths) + 1
-    ending = 1 + (letters[ends] * 31 + np.where(lengths > 1, letters[ends - 1], 0)) % (CONTEXTS - 1)
-    context = np.concatenate([[0], np.where(lengths > 0, ending, 0)[:-1]])
+    ending = 1 + (letters[ends] * 31 + np.where(lengths > 1, letters[ends - 1], 0)) % (CLASSES - 1)
     hashed = pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
-    return hashed, context, np.repeat(np.arange(len(texts)), sizes)
+    # The last token is an end, which also stands before the first text.
+    return hashed, np.roll(hashed, 1), np.roll(np.where(lengths > 0, ending, 0), 1), np.repeat(np.arange(len(texts)), sizes)
+
+
+def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
+    return word * 1_000_003 ^ before
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """``word, seats``: how often each word follows each context."""
+    """``word, before, class, n``: how often each word follows each other word."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text", SLICE_BYTES):
-            word, context, _ = tokens(part.column("text").to_pylist())
-            pair = word * 1_000_003 ^ context
-            _, at, n = np.unique(pair, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word[at]), pa.array(context[at].astype(np.int16)), pa.array(n)], ["word", "context", "n"])
+            word, before, ending, _ = tokens(part.column("text").to_pylist())
+            _, at, n = np.unique(_pair(word, before), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word[at]), pa.array(before[at]), pa.array(ending[at].astype(np.int16)), pa.array(n)], ["word", "before", "class", "n"]
+            )
 
-    pairs = texts.mapInArrow(work, "word long, context short, n long").repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return pairs.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("seats"), F.sum("n").alias("total"))
+    return texts.mapInArrow(work, "word long, before long, class short, n long").groupBy("word", "before", "class").agg(F.sum("n").alias("n"))
 
 
 @dataclass
 class Sizes:
-    """Customers and tables of every context's restaurant and of the parent, after a sweep."""
+    """Customers and tables of every class's restaurant and of their parent, after a sweep."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -80,13 +88,13 @@ class Sizes:
     parent_discount: float
 
     def new_table(self) -> np.ndarray:
-        """Weight of a new table in each context, before the parent's probability."""
+        """Weight of a new table in each class, before the parent's probability."""
         return STRENGTH + self.discount * self.tables
 
     def parent_new(self) -> float:
         return (STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
 
-    def parent_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def parent_probability(self, customers: np.ndarray | Column, tables: np.ndarray | Column) -> np.ndarray | Column:
         return (customers - self.parent_discount * tables + self.parent_new()) / (STRENGTH + self.parent_customers)
 
     def back_off(self) -> np.ndarray:
@@ -107,126 +115,218 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
 
 
 def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, customers and row number of every seat of the batch's words."""
+    """Class, customers and row number of every seat of the batch's words."""
     seats = batch.column("seats")
     flat = seats.flatten()
     counts = np.diff(seats.offsets.to_numpy())
-    return flat.field("context").to_numpy().astype(np.int64), flat.field("n").to_numpy().astype(float), np.repeat(np.arange(batch.num_rows), counts)
+    return flat.field("class").to_numpy().astype(np.int64), flat.field("n").to_numpy().astype(float), np.repeat(np.arange(batch.num_rows), counts)
 
 
 def _sweep(batch: pa.RecordBatch, sizes: Sizes, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tables of every seat, then the parent's customers and tables of every word."""
-    context, customers, row = _columns(batch)
+    ending, customers, row = _columns(batch)
     rng = np.random.default_rng([number, batch.num_rows, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
     parent = np.bincount(row, minlength=batch.num_rows).astype(float)
     parent_tables = np.ones(batch.num_rows)
     for _ in range(2):
         chance = sizes.parent_probability(parent, parent_tables)
-        tables = seat(customers, sizes.new_table()[context] * chance[row], sizes.discount, rng)
+        tables = seat(customers, sizes.new_table()[ending] * chance[row], sizes.discount, rng)
         parent = np.bincount(row, weights=tables, minlength=batch.num_rows)
         parent_tables = seat(parent, np.full(len(parent), sizes.parent_new()), sizes.parent_discount, rng)
     return tables, parent, parent_tables
 
 
-def _measure(words: DataFrame, sizes: Sizes | None, number: int) -> Sizes:
-    """The restaurants' sizes after a sweep; without ``sizes``, everyone who eats the same shares a table."""
-    names = ("customers", "tables", "parent_customers", "parent_tables", "words", "ones", "twos", "word_ones", "word_twos")
+def _discount(ones: float, twos: float) -> float:
+    return float(min(max(ones / max(1.0, ones + 2 * twos), 0.1), 0.95))
+
+
+def _seat_words(levels: DataFrame, sizes: Sizes | None, number: int) -> DataFrame:
+    """Seat every word in its classes and their parent; without ``sizes``, everyone who eats the same shares a table.
+
+    ``levels`` has ``word, class, n, total`` with the tables of words' restaurants as customers ``n``.
+    """
+    words = levels.groupBy("word", "class").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    words = words.groupBy("word").agg(F.collect_list(F.struct("class", "n")).alias("seats"), F.sum("total").alias("total"))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = np.zeros((CONTEXTS, len(names)))
         for batch in batches:
             if not batch.num_rows:
                 continue
-            context, customers, row = _columns(batch)
+            ending, customers, row = _columns(batch)
             if sizes is None:
                 tables = np.ones(len(row))
-                parent, parent_tables = np.bincount(row, minlength=batch.num_rows), np.ones(batch.num_rows)
+                parent, parent_tables = np.bincount(row, minlength=batch.num_rows).astype(float), np.ones(batch.num_rows)
             else:
                 tables, parent, parent_tables = _sweep(batch, sizes, number)
-            added[:, 0] += np.bincount(context, customers, CONTEXTS)
-            added[:, 1] += np.bincount(context, tables, CONTEXTS)
-            added[0, 2:] += [parent.sum(), parent_tables.sum(), batch.num_rows, (customers == 1).sum(), (customers == 2).sum(),
-                             (parent == 1).sum(), (parent == 2).sum()]
-        yield pa.RecordBatch.from_arrays([pa.array(range(CONTEXTS)), *map(pa.array, added.T.copy())], ["context", *names])
+            offsets = batch.column("seats").offsets.to_numpy()
+            seats = pa.StructArray.from_arrays([pa.array(ending.astype(np.int16)), pa.array(customers), pa.array(tables)], ["class", "n", "tables"])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("word"), batch.column("total"), pa.array(parent), pa.array(parent_tables),
+                pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), seats),
+            ], ["word", "total", "parent", "parent_tables", "seats"])
+
+    return words.mapInArrow(
+        work, "word long, total long, parent double, parent_tables double, seats array<struct<class:smallint,n:double,tables:double>>"
+    )
+
+
+def _measure(words: DataFrame) -> Sizes:
+    """The sizes of the classes' restaurants and of their parent."""
+    customers, tables, ones, twos = np.zeros(CLASSES), np.zeros(CLASSES), 0, 0
+    seats = words.select(F.inline("seats")).groupBy("class")
+    for r in seats.agg(F.sum("n"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect():
+        customers[r[0]], tables[r[0]] = r[1], r[2]
+        ones, twos = ones + r[3], twos + r[4]
+    parent = F.col("parent")
+    r = words.agg(F.sum(parent), F.sum("parent_tables"), F.count("*"), F.count_if(parent == 1), F.count_if(parent == 2)).first()
+    return Sizes(customers, tables, r[0] or 0.0, r[1] or 0.0, r[2], _discount(ones, twos), _discount(r[3], r[4]))
+
 
-    schema = "context long, " + ", ".join(f"{name} double" for name in names)
-    rows = words.mapInArrow(work, schema).groupBy("context").agg(*[F.sum(name).alias(name) for name in names]).collect()
-    total = np.zeros((CONTEXTS, len(names)))
-    for r in rows:
-        total[r.context] = r[1:]
-    parent_customers, parent_tables, n_words, ones, twos, word_ones, word_twos = total[0, 2:]
-    discount = lambda one, two: min(max(one / max(1.0, one + 2 * two), 0.1), 0.95)
-    return Sizes(total[:, 0], total[:, 1], parent_customers, parent_tables, n_words, discount(ones, twos), discount(word_ones, word_twos))
+def _by_class(values: np.ndarray) -> Column:
+    return F.get(F.array(*[F.lit(float(x)) for x in values]), F.col("class").cast("int"))
 
 
-def _predict(words: DataFrame, sweeps: list[Sizes], kept: range) -> DataFrame:
-    """``word, total, parents, own``: the parent's probability after each kept sweep, and what each context adds to it."""
+def _views(words: DataFrame, sizes: Sizes, number: int) -> DataFrame:
+    """``word, total``, the parent's probability of the word, and what each class adds to its share of that."""
+    own = F.map_from_entries(F.transform("seats", lambda s: F.struct(s["class"], s["n"] - sizes.discount * s["tables"])))
+    parent = sizes.parent_probability(F.col("parent"), F.col("parent_tables"))
+    return words.select("word", "total", parent.alias(f"parent_{number}"), own.alias(f"own_{number}"))
+
+
+def _class_chance(sizes: Sizes, number: int) -> Column:
+    """Probability of a word, known or not, in ``class`` after a sweep."""
+    unknown = F.lit(float(sizes.parent_new() / (STRENGTH + sizes.parent_customers)))
+    own = F.coalesce(F.col(f"own_{number}")[F.col("class")], F.lit(0.0)) * _by_class(1 / (STRENGTH + sizes.customers))
+    return own + _by_class(sizes.back_off()) * F.coalesce(f"parent_{number}", unknown)
+
+
+def _seat_pairs(pairs: DataFrame, discount: float, number: int) -> DataFrame:
+    """``word, before, class, more``: tables beyond the first that repeated pairs open; ``pairs`` has ``n`` and a new table's ``weight``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            context, customers, _ = _columns(batch)
-            own, parents = np.zeros(len(context)), []
-            for number in kept:  # the seating is drawn again as it was in that sweep
-                sizes = sweeps[number]
-                tables, parent, parent_tables = _sweep(batch, sweeps[number - 1], number)
-                own += (customers - sizes.discount * tables) / (STRENGTH + sizes.customers[context]) / len(kept)
-                parents.append(sizes.parent_probability(parent, parent_tables))
-            offsets = batch.column("seats").offsets
-            offsets = pa.array(offsets.to_numpy() - offsets[0].as_py())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("word"),
-                batch.column("total"),
-                pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * len(kept)), pa.array(np.column_stack(parents).ravel())),
-                pa.MapArray.from_arrays(offsets, pa.array(context.astype(np.int16)), pa.array(own)),
-            ], ["word", "total", "parents", "own"])
+            rng = np.random.default_rng([number, batch.num_rows, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
+            more = seat(batch.column("n").to_numpy().astype(float), batch.column("weight").to_numpy(), discount, rng) - 1
+            at = np.flatnonzero(more)
+            kept = batch.select(["word", "before", "class"]).take(pa.array(at))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(more[at].astype(np.int64))], ["word", "before", "class", "more"])
 
-    return words.mapInArrow(work, "word long, total long, parents array<double>, own map<smallint,double>")
+    return pairs.select("word", "before", "class", "n", "weight").mapInArrow(work, "word long, before long, class short, more long")
 
 
 @dataclass
 class Model:
-    """Predictions of all words in a table, and those of the commonest ones by context, in arrays sorted by word."""
+    """Predictions of all pairs, contexts and words in tables, and those of the commonest pairs in arrays sorted by pair."""
 
-    table: DataFrame
-    back_off: np.ndarray  # kept sweeps x contexts
-    unknown: np.ndarray  # the parent's probability of an unknown word after each kept sweep
-    words: np.ndarray
+    pairs: DataFrame  # word, before, total, chance
+    contexts: DataFrame  # before, and what it leaves to its class after each kept sweep
+    words: DataFrame
+    sizes: dict[int, Sizes]  # by kept sweep
+    common: np.ndarray
     totals: np.ndarray
-    scores: np.ndarray  # words x contexts, log10
+    scores: np.ndarray  # log10
     n_tokens: int
     n_words: int
 
 
+def _backed_off(pairs: DataFrame, contexts: DataFrame, words: DataFrame, sizes: dict[int, Sizes]) -> DataFrame:
+    """``pairs`` with the word's ``total`` and the probability ``backed`` that its context leaves to it through the class."""
+    joined = pairs.join(contexts, "before", "left").join(words, "word", "left")
+    chance = sum((F.coalesce(f"left_{k}", F.lit(1.0)) * _class_chance(s, k) for k, s in sizes.items()), F.lit(0.0)) / len(sizes)
+    return joined.withColumn("backed", chance)
+
+
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts; NULL is an empty text."""
     spark = docs.sparkSession
-    counted, predicted = (storage.new_scratch_path(spark, name) for name in ("words", "predicted"))
-    _count(docs.select(F.col(text).alias("text"))).write.parquet(counted)
-    words = spark.read.parquet(counted)
-    sweeps = [_measure(words, None, 0)]
-    for number in range(1, SWEEPS):
-        sweeps.append(_measure(words, sweeps[-1], number))
-    samples = sweeps[-KEPT_SWEEPS:]
-    _predict(words, sweeps, range(SWEEPS - KEPT_SWEEPS, SWEEPS)).write.parquet(predicted)
-    table = spark.read.parquet(predicted)
-    back_off = np.array([s.back_off() for s in samples])
-    common = table.orderBy(F.desc("total"), "word").limit(FREQUENT).orderBy("word").toArrow().combine_chunks()
-    chance = np.zeros((common.num_rows, CONTEXTS))
-    if common.num_rows:
-        parents = np.array(common.column("parents").to_pylist())
-        chance = parents @ back_off / len(samples)
-        own = common.column("own").combine_chunks()
-        row = np.repeat(np.arange(common.num_rows), np.diff(own.offsets.to_numpy()))
-        chance[row, own.keys.to_numpy().astype(np.int64)] += own.items.to_numpy()
+    passing = []
+
+    def save(rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
+        path = storage.new_scratch_path(spark, name)
+        rows.write.parquet(path)
+        if not keep:
+            passing.append(path)
+        return spark.read.parquet(path)
+
+    pairs = save(_count(docs.select(F.col(text).alias("text"))), "pairs")
+    n = F.col("n")
+    n_tokens, ones, twos = pairs.agg(F.coalesce(F.sum(n), F.lit(0)), F.count_if(n == 1), F.count_if(n == 2)).first()
+    discount = _discount(ones, twos)
+    contexts = save(pairs.groupBy("before").agg(F.sum(n).alias("customers"), F.count("*").alias("tables")), "contexts")
+    levels = save(pairs.groupBy("word", "class").agg(F.count("*").alias("n"), F.sum(n).alias("total")), "levels")
+    words = save(_seat_words(levels, None, 0), "words")
+    sizes, seated = {0: _measure(words)}, {}
+    views = {0: _views(words, sizes[0], 0)}
+    for k in range(1, SWEEPS):
+        tables = contexts.select("before", "tables")
+        if k > 1:
+            tables = tables.unionByName(seated[k - 1].select("before", F.col("more").alias("tables"))).groupBy("before").agg(F.sum("tables").alias("tables"))
+        weight = (STRENGTH + discount * F.col("tables")) * _class_chance(sizes[k - 1], k - 1)
+        repeated = pairs.where(n > 1).join(tables, "before").join(views[k - 1], "word").withColumn("weight", weight)
+        seated[k] = save(_seat_pairs(repeated, discount, k), "seated")
+        opened = seated[k].select("word", "class", F.col("more").alias("n"), F.lit(0).cast("long").alias("total"))
+        words = save(_seat_words(levels.unionByName(opened), sizes[k - 1], k), "words")
+        sizes[k] = _measure(words)
+        views[k] = _views(words, sizes[k], k)
+
+    kept = range(SWEEPS - KEPT_SWEEPS, SWEEPS)
+    sizes = {k: sizes[k] for k in kept}
+    words = views[kept[0]]
+    for k in kept[1:]:
+        words = words.join(views[k].drop("total"), "word")
+    words = save(words, "predicted-words", keep=True)
+    more = [seated[k].select("word", "before", F.col("more").alias(f"more_{k}")) for k in kept]
+    for k, one in zip(kept, more):
+        opened = one.groupBy("before").agg(F.sum(f"more_{k}").alias(f"more_{k}"))
+        contexts = contexts.join(opened, "before", "left")
+    size = STRENGTH + F.col("customers")
+    left = [((STRENGTH + discount * (F.col("tables") + F.coalesce(f"more_{k}", F.lit(0)))) / size).alias(f"left_{k}") for k in kept]
+    contexts = save(contexts.select("before", "customers", *left), "predicted-contexts", keep=True)
+    # A pair's customers less the discount of its tables, on average over the kept sweeps.
+    own = pairs.select("word", "before", "class", "n", (n - discount).alias("own"))
+    repeated = own.where(n > 1)
+    for k in kept:
+        less = (-discount / len(kept) * F.col("more")).alias("own")
+        repeated = repeated.unionByName(seated[k].select("word", "before", "class", F.lit(0).cast("long").alias("n"), less))
+    repeated = repeated.groupBy("word", "before", "class").agg(F.sum("n").alias("n"), F.sum("own").alias("own"))
+    own = own.where(n == 1).unionByName(repeated)
+    chance = F.col("backed") + F.col("own") / (STRENGTH + F.col("customers"))
+    pairs = save(_backed_off(own, contexts, words, sizes).select("word", "before", "n", "total", chance.alias("chance")), "predicted-pairs", keep=True)
+    for path in passing:
+        storage.remove_own(spark, path)
+
+    often = F.least("n", F.lit(MOST_COUNTED))
+    least, room = MOST_COUNTED + 1, COMMON
+    for r in sorted(pairs.groupBy(often.alias("n")).count().collect(), reverse=True):
+        room -= r[1]
+        if room < 0:
+            break
+        least = r[0]
+    common = pairs.where(often >= least).select("word", "before", "total", "chance").toArrow().combine_chunks()
+    key = _pair(common.column("word").to_numpy(), common.column("before").to_numpy())
+    order = np.argsort(key)
     return Model(
-        table, back_off, np.array([s.parent_new() / (STRENGTH + s.parent_customers) for s in samples]),
-        common.column("word").to_numpy(), common.column("total").to_numpy(), np.log10(chance).astype(np.float32),
-        int(sweeps[0].customers.sum()), int(sweeps[0].words),
+        pairs.drop("n"), contexts.drop("customers"), words, sizes, key[order], common.column("total").to_numpy()[order],
+        np.log10(common.column("chance").to_numpy()[order]), int(n_tokens), int(sizes[kept[-1]].words),
     )
 
 
+def predict(pairs: DataFrame, model: Model) -> DataFrame:
+    """Add ``total``, the count of the word in the training texts, and ``chance``, its probability after the word before.
+
+    ``pairs`` has ``word, before, class`` as ``tokens`` gives them; rows with a negative class pass through.
+    """
+    spark = pairs.sparkSession
+    looked_up = storage.new_scratch_path(spark, "looked-up")
+    pairs.join(model.pairs, ["word", "before"], "left").write.parquet(looked_up)
+    found = spark.read.parquet(looked_up)
+    new = F.col("chance").isNull() & (F.col("class") >= 0)
+    backed = _backed_off(found.where(new).drop("total", "chance"), model.contexts, model.words, model.sizes)
+    return found.where(~new).unionByName(backed.withColumnRenamed("backed", "chance").select(*found.columns))
+
+
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_tokens, n_known, score, base_score`` of every text.
 
@@ -237,48 +337,47 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     columns are left out.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast((model.words, np.log10(model.totals + 0.5), model.scores))
+    common = docs.sparkSession.sparkContext.broadcast((model.common, np.log10(model.totals + 0.5), model.scores))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, base, scores = common.value
+        pairs, base, scores = common.value
         for part in text_slices(batches, "text", SLICE_BYTES):
-            word, context, text_number = tokens(part.column("text").to_pylist())
-            at = np.minimum(np.searchsorted(words, word), max(0, len(words) - 1))
-            found = words[at] == word if len(words) else np.zeros(len(word), bool)
-            total = lambda values: np.bincount(text_number[found], values, part.num_rows)
-            n, size = np.bincount(text_number, minlength=part.num_rows), part.num_rows
+            word, before, ending, text_number = tokens(part.column("text").to_pylist())
+            pair = _pair(word, before)
+            at = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
+            found = pairs[at] == pair if len(pairs) else np.zeros(len(word), bool)
+            size = part.num_rows
+            total = lambda values: np.bincount(text_number[found], values, size).astype(float)
             row = part.column("row").to_numpy()
-            # A row per text, spread by its number, which is no word's hash; then one for every rarer word.
+            # A row per text, spread by its number, which is no word's hash; then one for every rarer pair.
             yield pa.RecordBatch.from_arrays([
-                part.column("row"), part.column("key"), pa.array(row * 2 + 1), pa.array(np.full(size, -1, np.int16)), pa.array(n),
-                pa.array(total(None).astype(np.int64)), pa.array(total(scores[at, context][found]) if len(words) else np.zeros(size)),
-                pa.array(total(base[at][found]) if len(words) else np.zeros(size)),
+                part.column("row"), part.column("key"), pa.array(row * 2 + 1), pa.array(row), pa.array(np.full(size, -1, np.int16)),
+                pa.array(np.bincount(text_number, minlength=size)), pa.array(total(None).astype(np.int64)),
+                pa.array(total(scores[at[found]])), pa.array(total(base[at[found]])),
             ], names)
             rare = ~found
             size = int(rare.sum())
             yield pa.RecordBatch.from_arrays([
-                pa.array(row[text_number[rare]]), pa.nulls(size, part.column("key").type), pa.array(word[rare]),
-                pa.array(context[rare].astype(np.int16)), *(pa.nulls(size, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
+                pa.array(row[text_number[rare]]), pa.nulls(size, part.column("key").type), pa.array(word[rare]), pa.array(before[rare]),
+                pa.array(ending[rare].astype(np.int16)), *(pa.nulls(size, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
             ], names)
 
-    names = ["row", "key", "word", "context", "n_tokens", "n_known", "score", "base"]
+    names = ["row", "key", "word", "before", "class", "n_tokens", "n_known", "score", "base"]
     kind = rows.schema["key"].dataType.simpleString()
-    parts = rows.mapInArrow(work, f"row long, key {kind}, word long, context short, n_tokens long, n_known long, score double, base double")
-    chance = F.coalesce(F.col("own")[F.col("context")], F.lit(0.0))
-    for i, (back_off, unknown) in enumerate(zip(model.back_off, model.unknown)):
-        by_context = F.array(*[F.lit(float(x) / len(model.back_off)) for x in back_off])
-        chance = chance + F.get(by_context, F.col("context").cast("int")) * F.coalesce(F.get("parents", F.lit(i)), F.lit(float(unknown)))
-    rare = F.col("context") >= 0
+    parts = rows.mapInArrow(
+        work, f"row long, key {kind}, word long, before long, class short, n_tokens long, n_known long, score double, base double"
+    )
+    rare = F.col("class") >= 0
     norm = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
     return (
-        parts.join(model.table, "word", "left")
+        predict(parts, model)
         .groupBy("row")
         .agg(
             F.max("key").alias(key),
             F.max("n_tokens").alias("n_tokens"),
             F.sum(F.when(rare, F.col("total").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
             F.sum(F.when(rare, F.log10(F.coalesce("total", F.lit(0)) + 0.5)).otherwise(F.col("base"))).alias("base"),
-            F.sum(F.when(rare, F.log10(chance)).otherwise(F.col("score"))).alias("score"),
+            F.sum(F.when(rare, F.log10("chance")).otherwise(F.col("score"))).alias("score"),
         )
         .select(key, "n_tokens", "n_known", "score", (F.col("base") - norm * F.col("n_tokens")).alias("base_score"))
     )

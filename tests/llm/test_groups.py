@@ -70,6 +70,19 @@ def test_word_model(spark):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert abs(r.base_score - base) < 1e-6 and (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
         assert r.score < 0
-    known = np.power(10.0, model.scores).sum(axis=0)
-    unknown = (model.back_off * model.unknown[:, None]).mean(axis=0)
-    assert np.allclose((known + unknown)[0], 1, atol=1e-4)  # probabilities after the start of a text add up to 1
+    # After every word, and after an unknown one, the probabilities of the known words and an unknown one add up to 1.
+    word, before, ending, _ = pitman_yor.tokens([t for t in texts])
+    known = sorted({*word[np.isin(word, pitman_yor.tokens(texts[:5])[0])].tolist(), 1})
+    contexts = {*zip(before.tolist(), ending.tolist())}
+    pairs = [(w, b, c) for w in known for b, c in contexts]
+    chances = pitman_yor.predict(spark.createDataFrame(pairs, "word long, before long, class short"), model)
+    sums = [r[0] for r in chances.groupBy("before").agg(F.sum("chance")).select("sum(chance)").collect()]
+    assert len(sums) == len(contexts) and np.allclose(sums, 1, atol=1e-6)
+
+
+def test_word_model_learns_which_word_follows(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "COMMON", 2)  # most pairs are joined
+    # Both first words end alike, so that only the whole word tells what follows.
+    df = spark.createDataFrame([(0, "bold cat"), (1, "cold dog")] * 30 + [(2, "bold dog"), (3, "cold cat")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in pitman_yor.score(df, pitman_yor.train(df.where("doc_id < 2"))).collect()}
+    assert min(scores[0], scores[1]) > max(scores[2], scores[3]) + 1
