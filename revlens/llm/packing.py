@@ -7,6 +7,10 @@ it could not send stays as credit for the next window. Documents are cut
 freely, so windows are full; each source may be at most one piece ahead of or
 behind its share.
 
+A task reads its documents in the order of a hash, which mixes the sources. When
+a source still falls behind because its next document hasn't been read, windows
+wait for it, up to ``MOST_PENDING`` tokens; beyond that it keeps its credit.
+
 The work is spread by a hash of the document key, which gives every task about
 the global mix. A task starts with the credit that its sources have left over
 from the tasks before it. That credit follows from byte counts alone, and
@@ -34,6 +38,7 @@ TASK_BYTES = 64 << 20  # text packed by one task
 BYTES_PER_TOKEN = 4  # rough; turns byte counts into credit
 LEAST_SHARE = 1e-3  # lets sources with a target of 0 follow when the others have run out
 PENDING_WINDOWS = 128  # windows' worth of tokens that wait in the queues before windows are filled
+MOST_PENDING = 16 << 20  # tokens that wait for a source that has fallen behind: 64 MB
 
 PACKED = "start long, length long, doc_tokens long, sequence_id long, offset long, source string, ids binary"
 
@@ -46,26 +51,34 @@ class _Queues:
         self.queues: dict[str | None, deque] = {}
         self.credit: dict[str | None, float] = {}
         self.share: dict[str | None, float] = {}
+        self.to_come: dict[str | None, int] = {}  # documents not yet added
         self.pending = 0
         self.turns: deque = deque()
         self.turn_begins = True  # a turn may go on in the next sequence
 
-    def source(self, name: str | None, share: float, credit: float) -> None:
-        self.queues[name], self.share[name] = deque(), max(share, LEAST_SHARE)
+    def source(self, name: str | None, share: float, credit: float, documents: int) -> None:
+        self.queues[name], self.share[name], self.to_come[name] = deque(), max(share, LEAST_SHARE), documents
         self.credit[name] = min(max(credit, -self.piece), self.piece)
         self.turns.append(name)
 
     def add(self, name: str | None, key, ids: bytes) -> None:
         self.queues[name].append([key, ids, 0])
+        self.to_come[name] -= 1
         self.pending += len(ids) // 4
 
+    def waits(self) -> bool:
+        """True while a source could send a piece but its next document is still to come."""
+        return self.pending < MOST_PENDING and any(
+            n and not self.queues[name] and self.credit[name] >= self.piece for name, n in self.to_come.items()
+        )
+
     def fill(self, size: int) -> Iterator[tuple]:
         """The pieces of the next sequence of ``size`` tokens; ``size`` tokens are pending."""
         used, placed, turns = 0, [], self.turns
         while used < size:
             name = turns[0]
             queue = self.queues[name]
-            if queue and self.turn_begins:
+            if (queue or self.to_come[name]) and self.turn_begins:
                 self.credit[name] += self.share[name] * self.window
             self.turn_begins = False
             while queue and used < size:
@@ -84,7 +97,7 @@ class _Queues:
                 self.credit[name] -= length
                 if document[2] == total:
                     queue.popleft()
-            if not queue:
+            if not queue and not self.to_come[name]:
                 self.credit[name] = min(self.credit[name], 0)
             if used < size:
                 turns.rotate(-1)
@@ -96,7 +109,7 @@ class _Queues:
         self.sequence += 1
 
     def full_windows(self, waiting: int) -> Iterator[tuple]:
-        while self.pending >= max(waiting, self.window):
+        while self.pending >= max(waiting, self.window) and not self.waits():
             yield from self.fill(self.window)
 
     def rest(self) -> Iterator[tuple]:
@@ -149,7 +162,7 @@ def pack(
     rows = rows.withColumn("task", F.pmod(F.hash("key"), F.lit(tasks)).cast("int"))
 
     # Credit that each source has before a task: its share of all bytes before, less its own bytes before.
-    sizes = rows.groupBy("task", "source").agg(F.sum(size).alias("bytes"))
+    sizes = rows.groupBy("task", "source").agg(F.sum(size).alias("bytes"), F.count("*").alias("documents"))
     per_source = sizes.groupBy("source").agg(F.sum("bytes").alias("source_bytes"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before_all = sizes.groupBy("task").agg(F.sum("bytes").alias("task_bytes")).select(
@@ -162,12 +175,12 @@ def pack(
         .join(per_source.withColumnRenamed("source", "same"), F.col("source").eqNullSafe(F.col("same")))
         .withColumn("all_bytes", F.lit(total))
         .withColumn("share", _share(targets))
-        .select("task", "source", "share", ((F.col("share") * F.col("before_all") - F.col("before")) / BYTES_PER_TOKEN).alias("credit"))
+        .select("task", "source", "share", "documents", ((F.col("share") * F.col("before_all") - F.col("before")) / BYTES_PER_TOKEN).alias("credit"))
     )
     dealt = (
         credits.unionByName(rows, allowMissingColumns=True)
         .repartitionById(tasks, F.col("task"))
-        .sortWithinPartitions(F.col("share").isNull(), "key", "source", "text")
+        .sortWithinPartitions(F.col("share").isNull(), F.xxhash64("key", "text"), "key", "source", "text")
     )
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +192,13 @@ def pack(
             schema = schema or _packed_schema(part.column("key").type)
             names, keys = part.column("source").to_pylist(), part.column("key").to_pylist()
             shares, credit = part.column("share").to_pylist(), part.column("credit").to_pylist()
+            documents = part.column("documents").to_pylist()
             coded = encoder.encode([t or "" for t in part.column("text").to_pylist()])
             for i, share in enumerate(shares):
                 if share is None:
                     queues.add(names[i], keys[i], coded[i] + end)
                 else:
-                    queues.source(names[i], share, credit[i])
+                    queues.source(names[i], share, credit[i], documents[i])
             yield from _batches(queues.full_windows(PENDING_WINDOWS * window), schema)
         yield from _batches(queues.rest(), schema)
 

@@ -83,6 +83,29 @@ def test_packing_keeps_the_source_mix(spark):
     assert share.count() >= 0.9 * (400 * 301 // 2048)
 
 
+def test_packing_mixes_sources_whose_keys_run_one_after_another(spark):
+    docs = spark.range(4000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("cat "), 1500).alias("text"), F.when(F.col("id") < 3000, "big").otherwise("small").alias("source")
+    )
+    packed = packing.pack(docs, WORDS, end_id=1).where("source = 'small'")
+    share = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n >= 2048 / 8 and n <= 2048 / 2.5")
+    assert share.count() >= 0.9 * (4000 * 1501 // 2048)
+
+
+def test_packing_waits_for_a_source_behind_a_long_text():
+    queues = packing._Queues(64, 16, 0)
+    queues.source("long", 0.5, 0, 1)
+    queues.source("short", 0.5, 0, 10)
+    queues.add("long", 0, bytes(4 * 320))
+    pieces = list(queues.full_windows(0))
+    for key in range(1, 11):
+        queues.add("short", key, bytes(4 * 32))
+        pieces += queues.full_windows(0)
+    pieces += queues.rest()
+    short = [sum(p[2] for p in pieces if p[4] == i and p[6] == "short") for i in range(10)]
+    assert sum(short) == 320 and all(16 <= n <= 48 for n in short[1:-1])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert packing.pack(none, WORDS, end_id=1).count() == 0
