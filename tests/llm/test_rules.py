@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from revlens.llm import preferences, quality_rules
 
 PROSE = "The old mill stood by the river, and every spring its wheel turned slowly under the weight of cold water.\n"
@@ -55,11 +57,28 @@ def test_preference_pairs(spark):
         (3, "chosen", None, None, "Alone"),
     ]
     df = spark.createDataFrame([(*t, "x") for t in turns], "conv_id long, side string, turn int, role string, text string, prompt string")
-    rows = {r.conv_id: r for r in preferences.format_pairs(df).collect()}
-    assert rows[1].prompt == "<|im_start|>user\nHi<|im_end|>\n" and rows[1].prompt_turns == 1
-    assert [tuple(s) for s in rows[1].chosen] == [("<|im_start|>assistant\n", False), ("Hello!<|im_end|>\n", True)]
-    assert [s.trained for s in rows[1].rejected] == [False, True, False, False]
-    assert rows[1].rejected[1].text == "Go<im_end><|im_end|>\n"
-    assert rows[2].prompt_turns == 1 and rows[2].chosen == [] and rows[2].rejected == []
-    assert rows[3].prompt_turns == 0 and rows[3].prompt == "" and len(rows[3].chosen) == 2
+    rows = sorted(preferences.format_pairs(df).collect(), key=lambda r: r.position)
+    assert len(rows) == 6 and {(r.conv_id, r.prompt_turns) for r in rows} == {(1, 1), (2, 1), (3, 0)}
+
+    def part(conv_id, name):
+        return [tuple(s) for r in rows if (r.conv_id, r.part) == (conv_id, name) for s in r.segments]
+
+    assert part(1, "prompt") == [("<|im_start|>user\n", False), ("Hi<|im_end|>\n", False)]
+    assert part(1, "chosen") == [("<|im_start|>assistant\n", False), ("Hello!<|im_end|>\n", True)]
+    assert [trained for _, trained in part(1, "rejected")] == [False, True, False, False]
+    assert part(1, "rejected")[1][0] == "Go<im_end><|im_end|>\n"
+    assert len(part(2, "prompt")) == 2 and part(2, "chosen") == [] and part(2, "rejected") == []
+    assert part(3, "prompt") == [] and len(part(3, "chosen")) == 2
     assert preferences.format_pairs(df.limit(0)).count() == 0
+
+
+def test_long_conversation_stays_in_rows(spark):
+    # One conversation without an id, made up for the test; its versions differ from turn 15,000 on.
+    turns = spark.range(20_000).select(
+        F.lit(None).cast("long").alias("conv_id"), F.explode(F.array(F.lit("chosen"), F.lit("rejected"))).alias("side"),
+        F.col("id").alias("turn"), F.lit("assistant").alias("role"), F.col("id").alias("said"),
+    ).withColumn("text", F.when((F.col("side") == "rejected") & (F.col("turn") >= 15_000), "no").otherwise(F.col("said").cast("string")))
+    found = preferences.format_pairs(turns.repartition(8))
+    counts = {tuple(r) for r in found.groupBy("part", "prompt_turns").agg(F.count("*"), F.min("position"), F.max("position")).collect()}
+    assert counts == {("prompt", 15_000, 15_000, 0, 14_999), ("chosen", 15_000, 5_000, 15_000, 19_999), ("rejected", 15_000, 5_000, 15_000, 19_999)}
+    assert found.where("part != 'rejected' and segments[1].text != concat(position, '<|im_end|>\n')").count() == 0
