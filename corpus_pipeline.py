@@ -21,7 +21,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a certain main language."""
+    """Remove documents without a certain main language; if none is labelled, only those without letters."""
     return language.keep_determined(docs, language.train(docs))
 
 

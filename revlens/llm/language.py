@@ -204,12 +204,20 @@ def label(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
 
 
 def keep_determined(docs: DataFrame, model: Model, text: str = "text", least_score: float = 0.3) -> DataFrame:
-    """``docs`` whose main language is certain: no letters, or an even mix of languages, and a row goes."""
+    """``docs`` whose main language is certain: no letters, or an even mix of languages, and a row goes.
+
+    A model without languages, learned from texts without labels, can't tell:
+    then every text with letters stays.
+    """
     schema = docs.schema
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text):
-            scores = [model.label(one)[1] for one in part.column(text).to_pylist()]
-            yield part.filter(pa.array([s >= least_score for s in scores], pa.bool_()))
+            texts = part.column(text).to_pylist()
+            if model.languages:
+                kept = [model.label(one)[1] >= least_score for one in texts]
+            else:
+                kept = [LETTERS.search(one or "") is not None for one in texts]
+            yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(work, schema)

@@ -42,6 +42,11 @@ def test_mixed_text_and_odd_rows(spark, docs, model):
     assert language.label(df, language.train(df.limit(0).withColumn("lang", F.lit("x")))).where("lang_pred = 'und'").count() == 6
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    df = spark.createDataFrame([(1, "Some words", None), (2, "12 $ 34", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in language.keep_determined(df, language.train(df)).collect()] == [1]
+
+
 def test_best_path_matches_all_paths():
     rng = np.random.default_rng(3)
     for _ in range(200):
