@@ -18,14 +18,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1500  # about as many labelled documents are learned from
-MOST_GROUPS = 100_000  # the most frequent (language, letter group) pairs are kept
+MOST_GROUPS = 100_000  # of each language, the most frequent letter groups are kept
 SWITCH_PENALTY = 12.0  # in nats: about three clear words
 OTHER_SCRIPT = -25.0  # score of a word in a language that isn't written in its script
 LEAST_SCRIPT_SHARE = 0.01  # of a language's letters
@@ -158,7 +158,8 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(groups), "part": list(groups), "n": list(groups.values())})
 
     totals = sample.mapInArrow(count, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
-    rows = totals.orderBy(F.desc("n"), "lang", "part").limit(MOST_GROUPS).collect()
+    place_in_language = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "part"))
+    rows = totals.withColumn("place", place_in_language).where(F.col("place") <= MOST_GROUPS).collect()
     languages = sorted({r.lang for r in rows})
     place = {lang: i for i, lang in enumerate(languages)}
     groups: dict[str, np.ndarray] = {}

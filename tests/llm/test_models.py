@@ -47,6 +47,13 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert [r.doc_id for r in language.keep_determined(df, language.train(df)).collect()] == [1]
 
 
+def test_rare_language_keeps_its_letter_groups(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_GROUPS", 8)
+    rows = [(i, "common words everywhere", "a") for i in range(50)] + [(50, "zyx", "b")]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["a", "b"] and {"<zy", "zyx", "yx>"} <= set(model.groups)
+
+
 def test_best_path_matches_all_paths():
     rng = np.random.default_rng(3)
     for _ in range(200):
