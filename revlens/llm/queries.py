@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import byte_bpe, language, near_text, near_vectors, packing, pitman_yor, quality_model, quality_rules, warc
+from revlens.llm import (
+    byte_bpe,
+    language,
+    near_text,
+    near_vectors,
+    packing,
+    pitman_yor,
+    quality_model,
+    quality_rules,
+    secret_scan,
+    vector_codes,
+    warc,
+    whitening,
+)
 from revlens.llm.columns import in_fold, read_table
 from revlens.sources import storage
 
@@ -89,3 +103,50 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 5, 1)
     model = pitman_yor.train(docs.where(~held_out))
     return pitman_yor.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+
+
+def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, what they lose, and a digest of the codebooks, which are learned from all of them."""
+    embeddings = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit(embeddings)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_errors(vector_codes.encode(embeddings, books)).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their strongest uncorrelated components, a row per component.
+
+    ``deviation`` is NULL where a long can't hold it.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    model = whitening.fit(embeddings)
+    shares = F.array(*map(F.lit, (model.variances / model.total_variance).tolist())).cast("array<double>")
+    return whitening.transform(embeddings, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts of the three plain kinds, a digest of their places, and the places of all kinds."""
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    found = secret_scan.scan(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(places(of("assign", "access", "hex")), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
