@@ -27,8 +27,6 @@ REVIEW_DATE_PATTERN = r"^[0-9]{1,2} [0-9]{1,2}, [0-9]{4}$"
 REVIEW_DATE_FORMAT = "M d, yyyy"
 # Any ASCII letter in a price marks it as junk (read as 0.0).
 PRICE_JUNK_PATTERN = "[A-Za-z]"
-# Exact type for the two ends of a price range.
-PRICE_PART_DECIMAL = "decimal(30,10)"
 
 
 def clean_category(c: Column) -> Column:
@@ -56,17 +54,17 @@ def parse_price(c: Column, thousands: bool = False) -> Column:
     Every ``$`` is removed (and every ``,`` too when ``thousands``); then the
     first matching rule wins: NULL, ``''`` or any ASCII letter gives 0.0; a
     ``-`` gives the mean of the first two ``-``-separated parts, each trimmed
-    and read as a number, rounded half-up to two decimals (NULL if either part
-    is not a number; the mean is taken in exact decimal arithmetic, so
-    ``12.90 - 12.95`` gives 12.93 and not a binary-rounding artefact);
+    and read as a number (NULL if either part is not one). The mean is taken in
+    doubles and its shortest decimal form is rounded half-up to two decimals,
+    so ``12.90 - 12.95`` gives 12.93 and ``7.02 - 18.83`` gives 12.92;
     anything else is read as a number, NULL on failure, so ``1,299.00`` is
     NULL unless ``thousands`` is set.
     """
     text = F.translate(c, "$,", "") if thousands else F.translate(c, "$", "")
     parts = F.split(text, "-")
-    low = F.trim(F.get(parts, 0)).try_cast(PRICE_PART_DECIMAL)
-    high = F.trim(F.get(parts, 1)).try_cast(PRICE_PART_DECIMAL)
-    midpoint = F.round((low + high) * F.lit(0.5).cast("decimal(2,1)"), 2).cast("double")
+    low = F.trim(F.get(parts, 0)).try_cast("double")
+    high = F.trim(F.get(parts, 1)).try_cast("double")
+    midpoint = F.round((low + high) / 2, 2)
     return (
         F.when(text.isNull() | (text == "") | text.rlike(PRICE_JUNK_PATTERN), F.lit(0.0))
         .when(text.contains("-"), midpoint)

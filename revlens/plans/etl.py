@@ -133,9 +133,9 @@ WITH clean_products_all AS (
   SELECT asin, title, brand,
          replace(CASE WHEN starts_with(cat1, 'alt') THEN substr(cat1, 6) ELSE cat1 END, '&amp;', '&') AS main_cat,
          CASE WHEN ptext IS NULL OR ptext = '' OR regexp_matches(ptext, '[A-Za-z]') THEN 0.0
-              WHEN contains(ptext, '-') THEN round((try_cast(trim(split_part(ptext, '-', 1)) AS DECIMAL(30, 10))
-                                                + try_cast(trim(split_part(ptext, '-', 2)) AS DECIMAL(30, 10)))
-                                               * CAST(0.5 AS DECIMAL(2, 1)), 2)::DOUBLE
+              WHEN contains(ptext, '-') THEN round(CAST(CAST(
+                  (try_cast(trim(split_part(ptext, '-', 1)) AS DOUBLE) + try_cast(trim(split_part(ptext, '-', 2)) AS DOUBLE)) / 2
+                  AS VARCHAR) AS DECIMAL(38, 17)), 2)::DOUBLE
               ELSE try_cast(ptext AS DOUBLE) END AS price,
          price AS raw_price, main_cat AS raw_cat
   FROM (SELECT *,

@@ -44,7 +44,7 @@ def clean_products_job(raw: DataFrame, out: str, thousands: bool = False, reject
     five raw columns the quarantine keeps)."""
     writers.write_products(etl.clean_products(raw, thousands=thousands), out)
     if rejects_out is not None:
-        etl.product_rejects(raw).write.mode("errorifexists").parquet(rejects_out)
+        writers.write_extract(etl.product_rejects(raw), rejects_out)
 
 
 def clean_reviews_job(raw: DataFrame, out: str, rejects_out: str | None = None) -> None:
@@ -53,7 +53,7 @@ def clean_reviews_job(raw: DataFrame, out: str, rejects_out: str | None = None)
     scan that reads only the four raw columns the quarantine keeps)."""
     writers.write_reviews(etl.clean_reviews(raw), out)
     if rejects_out is not None:
-        etl.review_rejects(raw).write.mode("errorifexists").parquet(rejects_out)
+        writers.write_extract(etl.review_rejects(raw), rejects_out)
 
 
 def year_table_path(out: str, year: int) -> str:
@@ -196,24 +196,54 @@ def all_reports_pipeline(spark: SparkSession, raw_products: DataFrame, raw_revie
     )
 
 
+def raw_to_reports(
+    spark: SparkSession, raw_products: DataFrame, raw_reviews: DataFrame, rules: DataFrame, out: str
+) -> DataFrame:
+    """Everything that is published, from the raw dumps: ``kind, output, rows``.
+
+    :func:`all_reports_pipeline` writes the curated tables and the reports; the
+    family extracts then come from the stored tables, too, and go to
+    ``<out>/extracts``. A row per table, report and extract tells how many rows
+    were stored. Existing outputs are an error.
+    """
+    base = out.rstrip("/")
+    published = all_reports_pipeline(spark, raw_products, raw_reviews, base).collect()
+    products, reviews = read_products(spark, f"{base}/products"), read_reviews(spark, f"{base}/reviews")
+    written = family_extracts_job(reviews, products, rules, f"{base}/extracts")
+    outputs = [("table", "products", products.count()), ("table", "reviews", reviews.count())]
+    outputs += [("report", r.report, r.rows) for r in published]
+    outputs += [("extract", family, spark.read.parquet(path).count()) for family, path in written.items()]
+    return spark.createDataFrame(outputs, "kind string, output string, rows bigint")
+
+
 # ---------------------------------------------------------------- extracts
 
 
 def _write_split(df: DataFrame, split_col: str, names: list[str], out: str) -> dict[str, str]:
     """Write ``df`` once, partitioned by ``split_col``, then move each value's
     folder to ``<out>/<value>`` (an unpartitioned Parquet folder without the
-    split column). Values in ``names`` without rows get an empty folder."""
+    split column). Values in ``names`` without rows get an empty folder; they
+    must be all values that ``df`` has, and usable as folder names."""
     spark = df.sparkSession
     base = out.rstrip("/")
+    unusable = [name for name in names if not name or "/" in name or name in (".", "..")]
+    if unusable:
+        raise ValueError(f"no folder can have these names: {unusable}")
     for name in names:
         if storage.exists(spark, f"{base}/{name}"):
             raise FileExistsError(f"{base}/{name}")
     staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-    df.hint("rebalance", split_col).write.mode("errorifexists").partitionBy(split_col).parquet(staging)
+    # Staged folders are numbered, since Spark escapes some characters of a partition value.
+    number = F.array_position(F.array(*map(F.lit, names)), F.col(split_col)) if names else F.lit(None)
+    numbered = df.withColumn(split_col, number.cast("int"))
+    numbered.hint("rebalance", split_col).write.mode("errorifexists").partitionBy(split_col).parquet(staging)
     written = {}
-    present = set(storage.list_names(spark, staging))
-    for name in names:
-        folder = f"{split_col}={name}"
+    present = {name for name in storage.list_names(spark, staging) if "=" in name}
+    unknown = present - {f"{split_col}={i}" for i in range(1, len(names) + 1)}
+    if unknown:
+        raise RuntimeError(f"{staging} holds rows of other values than {names}")
+    for i, name in enumerate(names, 1):
+        folder = f"{split_col}={i}"
         target = f"{base}/{name}"
         if folder in present:
             storage.rename(spark, f"{staging}/{folder}", target)
@@ -236,6 +266,13 @@ def family_extracts_job(reviews: DataFrame, products: DataFrame, rules: DataFram
     return _write_split(rows, "family", names, out)
 
 
+def family_extract_job(reviews: DataFrame, products: DataFrame, family: str, out: str) -> str:
+    """Write the reviews of one built-in device family to ``<out>/<family>``; returns that path."""
+    path = f"{out.rstrip('/')}/{family}"
+    writers.write_extract(extracts.extract_family(reviews, products, family), path)
+    return path
+
+
 def extract_years_job(spark: SparkSession, extract_path: str, out: str,
                       first: int = extracts.SENTIMENT_YEARS[0], last: int = extracts.SENTIMENT_YEARS[1]) -> None:
     """Cut a written extract folder to the review years ``first``..``last``

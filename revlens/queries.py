@@ -9,13 +9,16 @@ so Catalyst prunes every query down to the raw columns it needs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, reviewers, sentiment, stats
 from revlens.sources import storage
-from revlens.sources.readers import read_reviews
+from revlens.sources.readers import SourceTables, read_products, read_reviews
+from revlens.sources.writers import write_extract
 from revlens.streaming import reviews as streams
-from revlens.sources.readers import SourceTables
 
 
 def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -23,37 +26,53 @@ def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return etl.clean_reviews(tables.review_log()), etl.clean_products(tables.product_meta())
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as unpartitioned Parquet to a fresh folder and read back."""
+    spark = df.sparkSession
+    out = storage.new_scratch_path(spark, label)
+    write_extract(df, out)
+    return spark.read.schema(df.schema).parquet(out)
+
+
 # ---------------------------------------------------------------- cleaning
 
+# Like the other jobs below, these write into a fresh folder under the
+# session's shared checkpoint folder and return the table read back.
+
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated catalogue: kept records with cleaned category and parsed price."""
-    return etl.clean_products(SourceTables(spark, folder).product_meta())
+def clean_products(spark: SparkSession, folder: str, thousands: bool = False) -> DataFrame:
+    """Writes the curated catalogue: kept records with cleaned category and parsed price."""
+    out = storage.new_scratch_path(spark, "products")
+    jobs.clean_products_job(SourceTables(spark, folder).product_meta(), out, thousands=thousands)
+    return read_products(spark, out)
 
 
 def clean_products_thousands(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated catalogue reading `1,299.00`-style prices at full value."""
-    return etl.clean_products(SourceTables(spark, folder).product_meta(), thousands=True)
+    """Writes the curated catalogue, reading `1,299.00`-style prices at full value."""
+    return clean_products(spark, folder, thousands=True)
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated reviews of all years with parsed dates and year/month keys."""
-    return etl.clean_reviews(SourceTables(spark, folder).review_log())
+    """Writes the curated reviews of all years with parsed dates and year/month keys."""
+    out = storage.new_scratch_path(spark, "reviews")
+    jobs.clean_reviews_job(SourceTables(spark, folder).review_log(), out)
+    return read_reviews(spark, out)
 
 
 def clean_reviews_for_year(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
-    """Curated reviews of one review year (default 2016)."""
-    return etl.clean_reviews_for_year(SourceTables(spark, folder).review_log(), year)
+    """Writes the curated reviews of one review year (default 2016) to a table of their own."""
+    out = storage.new_scratch_path(spark, "reviews")
+    return read_reviews(spark, jobs.clean_reviews_for_year_job(SourceTables(spark, folder).review_log(), out, year))
 
 
 def product_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw catalogue records the clean drops, with the reason."""
-    return etl.product_rejects(SourceTables(spark, folder).product_meta())
+    """Writes the raw catalogue records the clean drops, with the reason."""
+    return _stored(etl.product_rejects(SourceTables(spark, folder).product_meta()), "product-rejects")
 
 
 def review_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw reviews whose date cannot be read, with the reason."""
-    return etl.review_rejects(SourceTables(spark, folder).review_log())
+    """Writes the raw reviews whose date cannot be read, with the reason."""
+    return _stored(etl.review_rejects(SourceTables(spark, folder).review_log()), "review-rejects")
 
 
 def enriched_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,8 +254,20 @@ def brand_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- extracts
 
 
+# These, too, write what they return.
+
+
 def _device_extract(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    return extracts.extract_family(*_curated(spark, folder), family)
+    out = storage.new_scratch_path(spark, "devices")
+    return spark.read.parquet(jobs.family_extract_job(*_curated(spark, folder), family, out))
+
+
+def _family_extracts(spark: SparkSession, folder: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Writes a folder per family of the rule table and returns them together, with the family."""
+    rules = SourceTables(spark, folder).family_rules()
+    written = jobs.family_extracts_job(*_curated(spark, folder), rules, storage.new_scratch_path(spark, "devices"), years)
+    parts = [spark.read.parquet(path).withColumn("family", F.lit(family)) for family, path in written.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def extract_echo(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,19 +307,20 @@ def extract_kindle(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_families(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews of every family of the folder's rule table, with the family."""
-    reviews, products = _curated(spark, folder)
-    return extracts.extract_families(reviews, products, SourceTables(spark, folder).family_rules())
+    return _family_extracts(spark, folder)
 
 
 def extract_years(spark: SparkSession, folder: str) -> DataFrame:
-    """The voice-speaker extract cut to the review years 2017-2018."""
-    return extracts.extract_years(extract_echo(spark, folder))
+    """The stored voice-speaker extract cut to the review years 2017-2018."""
+    out = storage.new_scratch_path(spark, "devices")
+    whole = jobs.family_extract_job(*_curated(spark, folder), "echo", out)
+    jobs.extract_years_job(spark, whole, f"{whole}_years")
+    return spark.read.parquet(f"{whole}_years")
 
 
 def sentiment_input_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """All family extracts cut to 2017-2018, with the family."""
-    reviews, products = _curated(spark, folder)
-    return extracts.sentiment_input_extracts(reviews, products, SourceTables(spark, folder).family_rules())
+    return _family_extracts(spark, folder, extracts.SENTIMENT_YEARS)
 
 
 def family_review_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,12 +331,19 @@ def family_review_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_brand(spark: SparkSession, folder: str, category: str = "Electronics", brand: str = "Amazon") -> DataFrame:
     """All reviews with product columns of one category and brand."""
-    return extracts.extract_brand(*_curated(spark, folder), category, brand)
+    out = storage.new_scratch_path(spark, "brand")
+    jobs.brand_extract_job(*_curated(spark, folder), category, brand, out)
+    return spark.read.parquet(out)
 
 
 def extract_brands_batch(spark: SparkSession, folder: str, min_reviews: int = 1000) -> DataFrame:
-    """Brand extracts of every (category, brand) pair with enough reviews."""
-    return extracts.extract_brands_batch(*_curated(spark, folder), min_reviews)
+    """Brand extracts of every (category, brand) pair with enough reviews, a folder per pair."""
+    out = storage.new_scratch_path(spark, "brands")
+    reviews, products = _curated(spark, folder)
+    jobs.brand_extracts_batch_job(reviews, products, out, min_reviews)
+    # Without a qualifying pair there is no file to take the columns from.
+    schema = etl.enriched_reviews(reviews, products).schema
+    return spark.read.schema(schema).parquet(out).select(schema.fieldNames())
 
 
 # ---------------------------------------------------------------- jobs
@@ -318,6 +357,13 @@ def all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.publish_reports(reviews, products, storage.new_scratch_path(spark, "reports"))
 
 
+def raw_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes both curated tables, the nine reports and the device extracts; returns (kind, output, rows)."""
+    tables = SourceTables(spark, folder)
+    out = storage.new_scratch_path(spark, "all")
+    return jobs.raw_to_reports(spark, tables.product_meta(), tables.review_log(), tables.family_rules(), out)
+
+
 def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the per-year review tables, merges them, returns the merged table."""
     raw = SourceTables(spark, folder).review_log()

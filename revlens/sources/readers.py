@@ -9,6 +9,7 @@ filters on partition columns prune whole folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.sources.schemas import (
     PRODUCT_SCHEMA,
@@ -37,8 +38,13 @@ def read_raw_reviews(spark: SparkSession, path: str, fmt: str = "json") -> DataF
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """Curated products, partitioned by ``main_cat``, in schema column order."""
-    return spark.read.schema(PRODUCT_SCHEMA).parquet(path).select(PRODUCT_SCHEMA.fieldNames())
+    """Curated products, partitioned by ``main_cat``, in schema column order.
+
+    Partition folders don't tell ``''`` from NULL. Curated records always have
+    a category, so what reads as NULL was ``''``.
+    """
+    stored = spark.read.schema(PRODUCT_SCHEMA).parquet(path)
+    return stored.withColumn("main_cat", F.coalesce("main_cat", F.lit(""))).select(PRODUCT_SCHEMA.fieldNames())
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

@@ -11,14 +11,16 @@ import uuid
 from pyspark.sql import DataFrame
 
 from revlens.sources import storage
+from revlens.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA, conform
 
 
 def write_products(df: DataFrame, path: str) -> None:
     """Curated products as Parquet, one folder per ``main_cat``.
 
     Rows are rebalanced on the category first, so each task writes to few
-    folders and a large category is still split over several files."""
-    df.hint("rebalance", "main_cat").write.mode("errorifexists").partitionBy("main_cat").parquet(path)
+    folders and a large category is still split over several files. A missing
+    column is an error, others are left out."""
+    conform(df, PRODUCT_SCHEMA).hint("rebalance", "main_cat").write.mode("errorifexists").partitionBy("main_cat").parquet(path)
 
 
 def write_reviews(df: DataFrame, path: str) -> None:
@@ -26,10 +28,12 @@ def write_reviews(df: DataFrame, path: str) -> None:
 
     Undated rows land in the NULL (default) partition. Rows are rebalanced on
     the partition keys first, so each task writes to few folders and a busy
-    month is still split over several tasks and files.
+    month is still split over several tasks and files. A missing column is an
+    error, others are left out.
     """
     (
-        df.hint("rebalance", "reviewYear", "reviewMonth")
+        conform(df, REVIEW_SCHEMA)
+        .hint("rebalance", "reviewYear", "reviewMonth")
         .write.mode("errorifexists")
         .partitionBy("reviewYear", "reviewMonth")
         .parquet(path)

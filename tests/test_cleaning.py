@@ -25,6 +25,7 @@ PRICES = [
     ("$10.00 - $20.00", 15.0, 15.0),
     ("$1.00 - $1.01", 1.01, 1.01),
     ("$12.90 - $12.95", 12.93, 12.93),
+    ("$7.02 - $18.83", 12.92, 12.92),
     ("1-2-9", 1.5, 1.5),
     ("$5-", None, None),
     ("-5", None, None),

@@ -39,10 +39,8 @@ def test_gzip_json_products_round_trip(spark, scratch, small):
     raw = read_raw_products(spark, f"{scratch}/raw")
     jobs.clean_products_job(raw, f"{scratch}/products", rejects_out=f"{scratch}/rejects")
     stored = read_products(spark, f"{scratch}/products")
-    # The empty category reads back as NULL from the default partition.
-    expected = etl.clean_products(raw_products).withColumn(
-        "main_cat", F.when(F.col("main_cat") != "", F.col("main_cat"))
-    )
+    expected = etl.clean_products(raw_products)
+    assert expected.where("main_cat = ''").count() > 0
     assert as_multiset(stored.collect()) == as_multiset(expected.select(PRODUCT_COLUMNS).collect())
     assert any(name.startswith("main_cat=") for name in os.listdir(f"{scratch}/products"))
     rejects = spark.read.parquet(f"{scratch}/rejects")
@@ -148,6 +146,64 @@ def test_family_extract_folders(spark, scratch, small):
         jobs.family_extracts_job(reviews, products, rules, scratch)
 
 
+def test_family_names_that_partition_folders_escape(spark, scratch, small):
+    raw_reviews, raw_products = small
+    reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)
+    rules = builtin_rules(spark, ["echo", "kindle"])
+    names = {"echo": "kid's tablets", "kindle": "a=b: 100%"}
+    renamed = rules.replace(names, subset=["family"])
+    written = jobs.family_extracts_job(reviews, products, renamed, scratch)
+    for family, name in names.items():
+        want = extracts.extract_family(reviews, products, family).count()
+        assert want > 0 and spark.read.parquet(written[name]).count() == want
+    assert sorted(os.listdir(scratch)) == sorted(names.values())
+    with pytest.raises(ValueError):
+        jobs.family_extracts_job(reviews, products, rules.replace("echo", "a/b", subset=["family"]), f"{scratch}/other")
+
+
+def test_curated_tables_need_all_columns(spark, scratch, small):
+    raw_reviews, raw_products = small
+    with pytest.raises(ValueError, match="price"):
+        writers.write_products(etl.clean_products(raw_products).drop("price"), f"{scratch}/products")
+    with pytest.raises(ValueError, match="vote"):
+        writers.write_reviews(etl.clean_reviews(raw_reviews).drop("vote"), f"{scratch}/reviews")
+    writers.write_products(etl.clean_products(raw_products).withColumn("extra", F.lit(1)), f"{scratch}/products")
+    assert spark.read.parquet(f"{scratch}/products").columns == ["asin", "title", "brand", "price", "main_cat"]
+
+
+def test_raw_to_reports(spark, scratch, sf0001):
+    tables = SourceTables(spark, sf0001)
+    raw_products, raw_reviews, rules = tables.product_meta(), tables.review_log(), tables.family_rules()
+    got = {(r.kind, r.output): r.rows for r in jobs.raw_to_reports(spark, raw_products, raw_reviews, rules, scratch).collect()}
+    products, reviews = etl.clean_products(raw_products), etl.clean_reviews(raw_reviews)
+    families = extracts.extract_families(reviews, products, rules)
+    want = {
+        ("table", "products"): (read_products(spark, f"{scratch}/products"), products),
+        ("table", "reviews"): (read_reviews(spark, f"{scratch}/reviews"), reviews),
+    }
+    for name, df in reports.all_reports(reviews, products).items():
+        want["report", name] = spark.read.schema(df.schema).json(f"{scratch}/reports/{name}.json"), df
+    for (family,) in rules.select("family").distinct().collect():
+        own = families.where(F.col("family") == family).drop("family")
+        want["extract", family] = spark.read.parquet(f"{scratch}/extracts/{family}"), own
+    assert set(got) == set(want) and len(got) == 2 + 9 + 7
+    for output, (stored, expected) in want.items():
+        rows = as_multiset(stored.collect())
+        assert rows == as_multiset(expected.collect()) and got[output] == len(rows), output
+    with pytest.raises(Exception):
+        jobs.raw_to_reports(spark, raw_products, raw_reviews, rules, scratch)
+
+
+def test_brand_extract_job(spark, scratch, small):
+    raw_reviews, raw_products = small
+    reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)
+    jobs.brand_extract_job(reviews, products, "Amazon Devices", "Amazon", f"{scratch}/brand")
+    want = etl.enriched_reviews(reviews, products).where("main_cat = 'Amazon Devices' AND brand = 'Amazon'")
+    assert as_multiset(spark.read.parquet(f"{scratch}/brand").collect()) == as_multiset(want.collect())
+    with pytest.raises(Exception):
+        jobs.brand_extract_job(reviews, products, "Amazon Devices", "Amazon", f"{scratch}/brand")
+
+
 def test_brand_batch_folders(spark, scratch, small):
     raw_reviews, raw_products = small
     reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)

@@ -10,6 +10,8 @@ import io
 import pytest
 
 from revlens import queries as q
+from revlens.plans import etl, extracts
+from revlens.sources.readers import SourceTables
 
 
 def plan_text(df) -> str:
@@ -24,10 +26,17 @@ def folder(sf001):
     return sf001
 
 
+def family_extracts(spark, folder):
+    """The plan behind the written device extracts."""
+    tables = SourceTables(spark, folder)
+    reviews, products = etl.clean_reviews(tables.review_log()), etl.clean_products(tables.product_meta())
+    return extracts.extract_families(reviews, products, tables.family_rules())
+
+
 @pytest.mark.parametrize(
     "query",
     [q.category_count, q.top_5_brands_per_category, q.top_5_loyal_reviewers_by_category,
-     q.top_10_most_spent_reviewers, q.review_quality_summary, q.extract_families, q.enriched_reviews],
+     q.top_10_most_spent_reviewers, q.review_quality_summary, family_extracts, q.enriched_reviews],
 )
 def test_no_python_in_plan(spark, folder, query):
     text = plan_text(query(spark, folder))
@@ -65,7 +74,7 @@ def _scans(text: str) -> list[tuple[str, str]]:
 
 
 def test_one_review_scan_for_all_families(spark, folder):
-    scans = [s for loc, s in _scans(plan_text(q.extract_families(spark, folder))) if "review_log" in loc]
+    scans = [s for loc, s in _scans(plan_text(family_extracts(spark, folder))) if "review_log" in loc]
     # Review rows are read once for all families; the other review scans read
     # only the product key, to count rows per product and find hot products.
     full = [s for s in scans if "reviewText" in s]
