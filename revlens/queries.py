@@ -14,7 +14,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans import approx, audits, etl, extracts, graphs, jobs, reports, reviewers, sentiment, stats
+from revlens.plans import (
+    approx,
+    audits,
+    baskets,
+    bursts,
+    catalogue,
+    etl,
+    extracts,
+    graphs,
+    jobs,
+    recommendations,
+    reports,
+    reviewers,
+    sentiment,
+    stats,
+    wording,
+)
 from revlens.sources import storage
 from revlens.sources.readers import SourceTables, read_products, read_reviews
 from revlens.sources.writers import write_extract
@@ -218,6 +234,11 @@ def copied_review_texts(spark: SparkSession, folder: str) -> DataFrame:
     return reviewers.copied_review_texts(SourceTables(spark, folder).review_log())
 
 
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a product got far more reviews than usual."""
+    return bursts.review_bursts(_curated(spark, folder)[0])
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -251,6 +272,42 @@ def brand_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     return stats.brand_rating_trend(*_curated(spark, folder))
 
 
+def category_tree_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Products, reviews and mean rating at every node of the catalogue's category tree."""
+    tables = SourceTables(spark, folder)
+    return catalogue.category_tree_totals(tables.review_log(), tables.product_meta())
+
+
+def sales_proxy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of sales rank and review count in every category."""
+    tables = SourceTables(spark, folder)
+    storage.ensure_checkpoint_dir(spark)
+    return catalogue.sales_proxy_check(tables.review_log(), tables.product_meta())
+
+
+def complaint_words_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category, the ten words that set poor reviews apart from good ones."""
+    return wording.complaint_words_per_category(*_curated(spark, folder))
+
+
+def review_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics of the device families' reviews and their monthly shares."""
+    return wording.review_topics(*_curated(spark, folder), SourceTables(spark, folder).family_rules())
+
+
+# ---------------------------------------------------------------- what goes together
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for every reviewer that they have not reviewed, learned from reviews up to 2017."""
+    return recommendations.product_recommendations(_curated(spark, folder)[0])
+
+
+def products_reviewed_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of products that the same people review, a row per product in a set."""
+    return baskets.products_reviewed_together(SourceTables(spark, folder).review_log())
+
+
 # ---------------------------------------------------------------- extracts
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 from revlens import queries as q
-from revlens.plans import audits, etl, extracts, reports, reviewers, stats
+from revlens.plans import audits, bursts, catalogue, etl, extracts, reports, reviewers, stats, wording
 
 from conftest import as_multiset, data_dir, duck
 
@@ -57,6 +57,10 @@ CASES = {
     "reviewer_first_last_review": (q.reviewer_first_last_review, reviewers.REVIEWER_FIRST_LAST_REVIEW_SQL),
     "reviewer_retention": (q.reviewer_retention, reviewers.REVIEWER_RETENTION_SQL),
     "copied_review_texts": (q.copied_review_texts, reviewers.COPIED_REVIEW_TEXTS_SQL),
+    "category_tree_totals": (q.category_tree_totals, catalogue.CATEGORY_TREE_TOTALS_SQL),
+    "sales_proxy_check": (q.sales_proxy_check, catalogue.SALES_PROXY_CHECK_SQL),
+    "complaint_words_per_category": (q.complaint_words_per_category, wording.COMPLAINT_WORDS_PER_CATEGORY_SQL),
+    "review_bursts": (q.review_bursts, bursts.REVIEW_BURSTS_SQL),
     "extract_echo": (q.extract_echo, extracts.EXTRACT_FAMILY_SQL["echo"]),
     "extract_fire_tv_stick": (q.extract_fire_tv_stick, extracts.EXTRACT_FAMILY_SQL["fire_tv_stick"]),
     "extract_fire_tv": (q.extract_fire_tv, extracts.EXTRACT_FAMILY_SQL["fire_tv"]),
