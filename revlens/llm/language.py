@@ -25,7 +25,7 @@ from revlens.llm.columns import text_slices
 
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 1500  # about as many labelled documents are learned from
-MOST_GROUPS = 100_000  # of each language, the most frequent letter groups are kept
+MOST_GROUPS = 100_000  # of each language, the most frequent letter groups are kept; real text has far fewer
 SWITCH_PENALTY = 12.0  # in nats: about three clear words
 OTHER_SCRIPT = -25.0  # score of a word in a language that isn't written in its script
 LEAST_SCRIPT_SHARE = 0.01  # of a language's letters
@@ -44,6 +44,14 @@ SCRIPTS = (
 _STARTS = [start for start, _ in SCRIPTS]
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters. The pattern also lets number signs such as ½ through, which the slower way removes."""
+    runs = LETTERS.findall(text)
+    if "".join(runs).isalpha():
+        return runs
+    return [word for run in runs for word in "".join(c if c.isalpha() else " " for c in run).split()]
+
+
 def script_of(word: str) -> str:
     return "latin" if word.isascii() else SCRIPTS[bisect_right(_STARTS, ord(word[0])) - 1][1]
 
@@ -83,7 +91,7 @@ class Model:
 
     def label(self, text: str | None) -> tuple[str, float, list[tuple[str, int]]]:
         """Main language, confidence from 0 to 1, and (language, words) of each span."""
-        words = LETTERS.findall((text or "").lower())
+        words = words_of((text or "").lower())
         if not words or not self.languages:
             return UNDETERMINED, 0.0, []
         scores = self.scores(words)
@@ -130,14 +138,15 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str = "doc_id",
-          per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
+          per_language: int = SAMPLE_PER_LANGUAGE, most_groups: int = MOST_GROUPS) -> Model:
     """Learn from about ``per_language`` documents of each language, picked by a hash of their key.
 
-    Rows without a language or text are passed over. The sample bounds what
-    reaches the driver: letter groups and their counts.
+    Every language that occurs is learned. Rows without a language or text are
+    passed over. What reaches the driver, and every task that labels texts, are
+    the counts of at most ``most_groups`` letter groups a language.
     """
     labelled = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in labelled.groupBy(language).count().orderBy(F.desc("count")).limit(1000).collect()}
+    counts = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not counts:
         return Model([], {}, np.empty(0), {})
     rate = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
@@ -148,7 +157,7 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str
         words: dict[str, Counter] = {}
         for batch in batches:
             for lang, one in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(one.lower()))
+                words.setdefault(lang, Counter()).update(words_of(one.lower()))
         for lang, seen in words.items():
             groups: Counter = Counter()
             for word, n in seen.items():
@@ -159,7 +168,7 @@ def train(docs: DataFrame, language: str = "lang", text: str = "text", key: str
 
     totals = sample.mapInArrow(count, "lang string, part string, n long").groupBy("lang", "part").agg(F.sum("n").alias("n"))
     place_in_language = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "part"))
-    rows = totals.withColumn("place", place_in_language).where(F.col("place") <= MOST_GROUPS).collect()
+    rows = totals.withColumn("place", place_in_language).where(F.col("place") <= most_groups).collect()
     languages = sorted({r.lang for r in rows})
     place = {lang: i for i, lang in enumerate(languages)}
     groups: dict[str, np.ndarray] = {}
@@ -218,7 +227,7 @@ def keep_determined(docs: DataFrame, model: Model, text: str = "text", least_sco
             if model.languages:
                 kept = [model.label(one)[1] >= least_score for one in texts]
             else:
-                kept = [LETTERS.search(one or "") is not None for one in texts]
+                kept = [bool(words_of(one or "")) for one in texts]
             yield part.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(work, schema)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
-from revlens.llm.linking import components, save
+from revlens.operators.graph import connected_components
 from revlens.operators.joins import skew_join
 from revlens.sources import storage
 
@@ -37,6 +37,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75  # least size of the intersection, in percent of the union
 SKETCH = 48
 BLOCK = 1_000_000  # shingles of a block of a list
+TEXTS_PER_TASK = 500  # pairs of one document that a task compares, each with its texts
+LINKS_PER_PARTITION = 25_000
 # At the threshold the estimate and the share of common sketch values stay above this in all but one of a million pairs.
 LEAST_SHARED = 0.42
 
@@ -56,6 +58,11 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
+def save(table: DataFrame, rows: int) -> DataFrame:
+    """Checkpoint ``table`` in about as many files as ``rows`` rows need, so that later steps stay small."""
+    return table.coalesce(max(1, -(-rows // LINKS_PER_PARTITION))).checkpoint()
+
+
 def _sketched(docs: DataFrame) -> DataFrame:
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -99,9 +106,12 @@ def _similar_sketches(a: Column, b: Column) -> Column:
 
 
 def _with_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """``pairs`` with the column of both documents, named for the side."""
+    """``pairs`` with the column of both documents, named for the side.
+
+    All pairs of a large group share one document, so its pairs are dealt to several tasks."""
     for side in ("a", "b"):
-        pairs = pairs.join(table.select(F.col("doc").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        own = table.select(F.col("doc").alias(side), F.col(column).alias(f"{column}_{side}"))
+        pairs = skew_join(pairs, own, side, rows_per_task=TEXTS_PER_TASK)
     return pairs
 
 
@@ -201,9 +211,9 @@ def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
     similar = _similar_sketches(F.col("sketch_a"), F.col("sketch_b"))
     likely = _with_sides(_with_original(lists), sketches, "sketch").where(similar).select("a", "b")
     links = save(_linked(save(likely, size), texts), size)
-    labels = components(links, size).withColumnRenamed("node", "doc")
+    labels = connected_components(links.toDF("src", "dst")).withColumnRenamed("node", "doc")
     more = save(_link_rest(lists, labels, texts, size), size)
-    return components(links.union(more), size).withColumnRenamed("node", "doc")
+    return connected_components(links.union(more).toDF("src", "dst")).withColumnRenamed("node", "doc")
 
 
 def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -214,7 +224,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     key, whose document is ``kept``. Texts under five words have one shingle.
     NULL texts and texts without words have none and are linked with nothing.
     Rows with a NULL key are a component each, and kept. Repeated keys share a
-    component. Other columns are left out.
+    component. An empty table gives no rows. Other columns are left out.
     """
     storage.ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -228,7 +238,7 @@ def group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
         "digest", F.coalesce("component", "doc").alias("component")
     )
     return (
-        sketched.drop("sketch").join(of_class, "digest", "left")
+        skew_join(sketched.drop("sketch"), of_class, "digest", "left")
         .withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
         .select(
             F.col("doc").alias(key),

@@ -123,7 +123,7 @@ def group(
     key, whose vector is ``kept``. Vectors that are NULL, zero or hold NULL or
     non-finite components, and those without a label, are linked with nothing;
     so are vectors of different lengths. Keys are whole numbers and distinct;
-    rows without one are kept. Other columns are left out.
+    rows without one are kept. An empty table gives no rows. Other columns are left out.
     """
     storage.ensure_checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))

@@ -58,7 +58,7 @@ class _Queues:
 
     def source(self, name: str | None, share: float, credit: float, documents: int) -> None:
         self.queues[name], self.share[name], self.to_come[name] = deque(), max(share, LEAST_SHARE), documents
-        self.credit[name] = min(max(credit, -self.piece), self.piece)
+        self.credit[name] = credit
         self.turns.append(name)
 
     def add(self, name: str | None, key, ids: bytes) -> None:
@@ -138,6 +138,7 @@ def pack(
     window: int = WINDOW,
     piece: int = PIECE,
     task_bytes: int = TASK_BYTES,
+    carried: int = PIECE,
 ) -> DataFrame:
     """Cut every document into pieces of training sequences of ``window`` tokens.
 
@@ -145,7 +146,9 @@ def pack(
     tokens before the piece; ``length``; ``doc_tokens``, with the closing
     ``end_id``; ``sequence_id`` and ``offset``, its place; ``source``; and
     ``ids``, little-endian unsigned 32-bit. ``targets`` sets sources' shares;
-    others have the share they have in the corpus. Every token lies in exactly
+    others have the share they have in the corpus. A task starts with up to
+    ``carried`` tokens of what each source was short of, or ahead by, in the
+    tasks before; more would fill its first windows from one source. Every token lies in exactly
     one piece, so a source that runs out leaves its share to the rest.
 
     The last tokens of a task, fewer than a window, become sequences whose
@@ -198,7 +201,7 @@ def pack(
                 if share is None:
                     queues.add(names[i], keys[i], coded[i] + end)
                 else:
-                    queues.source(names[i], share, credit[i], documents[i])
+                    queues.source(names[i], share, min(max(credit[i], -carried), carried), documents[i])
             yield from _batches(queues.full_windows(PENDING_WINDOWS * window), schema)
         yield from _batches(queues.rest(), schema)
 

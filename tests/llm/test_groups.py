@@ -18,9 +18,15 @@ def smallest_linked(links):
     return reach.argmax(axis=1)
 
 
+def plain_shingles(text):
+    words = (text or "").lower().split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+
+
 @pytest.mark.parametrize("block", [near_text.BLOCK, 300])  # the small one cuts lists into several blocks
 def test_near_texts(spark, monkeypatch, block):
     monkeypatch.setattr(near_text, "BLOCK", block)
+    monkeypatch.setattr(near_text, "TEXTS_PER_TASK", 3)  # groups of copies are dealt to several tasks
     rng = np.random.default_rng(1)
     texts = [None, "", " \n", "one two", "One  TWO", "one"]
     for _ in range(4):  # texts made up of random words, and copies with a few words changed
@@ -29,17 +35,23 @@ def test_near_texts(spark, monkeypatch, block):
             copy = words.copy()
             copy[rng.integers(0, 80, changes)] = "new"
             texts.append(" ".join(copy))
+    texts.append(" ".join(rng.integers(0, 5000, 300_000).astype(str)))  # a very long one
+    texts.append(texts[-1] + " end")
     rows = [(i, t, "x") for i, t in enumerate(texts)]
     df = spark.createDataFrame([*rows, (None, "one", "x")], "doc_id long, text string, component string")
-    sets = [set(near_text.shingles(t).tolist()) for t in texts]
+    sets = [plain_shingles(t) for t in texts]
     links = np.array([[bool(a) and 100 * len(a & b) >= 75 * len(a | b) for b in sets] for a in sets])
     got = {r.doc_id: r for r in near_text.group(df).collect()}
     assert len(got) == len(rows) + 1 and got[None].kept
     assert [got[i].component_id for i in range(len(texts))] == smallest_linked(links).tolist()
     assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
+    assert near_text.group(df.where("false")).collect() == []
 
 
-def test_near_vectors(spark):
+@pytest.mark.parametrize("bucket, block", [(near_vectors.BUCKET, near_vectors.BLOCK), (8, 5)])  # the small ones make several of each
+def test_near_vectors(spark, monkeypatch, bucket, block):
+    monkeypatch.setattr(near_vectors, "BUCKET", bucket)
+    monkeypatch.setattr(near_vectors, "BLOCK", block)
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(5, 16))
     vectors = (centres[rng.integers(0, 5, 60)] + rng.normal(0, 0.13, (60, 16))).tolist()
@@ -51,6 +63,7 @@ def test_near_vectors(spark):
     assert [got[i].n_links for i in range(60)] == (links.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(60)] == smallest_linked(links).tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(60, 66))
+    assert near_vectors.group(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).collect() == []
 
 
 def test_word_model(spark):

@@ -31,15 +31,26 @@ def test_mixed_text_and_odd_rows(spark, docs, model):
     # A mixed text made up of two documents.
     texts = {r.lang: r.text for r in docs.where("n_chars > 600 and lang in ('en', 'es')").limit(40).collect()}
     mixed = " ".join(texts["en"].split()[:60] + texts["es"].split()[:30])
-    rows = [(1, mixed, 1.0), (2, None, None), (3, "", 0.0), (4, "12 $ 34", 0.0), (None, mixed * 50, 0.0), (1, mixed, 1.0)]
+    rows = [(1, mixed, 1.0), (2, None, None), (3, "", 0.0), (4, "12 $ 34", 0.0), (5, "10² ½ ③", 0.0), (None, mixed * 50, 0.0), (1, mixed, 1.0)]
     df = spark.createDataFrame(rows, "doc_id long, text string, score double")
     got = language.label(df, model).collect()
-    assert len(got) == 6
+    assert len(got) == 7
     first = next(r for r in got if r.doc_id == 1)
     assert first.lang_pred == "en" and [s.lang for s in first.spans] == ["en", "es"] and 0.5 < first.score < 0.9
-    assert {(r.lang_pred, r.score) for r in got if r.doc_id in (2, 3, 4)} == {("und", 0.0)}
+    assert {(r.lang_pred, r.score) for r in got if r.doc_id in (2, 3, 4, 5)} == {("und", 0.0)}
     assert language.keep_determined(df, model).count() == 3
-    assert language.label(df, language.train(df.limit(0).withColumn("lang", F.lit("x")))).where("lang_pred = 'und'").count() == 6
+    assert language.label(df, language.train(df.limit(0).withColumn("lang", F.lit("x")))).where("lang_pred = 'und'").count() == 7
+
+
+def test_words_are_runs_of_letters():
+    assert language.words_of("x² ½ été_où 3d ③a") == ["x", "été", "où", "d", "a"]
+
+
+def test_every_language_is_learned(spark):
+    """More languages than any text mixes, with made-up words."""
+    rows = [(i, " ".join(chr(97 + i // 26**k % 26) * 3 for k in range(3)), f"l{i:04d}") for i in range(1100)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == [r[2] for r in rows]
 
 
 def test_texts_stay_when_no_language_is_known(spark):
@@ -47,10 +58,9 @@ def test_texts_stay_when_no_language_is_known(spark):
     assert [r.doc_id for r in language.keep_determined(df, language.train(df)).collect()] == [1]
 
 
-def test_rare_language_keeps_its_letter_groups(spark, monkeypatch):
-    monkeypatch.setattr(language, "MOST_GROUPS", 8)
+def test_rare_language_keeps_its_letter_groups(spark):
     rows = [(i, "common words everywhere", "a") for i in range(50)] + [(50, "zyx", "b")]
-    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_groups=8)
     assert model.languages == ["a", "b"] and {"<zy", "zyx", "yx>"} <= set(model.groups)
 
 
