@@ -8,7 +8,7 @@ correction factor give an unbiased estimate of its inner product with another,
 with a confidence bound; only pairs that the bound leaves open are computed
 exactly, in double precision.
 
-Buckets with many vectors are cut into blocks, and every two blocks meet in a
+Equal vectors are compared once, for all of them. Buckets with many vectors are cut into blocks, and every two blocks meet in a
 task of their own. Tasks return counts and one link per vector, never pairs.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.graph import connected_components
+from revlens.operators.joins import skew_join
 from revlens.sources import storage
 
 LEAST_COSINE = 0.98
@@ -54,21 +55,25 @@ def keys_of(units: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return np.column_stack([((units @ rotation(units.shape[1], t)[:, :bits]) > 0) @ weights for t in range(tables)])
 
 
-def linked_pairs(x: np.ndarray, y: np.ndarray, cosine: float) -> np.ndarray:
-    """Which rows of ``x`` and ``y`` (unit vectors) reach ``cosine``: estimated by codes, then computed where open."""
-    size = x.shape[1]
-    turn = rotation(size, 0)
-    turned = x @ turn
-    code = np.where(turned > 0, 1.0, -1.0) / math.sqrt(size)
-    correction = (code * turned).sum(axis=1, keepdims=True)  # inner product of a vector and its code
-    estimate = code @ (y @ turn).T / correction
-    # The part of y outside the plane of x and its code errs by this much at the cosine looked for.
+def codes_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signs of every turned vector, eight to a byte, and the inner product of the vector and its code."""
+    turned = units @ rotation(units.shape[1], 0)
+    return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / math.sqrt(units.shape[1])
+
+
+def linked_pairs(units: np.ndarray, codes: np.ndarray, factors: np.ndarray, cosine: float) -> np.ndarray:
+    """Which unit vectors reach ``cosine`` with which: estimated by codes, then computed where open."""
+    size = units.shape[1]
+    code = (2.0 * np.unpackbits(codes, axis=1, count=size) - 1) / math.sqrt(size)
+    correction = factors[:, None]
+    estimate = code @ (units @ rotation(size, 0)).T / correction
+    # The part of a vector outside the plane of the other and its code errs by this much at the cosine looked for.
     error = np.sqrt(np.maximum(1 - correction**2, 0) * (1 - cosine**2) / max(1, size - 1)) / correction
     exact = np.zeros(estimate.shape, dtype=bool)
     a, b = np.nonzero(estimate >= cosine - CONFIDENCE * error - 1e-9)
     for start in range(0, len(a), 100_000):
         i, j = a[start : start + 100_000], b[start : start + 100_000]
-        exact[i, j] = (x[i] * y[j]).sum(axis=1) >= cosine
+        exact[i, j] = (units[i] * units[j]).sum(axis=1) >= cosine
     return exact
 
 
@@ -99,7 +104,8 @@ def _compare(rows: pa.Table, bits: int, tables: int, cosine: float) -> pa.Table:
     ids, block = rows.column("id").to_numpy(), rows.column("block").to_numpy()
     table, first, second = (rows.column(c)[0].as_py() for c in ("table", "first", "second"))
     units = unit_rows(np.array(rows.column("vector").to_pylist(), dtype=float))
-    links = linked_pairs(units, units, cosine)
+    codes = np.frombuffer(b"".join(rows.column("code").to_pylist()), np.uint8).reshape(len(ids), -1)
+    links = linked_pairs(units, codes, rows.column("factor").to_numpy(), cosine)
     links |= links.T  # an estimate may leave a pair open from one side only
     np.fill_diagonal(links, False)
     if first != second:
@@ -110,7 +116,7 @@ def _compare(rows: pa.Table, bits: int, tables: int, cosine: float) -> pa.Table:
         counted &= keys[:, [earlier]] != keys[None, :, earlier]
     found = links.any(axis=1)
     roots = smallest_reachable(links, ids)
-    return pa.table({"id": ids[found], "links": counted.sum(axis=1)[found], "root": roots[found]})
+    return pa.table({"id": ids[found], "links": (counted @ rows.column("copies").to_numpy())[found], "root": roots[found]})
 
 
 def group(
@@ -128,36 +134,50 @@ def group(
     storage.ensure_checkpoint_dir(embeddings.sparkSession)
     rows = embeddings.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.col(label).alias("label"))
     usable = _usable(rows).select("id", "vector", F.struct("label", F.size("vector").alias("size")).alias("label"))
-    largest = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    classes = usable.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, largest) / BUCKET)))
     tables = table_count(bits, cosine)
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("vector").to_pylist()
-            keys: list = [None] * len(vectors)
+            found: list = [None] * len(vectors)
             for size in set(map(len, vectors)):
                 at = [i for i, v in enumerate(vectors) if len(v) == size]
-                for i, found in zip(at, keys_of(unit_rows(np.array([vectors[i] for i in at], dtype=float)), bits, tables).tolist()):
-                    keys[i] = found
-            yield batch.append_column("keys", pa.array(keys, pa.list_(pa.int64())))
+                units = unit_rows(np.array([vectors[i] for i in at], dtype=float))
+                codes, factors = codes_of(units)
+                for i, *one in zip(at, keys_of(units, bits, tables).tolist(), codes, factors.tolist()):
+                    found[i] = one
+            added = [[f[0] for f in found], [f[1].tobytes() for f in found], [f[2] for f in found]]
+            types = [pa.list_(pa.int64()), pa.binary(), pa.float64()]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *map(pa.array, added, types)], [*batch.schema.names, "keys", "code", "factor"]
+            )
 
     kind = usable.schema["label"].dataType.simpleString()
-    keyed = usable.mapInArrow(add_keys, f"id long, vector array<double>, label {kind}, keys array<bigint>")
+    keyed = classes.mapInArrow(
+        add_keys, f"label {kind}, vector array<double>, id long, copies long, keys array<bigint>, code binary, factor double"
+    )
     bucket = ["label", "table", "bucket"]
-    placed = keyed.select("id", "vector", "label", F.posexplode("keys").alias("table", "bucket"))
+    carried = ["id", "vector", "copies", "code", "factor"]
+    placed = keyed.select(*carried, "label", F.posexplode("keys").alias("table", "bucket"))
     sizes = placed.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     blocks = placed.join(sizes, bucket).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     meetings = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "id", "vector", *bucket, "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
+        *carried, *bucket, "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")
     )
     found = meetings.groupBy(*bucket, "first", "second").applyInArrow(
         lambda part: _compare(part, bits, tables, cosine), "id long, links long, root long"
     ).checkpoint()
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select(F.col("id").alias("src"), F.col("root").alias("dst"))).withColumnRenamed("node", "id")
+    of_class = classes.join(counts, "id", "left").join(parts, "id", "left").select(
+        "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component")
+    )
+    found = skew_join(usable, of_class, ["label", "vector"]).select("id", "links", "component")
     component = F.coalesce("component", "id")
-    return rows.select("id").join(counts, "id", "left").join(parts, "id", "left").select(
+    return rows.select("id").join(found, "id", "left").select(
         F.col("id").alias(key),
         F.coalesce("links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -55,6 +55,7 @@ def test_near_vectors(spark, monkeypatch, bucket, block):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(5, 16))
     vectors = (centres[rng.integers(0, 5, 60)] + rng.normal(0, 0.13, (60, 16))).tolist()
+    vectors[40:50] = [vectors[40]] * 10  # copies
     odd = [None, [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0]]
     rows = [(i, v, i % 2) for i, v in enumerate(vectors)] + [(60 + i, v, 0) for i, v in enumerate(odd)] + [(65, vectors[0], None)]
     got = {r.vec_id: r for r in near_vectors.group(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
