@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import skew_join
 from revlens.plans.etl import CLEAN_TABLES_SQL
+from revlens.plans.reviewers import copied_review_texts, plain_text
 
 # A day is busy when the week up to it has at least LEAST reviewers and TIMES the weekly average of the year before.
 WEEK = 7
 YEAR = 52 * WEEK
 LEAST = 5
 TIMES = 3
+# Shorter texts, such as "great product", are the same by chance.
+LEAST_COPIED = 50
 
 
 def review_bursts(reviews: DataFrame) -> DataFrame:
@@ -61,6 +65,22 @@ def review_bursts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_suspicions(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with ``reasons`` for suspecting each: an array of ``burst`` and ``copied``, empty for most.
+
+    ``burst``: written in a burst of its product. ``copied``: its text, of at
+    least ``LEAST_COPIED`` characters, was posted by several reviewers.
+    """
+    periods = review_bursts(reviews).groupBy("asin").agg(F.collect_list(F.struct("first_day", "last_day")).alias("bursts"))
+    copied = copied_review_texts(reviews).where(F.char_length("text") >= LEAST_COPIED)
+    copied = copied.select(F.sha2("text", 256).alias("text_key"), F.lit(True).alias("copied"))
+    keyed = reviews.withColumn("text_key", F.sha2(plain_text(F.col("reviewText")), 256))
+    joined = skew_join(skew_join(keyed, periods, "asin", "left"), copied, "text_key", "left")
+    in_burst = F.exists("bursts", lambda b: F.col("reviewTime").between(b["first_day"], b["last_day"]))
+    reasons = F.array_compact(F.array(F.when(in_burst, "burst"), F.when(F.col("copied"), "copied")))
+    return joined.select(*reviews.columns, reasons.alias("reasons"))
+
+
 REVIEW_BURSTS_SQL = CLEAN_TABLES_SQL + """
 , daily AS (SELECT asin, reviewTime AS day, count(DISTINCT reviewerID) AS n FROM clean_reviews WHERE reviewTime IS NOT NULL GROUP BY ALL),
 counted AS (
@@ -80,3 +100,19 @@ bursts AS (
 SELECT b.asin, first_day, last_day, CAST(sum(n) AS BIGINT) AS reviews, usual
 FROM bursts b JOIN daily d ON b.asin = d.asin AND d.day BETWEEN first_day AND last_day GROUP BY ALL
 """
+
+TRUSTED_RATINGS_SQL = REVIEW_BURSTS_SQL.replace("SELECT b.asin, first_day", ", found AS (SELECT b.asin, first_day") + r"""
+),
+plain AS (
+  SELECT *, trim(regexp_replace(lower(reviewText), '[ \t\n\r]+', ' ', 'g')) AS text FROM clean_reviews
+),
+copied AS (SELECT text FROM plain WHERE length(text) >= 50 GROUP BY text HAVING count(DISTINCT reviewerID) > 1),
+marked AS (
+  SELECT asin, overall, coalesce(text IN (SELECT text FROM copied), false)
+         OR EXISTS (SELECT * FROM found f WHERE f.asin = p.asin AND p.reviewTime BETWEEN f.first_day AND f.last_day) AS suspect
+  FROM plain p
+)
+SELECT asin, count(*) AS reviews, count(*) FILTER (WHERE suspect) AS suspect, avg(overall) AS mean_rating,
+       avg(overall) FILTER (WHERE NOT suspect) AS trusted_rating
+FROM marked GROUP BY asin
+"""

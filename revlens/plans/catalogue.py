@@ -1,17 +1,41 @@
-"""The catalogue's category tree and sales ranks, next to what was reviewed."""
+"""One record per product, and the catalogue's category tree and sales ranks next to what was reviewed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.joins import skew_join
+from revlens.operators.joins import join_few, skew_join
 from revlens.operators.ranking import centred_ranks
+from revlens.plans.etl import CLEAN_TABLES_SQL
 
 # A sales rank, such as "805,182 in Books (": a number, and the category up to the first " (".
 SALES_RANK_PATTERN = r"(?s)^([0-9](?:[0-9,]*[0-9])?) in (?! \()(.+?) \("
 
 
+def tidy(text: Column) -> Column:
+    """``text`` with single blanks for white space and none at the ends; NULL for nothing else."""
+    return F.nullif(F.trim(F.regexp_replace(text, "[ \\t\\n\\r]+", " ")), F.lit(""))
+
+
+def one_record_per_product(products: DataFrame) -> DataFrame:
+    """Curated records merged by product: ``asin, title, brand, main_cat, price, records``.
+
+    Texts are tidied first. Brands that differ only in case take the spelling
+    that most products have. Then each column is, on its own, the value that most
+    of the product's records have; NULL and the price 0.0, which stands for none,
+    don't count, and ties go to the smallest. ``records`` tells how many there were.
+    """
+    tidied = products.select(
+        "asin", *[tidy(F.col(c)).alias(c) for c in ("title", "brand", "main_cat")], F.nullif("price", F.lit(0.0)).alias("price")
+    ).withColumn("lower_brand", F.lower("brand"))
+    spellings = tidied.where("brand is not null").select("lower_brand", "brand", "asin").distinct().groupBy("lower_brand", "brand").count()
+    chosen = spellings.groupBy("lower_brand").agg(F.min(F.struct(-F.col("count"), "brand")).alias("best")).select("lower_brand", F.col("best.brand").alias("brand"))
+    branded = join_few(tidied.where("brand is not null").drop("brand"), chosen, "lower_brand")
+    merged = branded.unionByName(tidied.where("brand is null")).groupBy("asin")
+    return merged.agg(*[F.mode(c, True).alias(c) for c in ("title", "brand", "main_cat", "price")], F.count(F.lit(1)).alias("records"))
+
+
 def category_tree_totals(raw_reviews: DataFrame, product_meta: DataFrame) -> DataFrame:
     """Products, reviews and mean rating of every node of the category tree: ``level, path, products, reviews, mean_rating``.
 
@@ -70,6 +94,29 @@ def sales_proxy_check(raw_reviews: DataFrame, product_meta: DataFrame) -> DataFr
     return pairs.groupBy("category").agg(F.sum("points").alias("products"), F.try_divide(total(x * y), spread).alias("correlation"))
 
 
+ONE_RECORD_PER_PRODUCT_SQL = CLEAN_TABLES_SQL + r"""
+, tidied AS (
+  SELECT asin, nullif(trim(regexp_replace(title, '[ \t\n\r]+', ' ', 'g')), '') AS title,
+         nullif(trim(regexp_replace(brand, '[ \t\n\r]+', ' ', 'g')), '') AS brand,
+         nullif(trim(regexp_replace(main_cat, '[ \t\n\r]+', ' ', 'g')), '') AS main_cat, nullif(price, 0) AS price
+  FROM clean_products
+),
+spelled AS (
+  SELECT lower(brand) AS lower_brand, brand, row_number() OVER (PARTITION BY lower(brand) ORDER BY count(DISTINCT asin) DESC, brand) AS place
+  FROM tidied WHERE brand IS NOT NULL GROUP BY brand
+),
+branded AS (
+  SELECT asin, title, s.brand, main_cat, price FROM tidied t LEFT JOIN spelled s ON lower(t.brand) = s.lower_brand AND s.place = 1
+)
+SELECT a.asin,
+       (SELECT title FROM branded b WHERE b.asin = a.asin AND title IS NOT NULL GROUP BY title ORDER BY count(*) DESC, title LIMIT 1) AS title,
+       (SELECT brand FROM branded b WHERE b.asin = a.asin AND brand IS NOT NULL GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 1) AS brand,
+       (SELECT main_cat FROM branded b WHERE b.asin = a.asin AND main_cat IS NOT NULL GROUP BY main_cat ORDER BY count(*) DESC, main_cat LIMIT 1) AS main_cat,
+       (SELECT price FROM branded b WHERE b.asin = a.asin AND price IS NOT NULL GROUP BY price ORDER BY count(*) DESC, price LIMIT 1) AS price,
+       records
+FROM (SELECT asin, count(*) AS records FROM branded GROUP BY asin) a
+"""
+
 CATEGORY_TREE_TOTALS_SQL = """
 WITH places AS (
   SELECT DISTINCT asin, level, array_to_string(known[1:level], ' > ') AS path

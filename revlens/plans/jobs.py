@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.plans import etl, extracts, reports
+from revlens.plans import bursts, catalogue, etl, extracts, reports
 from revlens.sources import storage, writers
 from revlens.sources.readers import read_products, read_reviews
-from revlens.sources.schemas import REVIEW_COLUMNS
+from revlens.sources.schemas import REVIEW_COLUMNS, REVIEW_SCHEMA, conform
 
 REPORT_SUMMARY_SCHEMA = T.StructType(
     [T.StructField("report", T.StringType()), T.StructField("rows", T.LongType())]
@@ -56,6 +56,40 @@ def clean_reviews_job(raw: DataFrame, out: str, rejects_out: str | None = None)
         writers.write_extract(etl.review_rejects(raw), rejects_out)
 
 
+def one_record_per_product_job(products: DataFrame, out: str) -> None:
+    """Write the curated catalogue merged to one record per product, by category."""
+    merged = catalogue.one_record_per_product(products)
+    merged.hint("rebalance", "main_cat").write.mode("errorifexists").partitionBy("main_cat").parquet(out)
+
+
+def trusted_ratings_job(reviews: DataFrame, out: str) -> DataFrame:
+    """Set suspect reviews aside and rate every product with and without them:
+    ``asin, reviews, suspect, mean_rating, trusted_rating``.
+
+    Suspect reviews go to ``<out>/suspect``, each with its reasons, all others to
+    the curated table ``<out>/reviews``. Existing tables are an error.
+    """
+    spark = reviews.sparkSession
+    base = out.rstrip("/")
+    for target in (f"{base}/suspect", f"{base}/reviews"):
+        if storage.exists(spark, target):
+            raise FileExistsError(target)
+    staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
+    writers.write_extract(bursts.with_suspicions(reviews), staging)
+    marked = spark.read.parquet(staging)
+    writers.write_extract(marked.where(F.size("reasons") > 0), f"{base}/suspect")
+    writers.write_reviews(marked.where(F.size("reasons") == 0), f"{base}/reviews")
+    storage.remove_own(spark, staging)
+    suspect = spark.read.schema(marked.schema).parquet(f"{base}/suspect").select("asin", "overall", F.lit(True).alias("suspect"))
+    trusted = read_reviews(spark, f"{base}/reviews").select("asin", "overall", F.lit(False).alias("suspect"))
+    return suspect.union(trusted).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if("suspect").alias("suspect"),
+        F.avg("overall").alias("mean_rating"),
+        F.avg(F.when(~F.col("suspect"), F.col("overall"))).alias("trusted_rating"),
+    )
+
+
 def year_table_path(out: str, year: int) -> str:
     """Where the per-year job writes ``year``: a sibling table ``<out>_<year>``."""
     return f"{out.rstrip('/')}_{year}"
@@ -196,6 +230,44 @@ def all_reports_pipeline(spark: SparkSession, raw_products: DataFrame, raw_revie
     )
 
 
+def update_reports(spark: SparkSession, delivery: DataFrame, out: str) -> DataFrame:
+    """Take in a new delivery of raw reviews: ``report, rows, added, removed``.
+
+    ``out`` is what :func:`all_reports_pipeline` wrote. The delivery is cleaned
+    and added to the stored reviews, which leaves the files of all other months
+    alone. The reports are then built anew and take the place of the old ones,
+    which move to ``<out>/reports_before-<id>``. ``added`` and ``removed`` count
+    the rows that a report has now but didn't have before, and the reverse.
+
+    The delivery is committed before the reports are built. If a run stops after
+    that, :func:`refresh_reports` ends it; taking the delivery in again would double it.
+    """
+    cleaned = conform(etl.clean_reviews(delivery), REVIEW_SCHEMA).hint("rebalance", "reviewYear", "reviewMonth")
+    cleaned.write.mode("append").partitionBy("reviewYear", "reviewMonth").parquet(f"{out.rstrip('/')}/reviews")
+    return refresh_reports(spark, out)
+
+
+def refresh_reports(spark: SparkSession, out: str) -> DataFrame:
+    """Replace the reports of ``out`` by those of its stored tables, see :func:`update_reports`."""
+    base, version = out.rstrip("/"), uuid.uuid4().hex[:12]
+    reviews, products = read_reviews(spark, f"{base}/reviews"), read_products(spark, f"{base}/products")
+    new, old = f"{base}/reports_new-{version}", f"{base}/reports_before-{version}"
+    rows = {r.report: r.rows for r in publish_reports(reviews, products, new).collect()}
+    storage.rename(spark, f"{base}/reports", old)
+    storage.rename(spark, new, f"{base}/reports")
+
+    def stored(folder: str, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of a report, with amounts in whole cents."""
+        df = spark.read.schema(schema).json(f"{folder}/{name}.json")
+        return df.select([F.round(f.name, 2).alias(f.name) if f.dataType == T.DoubleType() else F.col(f.name) for f in schema])
+
+    changes = []
+    for name, df in reports.all_reports(reviews, products).items():
+        before, after = stored(old, name, df.schema), stored(f"{base}/reports", name, df.schema)
+        changes.append((name, rows[name], after.exceptAll(before).count(), before.exceptAll(after).count()))
+    return spark.createDataFrame(changes, "report string, rows bigint, added bigint, removed bigint")
+
+
 def raw_to_reports(
     spark: SparkSession, raw_products: DataFrame, raw_reviews: DataFrame, rules: DataFrame, out: str
 ) -> DataFrame:

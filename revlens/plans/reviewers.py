@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.plans.etl import CLEAN_TABLES_SQL
@@ -33,13 +33,17 @@ def reviewer_retention(reviews: DataFrame) -> DataFrame:
     )
 
 
+def plain_text(text: Column) -> Column:
+    """``text`` in lower case, with single blanks for white space and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(text), "[ \\t\\n\\r]+", " "))
+
+
 def copied_review_texts(raw: DataFrame) -> DataFrame:
     """Texts that two or more reviewers posted, but for case and white space.
 
     Distinct values are taken before they are counted, by a hash of the text,
     so a text that very many rows share is spread over tasks."""
-    text = F.trim(F.regexp_replace(F.lower("reviewText"), "[ \\t\\n\\r]+", " "))
-    posts = raw.select(text.alias("text"), "reviewerID", "asin", "unixReviewTime").where("text != ''")
+    posts = raw.select(plain_text(F.col("reviewText")).alias("text"), "reviewerID", "asin", "unixReviewTime").where("text != ''")
     posts = posts.withColumn("key", F.sha2("text", 256))
     reviews = posts.groupBy("key", "reviewerID", "asin", "unixReviewTime").agg(F.min("text").alias("text"))
     by_reviewer = reviews.groupBy("key", "reviewerID").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("reviews"))

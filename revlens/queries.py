@@ -22,8 +22,10 @@ from revlens.plans import (
     catalogue,
     etl,
     extracts,
+    forecast,
     graphs,
     jobs,
+    ratings,
     recommendations,
     reports,
     reviewers,
@@ -37,6 +39,10 @@ from revlens.sources.writers import write_extract
 from revlens.streaming import reviews as streams
 
 
+# Where the example of a second delivery starts: 2018-01-01 in seconds since 1970.
+NEW_DELIVERY = 1_514_764_800
+
+
 def _curated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = SourceTables(spark, folder)
     return etl.clean_reviews(tables.review_log()), etl.clean_products(tables.product_meta())
@@ -239,6 +245,21 @@ def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.review_bursts(_curated(spark, folder)[0])
 
 
+def trusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets suspect reviews aside; returns every product's rating with and without them."""
+    return jobs.trusted_ratings_job(_curated(spark, folder)[0], storage.new_scratch_path(spark, "trusted"))
+
+
+def fair_product_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ratings corrected for how strictly each reviewer rates."""
+    return ratings.fair_product_ratings(SourceTables(spark, folder).review_log())
+
+
+def five_core_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of the core in which every reviewer and product has at least five partners."""
+    return ratings.five_core_reviews(_curated(spark, folder)[0])
+
+
 # ---------------------------------------------------------------- statistics
 
 
@@ -278,6 +299,20 @@ def category_tree_totals(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.category_tree_totals(tables.review_log(), tables.product_meta())
 
 
+def one_record_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the catalogue merged to one record per product, with one spelling per brand."""
+    out = storage.new_scratch_path(spark, "merged")
+    products = _curated(spark, folder)[1]
+    jobs.one_record_per_product_job(products, out)
+    schema = catalogue.one_record_per_product(products).schema
+    return spark.read.schema(schema).parquet(out).select(schema.fieldNames())
+
+
+def review_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected reviews per category for each month from October 2017 to September 2018."""
+    return forecast.review_forecast(*_curated(spark, folder))
+
+
 def sales_proxy_check(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of sales rank and review count in every category."""
     tables = SourceTables(spark, folder)
@@ -421,6 +456,15 @@ def raw_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.raw_to_reports(spark, tables.product_meta(), tables.review_log(), tables.family_rules(), out)
 
 
+def update_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the reports of all reviews before 2018, takes in the rest and returns what changed."""
+    tables = SourceTables(spark, folder)
+    out = storage.new_scratch_path(spark, "updated")
+    raw, later = tables.review_log(), F.coalesce(F.col("unixReviewTime") >= NEW_DELIVERY, F.lit(False))
+    jobs.all_reports_pipeline(spark, tables.product_meta(), raw.where(~later), out)
+    return jobs.update_reports(spark, raw.where(later), out)
+
+
 def consolidate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the per-year review tables, merges them, returns the merged table."""
     raw = SourceTables(spark, folder).review_log()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from revlens import queries as q
 from revlens.operators.ranking import centred_ranks
-from revlens.plans import baskets, bursts, etl, recommendations, wording
+from revlens.plans import baskets, bursts, etl, forecast, ratings, recommendations, reports, wording
 from revlens.sources.readers import SourceTables
 
+from conftest import as_multiset
+
 
 @pytest.fixture(scope="module")
 def reviews(spark, odd):
@@ -129,6 +132,53 @@ def test_bursts_are_found_where_they_were_planted(spark):
     assert sum(r.reviews for r in got) >= 26
 
 
+# ---------------------------------------------------------------- ratings
+
+
+def test_core_is_what_repeated_removal_leaves(spark, reviews):
+    pairs = {tuple(r) for r in reviews.select("reviewerID", "asin").distinct().collect()}
+    # A chain that falls apart one link at a time.
+    chain = [(f"c{i}", f"p{i + j}") for i in range(12) for j in range(5)]
+    rows = reviews.unionByName(spark.createDataFrame(chain, "reviewerID string, asin string"), allowMissingColumns=True)
+    got = ratings.five_core_reviews(rows)
+    while True:
+        people, products = Counter(r for r, _ in pairs), Counter(a for _, a in pairs)
+        left = {(r, a) for r, a in pairs if people[r] >= 5 and products[a] >= 5}
+        if left == pairs:
+            break
+        pairs = left
+    assert pairs and as_multiset(got.collect()) == as_multiset(r for r in reviews.collect() if (r.reviewerID, r.asin) in pairs)
+    assert ratings.five_core_reviews(rows.where("reviewerID like 'c%'")).count() == 0
+
+
+def test_fair_ratings_solve_the_equations(spark):
+    rng = np.random.default_rng(11)
+    rows = [(f"p{p}", f"r{r}", float(s)) for p, r, s in zip(rng.integers(0, 15, 400) ** 2 % 15, rng.integers(0, 40, 400), rng.integers(1, 6, 400))]
+    products, people = sorted({a for a, _, _ in rows}), sorted({r for _, r, _ in rows})
+    stars = np.array([s for _, _, s in rows])
+    design = np.array([[a == p for p in products] + [r == p for p in people] for a, r, _ in rows], dtype=float)
+    solution = np.linalg.solve(design.T @ design + 5 * np.eye(design.shape[1]), design.T @ (stars - stars.mean()))
+    df = spark.createDataFrame(rows, "asin string, reviewerID string, overall double")
+    got = {r.asin: r for r in ratings.fair_product_ratings(df).collect()}
+    assert np.allclose([got[p].fair_rating for p in products], solution[: len(products)] + stars.mean(), atol=1e-5)
+    assert sum(r.reviews for r in got.values()) == 400
+    assert {r.fair_rating for r in ratings.fair_product_ratings(df.withColumn("overall", F.lit(4.0))).collect()} == {4.0}
+    assert ratings.fair_product_ratings(df.where("false")).collect() == []
+
+
+def test_forecast_beats_last_year(spark, odd, reviews):
+    products = etl.clean_products(SourceTables(spark, odd).product_meta())
+    counts = {tuple(r[:3]): r[3] for r in reports.category_count(reviews, products).collect()}
+    got = {tuple(r[:3]): r[3] for r in forecast.review_forecast(reviews, products).collect()}
+    known = {c for c, year, month in counts if year and (year, month) < (2017, 10)}
+    assert set(got) == {(c, 2017 + (m > 12), (m - 1) % 12 + 1) for c in known for m in range(10, 22)}
+    assert sum(abs(n - counts.get(at, 0)) for at, n in got.items()) <= sum(
+        abs(counts.get((c, y - 1, m), 0) - counts.get((c, y, m), 0)) for c, y, m in got
+    )
+    past = reviews.where("reviewYear < 2017 or reviewYear = 2017 and reviewMonth < 10")
+    assert {tuple(r[:3]): r[3] for r in forecast.review_forecast(past, products).collect()} == pytest.approx(got)
+
+
 # ---------------------------------------------------------------- ranks
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,37 @@ def test_raw_to_reports(spark, scratch, sf0001):
         jobs.raw_to_reports(spark, raw_products, raw_reviews, rules, scratch)
 
 
+def test_update_reports(spark, scratch, small):
+    raw_reviews, raw_products = small
+    later = F.coalesce(F.col("unixReviewTime") >= 1_514_764_800, F.lit(False))
+    jobs.all_reports_pipeline(spark, raw_products, raw_reviews.where(~later), scratch)
+    products = etl.clean_products(raw_products)
+    old_files = {os.path.join(p, f) for p, _, files in os.walk(f"{scratch}/reviews") for f in files if f.startswith("part-")}
+    got = {r.report: r for r in jobs.update_reports(spark, raw_reviews.where(later), scratch).collect()}
+    stored = read_reviews(spark, f"{scratch}/reviews")
+    assert as_multiset(stored.collect()) == as_multiset(etl.clean_reviews(raw_reviews).collect())
+    assert all(os.path.exists(f) for f in old_files)
+    before = reports.all_reports(etl.clean_reviews(raw_reviews.where(~later)), products)
+    after = reports.all_reports(etl.clean_reviews(raw_reviews), products)
+    assert set(got) == set(after)
+    for name, df in after.items():
+        now, then = Counter(as_multiset(df.collect())), Counter(as_multiset(before[name].collect()))
+        published = spark.read.schema(df.schema).json(f"{scratch}/reports/{name}.json")
+        assert Counter(as_multiset(published.collect())) == now
+        assert got[name][1:] == (now.total(), (now - then).total(), (then - now).total())
+
+
+def test_trusted_ratings_keep_every_review(spark, scratch, odd):
+    reviews = etl.clean_reviews(SourceTables(spark, odd).review_log())
+    summary = jobs.trusted_ratings_job(reviews, scratch).agg(F.sum("suspect"), F.sum("reviews")).first()
+    suspect, trusted = spark.read.parquet(f"{scratch}/suspect"), read_reviews(spark, f"{scratch}/reviews")
+    assert tuple(summary) == (suspect.count(), reviews.count()) and summary[0] > 0
+    assert as_multiset(suspect.drop("reasons").unionByName(trusted).collect()) == as_multiset(reviews.collect())
+    assert {r for row in suspect.select("reasons").collect() for r in row.reasons} == {"burst", "copied"}
+    with pytest.raises(FileExistsError):
+        jobs.trusted_ratings_job(reviews, scratch)
+
+
 def test_brand_extract_job(spark, scratch, small):
     raw_reviews, raw_products = small
     reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)

@@ -61,6 +61,8 @@ CASES = {
     "sales_proxy_check": (q.sales_proxy_check, catalogue.SALES_PROXY_CHECK_SQL),
     "complaint_words_per_category": (q.complaint_words_per_category, wording.COMPLAINT_WORDS_PER_CATEGORY_SQL),
     "review_bursts": (q.review_bursts, bursts.REVIEW_BURSTS_SQL),
+    "one_record_per_product": (q.one_record_per_product, catalogue.ONE_RECORD_PER_PRODUCT_SQL),
+    "trusted_ratings": (q.trusted_ratings, bursts.TRUSTED_RATINGS_SQL),
     "extract_echo": (q.extract_echo, extracts.EXTRACT_FAMILY_SQL["echo"]),
     "extract_fire_tv_stick": (q.extract_fire_tv_stick, extracts.EXTRACT_FAMILY_SQL["fire_tv_stick"]),
     "extract_fire_tv": (q.extract_fire_tv, extracts.EXTRACT_FAMILY_SQL["fire_tv"]),
