@@ -161,16 +161,22 @@ def connected_components(
     pairs = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     both = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    all_nodes = links.select(F.col("src").alias("node"))
+    if nodes is not None:
+        all_nodes = all_nodes.union(nodes.select("node").where(F.col("node").isNotNull()))
     parts = partitions_for(links.count())
+    with fixed_partitions(spark, parts):
+        return _spread_labels(links, all_nodes, parts, rows_per_task, jump_after)
+
+
+def _spread_labels(links: DataFrame, nodes: DataFrame, parts: int, rows_per_task: int, jump_after: int | None) -> DataFrame:
+    """The rounds of :func:`connected_components` over distinct ``links(src, dst)`` in both directions."""
     # Nodes with very many links are split over several buckets; the static
     # side of the join is salted and partitioned once, only the labels move.
     hot = hot_keys(links, ["src"], rows_per_task).checkpoint(eager=True)
     salted_links = salt_large(links, ["src"], hot).repartition(parts, "src", "__skew_salt").checkpoint(eager=True)
-    all_nodes = links.select(F.col("src").alias("node"))
-    if nodes is not None:
-        all_nodes = all_nodes.union(nodes.select("node").where(F.col("node").isNotNull()))
     labels, _ = _materialise(
-        all_nodes.distinct().select("node", F.col("node").alias("component")).repartition(parts, "node"),
+        nodes.distinct().select("node", F.col("node").alias("component")).repartition(parts, "node"),
         F.count(F.lit(1)).alias("nodes"),
     )
     rounds = 0

@@ -12,12 +12,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.joins import DEFAULT_ROWS_PER_TASK
+from revlens.operators.joins import DEFAULT_ROWS_PER_TASK, skew_join
 from revlens.operators.sketches import frequent_items
-from revlens.plans.etl import CLEAN_TABLES_SQL, enrich, usable_products
+from revlens.plans.etl import CLEAN_TABLES_SQL, usable_products
 from revlens.sources.schemas import REVIEW_COLUMNS
 
 # HyperLogLog precision: 2^14 registers, about 0.8% relative standard error.
@@ -100,20 +102,31 @@ def stratified_review_sample(
     every category is sampled at the same rate. Review columns plus
     ``main_cat``, ``brand`` and ``price``.
 
-    Every review and product record gets a row id where it is read (the id
-    depends only on the input split and the row's position in it), and each
-    enriched row's draw is a hash of the seed and its two ids. A retried task
-    therefore makes the same decisions, and repeated identical rows still get
-    independent draws. Read ``reviews`` and ``products`` from files (no
-    shuffle before this function) for the ids to be stable.
+    The records of a product are numbered. A review draws the first number that
+    it is kept with, which is a geometric draw, before it meets any record; most
+    draw one that no product reaches and go no further. Later numbers are
+    then drawn one by one. That gives every pair the same independent chance as
+    drawing after the join would.
+
+    Draws are hashes of the seed, the review's row id and the record's number.
+    The id depends only on the input split and the row's position in it, so a
+    retried task makes the same decisions. Read ``reviews`` and ``products`` from
+    files (no shuffle before this function) for the ids to be stable.
     """
-    numbered = reviews.withColumn("__review_row", F.monotonically_increasing_id())
-    records = products.withColumn("__product_row", F.monotonically_increasing_id())
-    enriched = enrich(numbered, records, ["main_cat", "brand", "price", "__product_row"], rows_per_task)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "__review_row", "__product_row"), F.lit(_DRAW_SCALE)) / F.lit(
-        float(_DRAW_SCALE)
-    )
-    return enriched.where(draw < F.lit(fraction)).select(*REVIEW_COLUMNS, "main_cat", "brand", "price")
+    if not 0 < fraction < 1:
+        raise ValueError("fraction must lie between 0 and 1")
+
+    def draw(*of) -> Column:
+        return (F.pmod(F.xxhash64(F.lit(seed), *of), F.lit(_DRAW_SCALE)) + 0.5) / float(_DRAW_SCALE)
+
+    records = usable_products(products).select("asin", "main_cat", "brand", "price", F.monotonically_increasing_id().alias("__row"))
+    numbered = records.withColumn("__number", F.row_number().over(Window.partitionBy("asin").orderBy("__row"))).drop("__row")
+    most = numbered.agg(F.max("__number")).first()[0] or 0
+    first = 1 + F.floor(F.log(1 - draw("__review")) / math.log1p(-fraction))
+    drawn = reviews.withColumn("__review", F.monotonically_increasing_id()).withColumn("__first", first).where(F.col("__first") <= most)
+    met = skew_join(drawn, numbered, "asin", rows_per_task=rows_per_task)
+    later = (F.col("__number") > F.col("__first")) & (draw("__review", "__number") < fraction)
+    return met.where((F.col("__number") == F.col("__first")) | later).select(*REVIEW_COLUMNS, "main_cat", "brand", "price")
 
 
 # Reference SQL (DuckDB dialect): exact counts, within the allowed error of

@@ -27,7 +27,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revlens.functions.cleaning import row_fingerprint
 from revlens.operators.ranking import top_k
-from revlens.plans.etl import clean_reviews, usable_products
+from revlens.plans.etl import clean_reviews
+from revlens.plans.reports import category_count
 from revlens.sources import storage
 from revlens.sources.schemas import RAW_REVIEW_SCHEMA
 
@@ -117,21 +118,20 @@ def dedup_review_stream(raw: DataFrame, table: str, checkpoint: str) -> DataStre
 
 def category_count_stream(raw: DataFrame, products: DataFrame, out: str, checkpoint: str) -> DataStreamWriter:
     """Running review counts per category and month against the static
-    curated catalogue. Counts live in the state store; every batch publishes
-    the complete table as version ``<out>/batch=<id>``. Late rows count."""
-    dims = usable_products(products).select("asin", "main_cat")
-    counts = (
-        clean_reviews(raw)
-        .select("asin", "reviewYear", "reviewMonth")
-        .join(dims, "asin")
-        .groupBy("main_cat", "reviewYear", "reviewMonth")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    return (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _write_version(batch, out, batch_id))
-    )
+    curated catalogue. Every batch publishes the complete table as version
+    ``<out>/batch=<id>``: its own counts added to those of the version before.
+    A batch counts per product before it meets the catalogue, so a product
+    with most of the reviews is no burden. Late rows count."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = category_count(clean_reviews(batch), products)
+        previous = latest_version(batch.sparkSession, out, before=batch_id)
+        if previous is not None:
+            both = counts.unionByName(batch.sparkSession.read.parquet(previous))
+            counts = both.groupBy("main_cat", "reviewYear", "reviewMonth").agg(F.sum("count").alias("count"))
+        _write_version(counts, out, batch_id)
+
+    return raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
 
 
 def _leaderboard_updater(out: str, k: int) -> Callable[[DataFrame, int], None]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators import graph
 from revlens import queries as q
-from revlens.plans import approx, etl
+from revlens.plans import approx, etl, extracts
+from revlens.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
 
 from conftest import data_dir, duck
 
@@ -86,6 +87,16 @@ def test_stratified_sample_size_per_category(spark, folder):
     assert sample.subtract(enriched.select(*sample.columns)).count() == 0
 
 
+def test_every_pair_has_the_same_chance_in_the_sample(spark):
+    """Products with one to four records: draws before the join give each record number its share."""
+    reviews = spark.range(40_000).select(
+        F.concat(F.lit("p"), F.col("id") % 4).alias("asin"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in REVIEW_SCHEMA if f.name != "asin"]
+    )
+    products = spark.createDataFrame([(f"p{p}", "t", f"b{n}", "c", 1.0) for p in range(4) for n in range(p + 1)], PRODUCT_SCHEMA).coalesce(1)
+    kept = Counter((r.asin, r.brand) for r in approx.stratified_review_sample(reviews, products, fraction=0.2).collect())
+    assert len(kept) == 10 and all(abs(n - 2000) < 5 * math.sqrt(1600) for n in kept.values())
+
+
 def _components(nodes, edges):
     parent = {v: v for v in nodes}
 
@@ -132,6 +143,18 @@ def test_co_purchase_components_brute_force(spark):
     assert got == _components(nodes, edges)
 
 
+def test_family_sentiment_follows_ratings(spark, folder):
+    """Every review of the families counts once, and the positive ones are about those rated 4 or 5."""
+    got = {tuple(r[:3]): r for r in q.family_sentiment_trend(spark, folder).collect()}
+    sql = f"SELECT family, reviewYear, reviewMonth, count(*), count(*) FILTER (WHERE overall >= 4) FROM ({extracts.SENTIMENT_INPUT_EXTRACTS_SQL}) GROUP BY ALL"
+    want = {tuple(r[:3]): r[3:] for r in duck(folder).execute(sql).fetchall()}
+    assert {at: r.reviews for at, r in got.items()} == {at: n for at, (n, _) in want.items()}
+    assert all(r.positive_share == r.positive / r.reviews for r in got.values())
+    total, rated_well = (sum(w[i] for w in want.values()) for i in (0, 1))
+    assert abs(sum(r.positive for r in got.values()) - rated_well) < 0.1 * total
+    assert sum(abs(r.positive - want[at][1]) for at, r in got.items()) < 0.15 * total
+
+
 def test_sentiment_model_on_held_out_years(spark, folder):
     pred = q.review_sentiment_model(spark, folder)
     reviews = q.clean_reviews(spark, folder)
@@ -202,3 +225,24 @@ def test_pagerank_leaves_edges_in_place(spark, monkeypatch):
     # The only shuffle of an iteration adds up the scores that reach each node.
     assert plans[-1].count("Exchange") == 1, plans[-1]
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
+def test_components_leave_links_in_place(spark, monkeypatch):
+    plans = []
+    materialise = graph._materialise
+
+    def record(df, *metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialise(df, *metrics)
+
+    monkeypatch.setattr(graph, "_materialise", record)
+    monkeypatch.setattr(graph, "partitions_for", lambda rows: 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string")
+        found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert found == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
+    # A round shuffles the labels to the links, and the offers to the nodes.
+    assert plans[-1].count("Exchange hashpartitioning") == 2, plans[-1]
