@@ -37,6 +37,7 @@ SWEEPS = 4
 KEPT_SWEEPS = 3
 STRENGTH = 1.0
 SLICE_BYTES = 8 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -239,17 +240,36 @@ def _backed_off(pairs: DataFrame, contexts: DataFrame, words: DataFrame, sizes:
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
-    """Learn from all texts; NULL is an empty text."""
+    """Learn from all texts; NULL is an empty text, and without texts every word is unknown.
+
+    Each step writes its result, so its shuffle files are dropped at once.
+    """
+    spark = docs.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        return _train(docs, text)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+
+
+def _train(docs: DataFrame, text: str) -> Model:
     spark = docs.sparkSession
-    passing = []
+    passing: list[tuple[str, str]] = []
 
     def save(rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
         path = storage.new_scratch_path(spark, name)
         rows.write.parquet(path)
         if not keep:
-            passing.append(path)
+            passing.append((name, path))
         return spark.read.parquet(path)
 
+    def release(*names: str) -> None:
+        """Remove the tables saved under ``names`` once nothing reads them any more."""
+        for name, path in [saved for saved in passing if saved[0] in names]:
+            storage.remove_own(spark, path)
+            passing.remove((name, path))
+
     pairs = save(_count(docs.select(F.col(text).alias("text"))), "pairs")
     n = F.col("n")
     n_tokens, ones, twos = pairs.agg(F.coalesce(F.sum(n), F.lit(0)), F.count_if(n == 1), F.count_if(n == 2)).first()
@@ -277,6 +297,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     for k in kept[1:]:
         words = words.join(views[k].drop("total"), "word")
     words = save(words, "predicted-words", keep=True)
+    release("levels", "words")
     more = [seated[k].select("word", "before", F.col("more").alias(f"more_{k}")) for k in kept]
     for k, one in zip(kept, more):
         opened = one.groupBy("before").agg(F.sum(f"more_{k}").alias(f"more_{k}"))
@@ -294,8 +315,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     own = own.where(n == 1).unionByName(repeated)
     chance = F.col("backed") + F.col("own") / (STRENGTH + F.col("customers"))
     pairs = save(_backed_off(own, contexts, words, sizes).select("word", "before", "n", "total", chance.alias("chance")), "predicted-pairs", keep=True)
-    for path in passing:
-        storage.remove_own(spark, path)
+    release("pairs", "contexts", "seated")
 
     often = F.least("n", F.lit(MOST_COUNTED))
     least, room = MOST_COUNTED + 1, COMMON

@@ -84,6 +84,9 @@ def test_word_model(spark):
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert abs(r.base_score - base) < 1e-6 and (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
         assert r.score < 0
+    assert pitman_yor.score(df.where("false"), model).collect() == []
+    nothing = pitman_yor.score(df, pitman_yor.train(df.where("false"))).collect()
+    assert len(nothing) == df.count() and all(r.n_known == 0 and math.isfinite(r.score) for r in nothing)
     # After every word, and after an unknown one, the probabilities of the known words and an unknown one add up to 1.
     word, before, ending, _ = pitman_yor.tokens([t for t in texts])
     known = sorted({*word[np.isin(word, pitman_yor.tokens(texts[:5])[0])].tolist(), 1})
