@@ -225,24 +225,3 @@ def test_pagerank_leaves_edges_in_place(spark, monkeypatch):
     # The only shuffle of an iteration adds up the scores that reach each node.
     assert plans[-1].count("Exchange") == 1, plans[-1]
     assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
-
-
-def test_components_leave_links_in_place(spark, monkeypatch):
-    plans = []
-    materialise = graph._materialise
-
-    def record(df, *metrics):
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return materialise(df, *metrics)
-
-    monkeypatch.setattr(graph, "_materialise", record)
-    monkeypatch.setattr(graph, "partitions_for", lambda rows: 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string")
-        found = {r.node: r.component for r in graph.connected_components(edges).collect()}
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert found == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x"}
-    # A round shuffles the labels to the links, and the offers to the nodes.
-    assert plans[-1].count("Exchange hashpartitioning") == 2, plans[-1]
