@@ -8,12 +8,17 @@ parent, too.
 
 Seatings are sampled by blocked Gibbs sweeps: given the restaurants' sizes and
 the parents' probabilities from the sweep before, the seatings of different
-pairs of words are independent. Words' restaurants are rows of a table that is
-joined by the word before; only the sizes of the ``CLASSES`` parents travel
-through the driver. A pair that occurs once always has one table, so sweeps pass
-over repeated pairs alone. A word's probability is the average over the last
-sweeps. The predictions of the commonest pairs are sent to every task that
-scores texts, all others are joined.
+pairs of words are independent. Texts are read once. All pairs that end in the
+same word lie in one part of the table of pairs, so a word's seats in its
+classes and their parent are found within a task. Only the sizes of words'
+restaurants are added up across parts, and those of the ``CLASSES`` parents on
+the driver. A word's probability is the average over the last sweeps.
+
+Pairs are kept as packed arrays, a row per part and piece: a word that fills more
+than its share of a text slice is dealt to several pieces by the word before, and
+a pair that does so by slice, so that no task gets all occurrences of either. A
+part later holds each different pair of its words once, in about six bytes.
+Words before are told apart by ending class and 32 bits of their hash.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +38,22 @@ from revlens.llm.columns import text_slices
 from revlens.sources import storage
 
 CLASSES = 256
-COMMON = 1_000_000  # at most so many pairs' predictions are sent to the tasks: 24 MB
-MOST_COUNTED = 10_000  # pairs that occur more often count as this common
 SWEEPS = 4
 KEPT_SWEEPS = 3
 STRENGTH = 1.0
 SLICE_BYTES = 8 << 20
+SLICE_TEXTS = 1 << 16  # texts are numbered in 16 bits
+PART_BYTES = 16 << 20  # of text, on average
+LEAST_PARTS = 8
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+CONTEXT = (1 << 40) - 1
+PAIR_TYPES = {"word": np.int64, "before": np.uint32, "ending": np.uint8, "n": np.int64}
+ARRAYS = "part int, name string, number long, data binary"
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every token, hash and class of the one before, and text number; each text closes with an end token, the empty word."""
+
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every token, its context (class and hash of the one before) and text number; each text closes with an end token, the empty word."""
     words: list[bytes] = []
     sizes = []
     for text in texts:
@@ -54,26 +66,120 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     ends = np.cumsum(lengths) + 1
     ending = 1 + (letters[ends] * 31 + np.where(lengths > 1, letters[ends - 1], 0)) % (CLASSES - 1)
     hashed = pd.util.hash_array(np.array(words, dtype=object), categorize=False).view(np.int64)
+    context = np.where(lengths > 0, ending, 0) << 32 | hashed & 0xFFFFFFFF
     # The last token is an end, which also stands before the first text.
-    return hashed, np.roll(hashed, 1), np.roll(np.where(lengths > 0, ending, 0), 1), np.repeat(np.arange(len(texts)), sizes)
+    return hashed, np.roll(context, 1), np.repeat(np.arange(len(texts)), sizes)
 
 
-def _pair(word: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return word * 1_000_003 ^ before
+def _unique_pairs(word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different words, and for every row its word's number and a key that sorts by word, then context."""
+    words, number = np.unique(word, return_inverse=True)
+    return words, number, number << 40 | context
 
 
-def _count(texts: DataFrame) -> DataFrame:
-    """``word, before, class, n``: how often each word follows each other word."""
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of runs of ``sizes`` that begin at ``starts``, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text", SLICE_BYTES):
-            word, before, ending, _ = tokens(part.column("text").to_pylist())
-            _, at, n = np.unique(_pair(word, before), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word[at]), pa.array(before[at]), pa.array(ending[at].astype(np.int16)), pa.array(n)], ["word", "before", "class", "n"]
-            )
 
-    return texts.mapInArrow(work, "word long, before long, class short, n long").groupBy("word", "before", "class").agg(F.sum("n").alias("n"))
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.array([values[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def count_pairs(docs: DataFrame, parts: int) -> DataFrame:
+    """The pairs of all texts by part and piece, with the texts they stand in; rows of part -1 name the texts of a slice.
+
+    ``docs`` has ``key, text, learn``. ``n`` counts a pair in the texts to learn from, ``seen`` in all.
+    """
+    key_type = docs.schema["key"].dataType.simpleString()
+    sliced = f"""part int, piece long, slice long, word binary, before binary, ending binary, n binary, seen binary, texts binary,
+        keys array<{key_type}>, sizes array<long>"""
+
+    def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            for at in range(0, batch.num_rows, SLICE_TEXTS):
+                yield from one_slice(batch.slice(at, SLICE_TEXTS), number)
+                number += 1
+
+    def one_slice(batch: pa.RecordBatch, number: int) -> Iterator[pa.RecordBatch]:
+        word, context, text = tokens(batch.column("text").to_pylist())
+        learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)
+        words, word_number, key = _unique_pairs(word, context)
+        order = np.argsort(key, kind="stable")
+        key, text = key[order], text[order]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        seen = np.diff(starts, append=len(key))
+        n = np.add.reduceat(learn[text], starts)
+        of_word, context = key[starts] >> 40, key[starts] & CONTEXT
+        part = (words.view(np.uint64) % np.uint64(parts)).astype(np.int64)[of_word]
+        pieces = 1 + np.bincount(word_number)[of_word] * parts // len(key)
+        piece = ((context & 0xFFFFFFFF) + np.where(seen * parts > len(key), number, 0)) % pieces
+        group = part * (parts + 1) + piece
+        order = np.argsort(group, kind="stable")
+        group, seen, context = group[order], seen[order], context[order]
+        cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+        first = group[cuts[:-1]]
+        text = text[_runs(starts[order], seen)].astype(np.uint16)
+        none = pa.nulls(len(first), pa.list_(batch.column("key").type)), pa.nulls(len(first), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([
+            pa.array((first // (parts + 1)).astype(np.int32)), pa.array(first % (parts + 1)), pa.array(np.full(len(first), number)),
+            _cut(words[of_word[order]], cuts), _cut(context.astype(np.uint32), cuts), _cut((context >> 32).astype(np.uint8), cuts),
+            _cut(n[order], cuts), _cut(seen, cuts), _cut(text, np.append(0, np.cumsum(seen))[cuts]), *none,
+        ], names)
+        sizes = np.bincount(text, minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays([
+            pa.array([-1], pa.int32()), pa.array([number]), pa.array([number]), *[pa.nulls(1, pa.binary())] * 6,
+            pa.ListArray.from_arrays([0, batch.num_rows], batch.column("key")), pa.ListArray.from_arrays([0, batch.num_rows], pa.array(sizes)),
+        ], names)
+
+    names = ["part", "piece", "slice", "word", "before", "ending", "n", "seen", "texts", "keys", "sizes"]
+
+    def merge(rows: pa.Table) -> pa.Table:
+        if rows.column("part")[0].as_py() < 0:
+            return rows.append_column("slices", pa.nulls(rows.num_rows, pa.binary())).select(merged_names)
+        word, before, ending, n = (_joined(rows.column(name), kind) for name, kind in PAIR_TYPES.items())
+        seen = _joined(rows.column("seen"), np.int64)
+        words, _, key = _unique_pairs(word, ending.astype(np.int64) << 32 | before)
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        starts = np.flatnonzero(np.diff(key, prepend=-1))
+        text = _joined(rows.column("texts"), np.uint16)[_runs((np.cumsum(seen) - seen)[order], seen[order])]
+        from_slice = np.repeat(np.arange(rows.num_rows), [len(x) // 8 for x in rows.column("word").to_pylist()])
+        from_slice = np.repeat(from_slice[order], seen[order]).astype(np.uint32)
+        context = key[starts] & CONTEXT
+        columns = [
+            words[key[starts] >> 40], context.astype(np.uint32), (context >> 32).astype(np.uint8),
+            np.add.reduceat(n[order], starts), np.add.reduceat(seen[order], starts), text,
+        ]
+        return pa.table([
+            rows.column("part").slice(0, 1), rows.column("piece").slice(0, 1), pa.nulls(1, pa.int64()),
+            *(pa.array([x.tobytes()], pa.binary()) for x in columns), rows.column("keys").slice(0, 1), rows.column("sizes").slice(0, 1),
+            pa.array([_joined_slices(rows, from_slice)], pa.binary()),
+        ], merged_names)
+
+    merged_names = [*names, "slices"]
+    return docs.mapInArrow(slices, sliced).groupBy("part", "piece").applyInArrow(merge, f"{sliced}, slices binary")
+
+
+def _joined_slices(rows: pa.Table, number: np.ndarray) -> bytes:
+    """The slices' names, their count first, then the number of the slice of every occurrence in as few bytes as it takes."""
+    names = rows.column("slice").to_numpy()
+    return np.append(len(names), names).astype(np.int64).tobytes() + number.astype(np.min_scalar_type(len(names))).tobytes()
+
+
+def _slices_of(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    return np.frombuffer(data, np.int64, count, 8), np.frombuffer(data, np.min_scalar_type(count), offset=8 * (count + 1)).astype(np.int64)
+
+
+def _discount(ones: float, twos: float) -> float:
+    return float(min(max(ones / max(1.0, ones + 2 * twos), 0.1), 0.95))
 
 
 @dataclass
@@ -87,6 +193,14 @@ class Sizes:
     words: float
     discount: float
     parent_discount: float
+    pair_discount: float
+    n_tokens: float
+
+    @classmethod
+    def of(cls, sums: np.ndarray) -> Sizes:
+        """From the sums over all parts of what ``Part.measure`` gives."""
+        customers, tables, (guests, held, words, n, *few) = sums[:CLASSES], sums[CLASSES : 2 * CLASSES], sums[2 * CLASSES :]
+        return cls(customers, tables, guests, held, words, _discount(*few[:2]), _discount(*few[2:4]), _discount(*few[4:]), n)
 
     def new_table(self) -> np.ndarray:
         """Weight of a new table in each class, before the parent's probability."""
@@ -95,16 +209,10 @@ class Sizes:
     def parent_new(self) -> float:
         return (STRENGTH + self.parent_discount * self.parent_tables) / (self.words + 1)
 
-    def parent_probability(self, customers: np.ndarray | Column, tables: np.ndarray | Column) -> np.ndarray | Column:
-        return (customers - self.parent_discount * tables + self.parent_new()) / (STRENGTH + self.parent_customers)
-
-    def back_off(self) -> np.ndarray:
-        return self.new_table() / (STRENGTH + self.customers)
-
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables that ``customers`` of one dish open, seated one by one; of a large party, an eighth of those seated at a time."""
-    tables, seated = np.ones(len(customers)), np.ones(len(customers))
+    tables, seated = np.minimum(customers, 1.0), np.ones(len(customers))
     left = np.flatnonzero(customers > 1)
     while len(left):
         come = np.minimum(np.maximum(seated[left] // 8, 1), customers[left] - seated[left])
@@ -115,289 +223,227 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return tables
 
 
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class, customers and row number of every seat of the batch's words."""
-    seats = batch.column("seats")
-    flat = seats.flatten()
-    counts = np.diff(seats.offsets.to_numpy())
-    return flat.field("class").to_numpy().astype(np.int64), flat.field("n").to_numpy().astype(float), np.repeat(np.arange(batch.num_rows), counts)
-
-
-def _sweep(batch: pa.RecordBatch, sizes: Sizes, number: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tables of every seat, then the parent's customers and tables of every word."""
-    ending, customers, row = _columns(batch)
-    rng = np.random.default_rng([number, batch.num_rows, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
-    parent = np.bincount(row, minlength=batch.num_rows).astype(float)
-    parent_tables = np.ones(batch.num_rows)
-    for _ in range(2):
-        chance = sizes.parent_probability(parent, parent_tables)
-        tables = seat(customers, sizes.new_table()[ending] * chance[row], sizes.discount, rng)
-        parent = np.bincount(row, weights=tables, minlength=batch.num_rows)
-        parent_tables = seat(parent, np.full(len(parent), sizes.parent_new()), sizes.parent_discount, rng)
-    return tables, parent, parent_tables
-
-
-def _discount(ones: float, twos: float) -> float:
-    return float(min(max(ones / max(1.0, ones + 2 * twos), 0.1), 0.95))
-
-
-def _seat_words(levels: DataFrame, sizes: Sizes | None, number: int) -> DataFrame:
-    """Seat every word in its classes and their parent; without ``sizes``, everyone who eats the same shares a table.
-
-    ``levels`` has ``word, class, n, total`` with the tables of words' restaurants as customers ``n``.
-    """
-    words = levels.groupBy("word", "class").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    words = words.groupBy("word").agg(F.collect_list(F.struct("class", "n")).alias("seats"), F.sum("total").alias("total"))
+class Part:
+    """All pairs that end in the words of one part, and their seats; built from rows of named arrays."""
+
+    def __init__(self, rows: pa.Table, parts: int):
+        self.parts, self.number = parts, rows.column("part")[0].as_py()
+        rows = rows.sort_by([("name", "ascending"), ("number", "ascending")])
+        self.data: dict[str, list[bytes]] = {}
+        for name, data in zip(rows.column("name").to_pylist(), rows.column("data").to_pylist()):
+            self.data.setdefault(name, []).append(data)
+        word, before, ending, n = (self.read(name, kind) for name, kind in PAIR_TYPES.items())
+        self.words, _, key = _unique_pairs(word, ending.astype(np.int64) << 32 | before)
+        pairs, self.row = np.unique(key, return_inverse=True)
+        self.n = np.bincount(self.row, n)
+        self.word = pairs >> 40
+        self.contexts, self.context = np.unique(pairs & CONTEXT, return_inverse=True)
+        self.dishes, self.dish = np.unique(pairs >> 32, return_inverse=True)
+        self.dish_class, self.dish_word = self.dishes & 0xFF, self.dishes >> 8
+        # A context's sizes are added up in one of as many places as there are parts.
+        self.place = self.contexts % parts
+        self.by_place = np.argsort(self.place, kind="stable")
+
+    def read(self, name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(self.data[name]), kind)
+
+    def of_context(self, name: str) -> np.ndarray:
+        values = np.empty(len(self.contexts))
+        values[self.by_place] = self.read(name, np.float32)
+        return values
+
+    def share_table(self) -> None:
+        """Let everyone who eats the same in a restaurant share a table."""
+        self.tables = np.minimum(self.n, 1)
+        self._seat_parents(lambda customers: np.minimum(customers, 1), lambda customers: np.minimum(customers, 1))
+
+    def recall(self, sweep: int) -> None:
+        """Take the seats after an earlier sweep."""
+        self.tables, dish, word = (self.read(f"{name} {sweep}", np.int32).astype(float) for name in ("tables", "dish", "word"))
+        self._seat_parents(lambda _: dish, lambda _: word)
+
+    def _seat_parents(self, dish, word) -> None:
+        self.dish_customers = np.bincount(self.dish, self.tables, len(self.dishes))
+        self.dish_tables = dish(self.dish_customers)
+        self.word_customers = np.bincount(self.dish_word, self.dish_tables, len(self.words))
+        self.word_tables = word(self.word_customers)
+
+    def word_chance(self, sizes: Sizes) -> np.ndarray:
+        own = self.word_customers - sizes.parent_discount * self.word_tables
+        return (own + sizes.parent_new()) / (STRENGTH + sizes.parent_customers)
+
+    def dish_chance(self, sizes: Sizes) -> np.ndarray:
+        """Probability of every word in every class that it is asked for."""
+        own = self.dish_customers - sizes.discount * self.dish_tables
+        passed_on = sizes.new_table()[self.dish_class] * self.word_chance(sizes)[self.dish_word]
+        return (own + passed_on) / (STRENGTH + sizes.customers[self.dish_class])
+
+    def sweep(self, sizes: Sizes, context_tables: np.ndarray, rng: np.random.Generator) -> None:
+        word_chance = self.word_chance(sizes)[self.dish_word]
+        weight = (STRENGTH + sizes.pair_discount * context_tables[self.context]) * self.dish_chance(sizes)[self.dish]
+        self.tables = seat(self.n, weight, sizes.pair_discount, rng)
+        self._seat_parents(
+            lambda customers: seat(customers, sizes.new_table()[self.dish_class] * word_chance, sizes.discount, rng),
+            lambda customers: seat(customers, np.full(len(customers), sizes.parent_new()), sizes.parent_discount, rng),
+        )
 
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ending, customers, row = _columns(batch)
-            if sizes is None:
-                tables = np.ones(len(row))
-                parent, parent_tables = np.bincount(row, minlength=batch.num_rows).astype(float), np.ones(batch.num_rows)
+    def chance(self, sizes: Sizes, context_customers: np.ndarray, context_tables: np.ndarray) -> np.ndarray:
+        """Probability of every pair's word after the word before."""
+        passed_on = (STRENGTH + sizes.pair_discount * context_tables[self.context]) * self.dish_chance(sizes)[self.dish]
+        return (self.n - sizes.pair_discount * self.tables + passed_on) / (STRENGTH + context_customers[self.context])
+
+    def measure(self) -> list[float]:
+        few = [np.count_nonzero(x == size) for x in (self.dish_customers, self.word_customers, self.n) for size in (1, 2)]
+        known = np.count_nonzero(self.word_customers)
+        by_class = [np.bincount(self.dish_class, x, CLASSES) for x in (self.dish_customers, self.dish_tables)]
+        return np.concatenate([*by_class, [self.word_customers.sum(), self.word_tables.sum(), known, self.n.sum()], few]).tolist()
+
+    def save(self, sweep: int) -> pa.Table:
+        """The seats, what this part adds to the sizes of contexts (by place), and to those of classes."""
+        rows = [
+            (self.number, f"{name} {sweep}", 0, x.astype(np.int32).tobytes(), None)
+            for name, x in (("tables", self.tables), ("dish", self.dish_tables), ("word", self.word_tables))
+        ]
+        sent = {"contexts": self.contexts, f"held {sweep}": np.bincount(self.context, self.tables).astype(np.float32)}
+        if not sweep:
+            sent["guests"] = np.bincount(self.context, self.n).astype(np.float32)
+        places, cuts = np.unique(self.place[self.by_place], return_index=True)
+        for name, values in sent.items():
+            cut = _cut(values[self.by_place], np.append(cuts, len(self.contexts))).to_pylist()
+            rows += [(place, f"send {name}", self.number, data, None) for place, data in zip(places.tolist(), cut)]
+        rows.append((self.number, "sums", 0, None, self.measure()))
+        return pa.table([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.int64(), pa.binary(), pa.list_(pa.float64())))],
+                        ["part", "name", "number", "data", "sums"])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """Add up the sizes of the contexts of one place and answer every part in the order in which it asked."""
+    place = rows.column("part")[0]
+    rows = rows.sort_by("number")
+    named = lambda name: rows.filter(pc.equal(rows.column("name"), name))
+    asked = named("send contexts")
+    _, context = np.unique(_joined(asked.column("data"), np.int64), return_inverse=True)
+    cuts = np.append(0, np.cumsum([len(x) // 8 for x in asked.column("data").to_pylist()]))
+    answers = []
+    for name in set(rows.column("name").to_pylist()) - {"send contexts"}:
+        total = np.bincount(context, _joined(named(name).column("data"), np.float32))[context].astype(np.float32)
+        number = pa.array([place.as_py()] * asked.num_rows, pa.int64())
+        label = pa.array([name.removeprefix("send ")] * asked.num_rows)
+        answers.append(pa.table([asked.column("number").cast(pa.int32()), label, number, _cut(total, cuts)], ["part", "name", "number", "data"]))
+    return pa.concat_tables(answers)
+
+
+def learn_chances(pairs: DataFrame, parts: int, save) -> tuple[DataFrame, Sizes]:
+    """``part, piece, word, before, ending, chance, total`` of all pairs, in the order of ``pairs``, and the last sizes."""
+    arrays = pairs.where("part >= 0").select("part", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col("piece").alias("number"), F.col(name).alias("data")) for name in PAIR_TYPES
+    ])))
+
+    def sit(k: int, before: Sizes | None):
+        def work(rows: pa.Table) -> pa.Table:
+            part = Part(rows, parts)
+            if before is None:
+                part.share_table()
             else:
-                tables, parent, parent_tables = _sweep(batch, sizes, number)
-            offsets = batch.column("seats").offsets.to_numpy()
-            seats = pa.StructArray.from_arrays([pa.array(ending.astype(np.int16)), pa.array(customers), pa.array(tables)], ["class", "n", "tables"])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("word"), batch.column("total"), pa.array(parent), pa.array(parent_tables),
-                pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), seats),
-            ], ["word", "total", "parent", "parent_tables", "seats"])
-
-    return words.mapInArrow(
-        work, "word long, total long, parent double, parent_tables double, seats array<struct<class:smallint,n:double,tables:double>>"
-    )
-
-
-def _measure(words: DataFrame) -> Sizes:
-    """The sizes of the classes' restaurants and of their parent."""
-    customers, tables, ones, twos = np.zeros(CLASSES), np.zeros(CLASSES), 0, 0
-    seats = words.select(F.inline("seats")).groupBy("class")
-    for r in seats.agg(F.sum("n"), F.sum("tables"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).collect():
-        customers[r[0]], tables[r[0]] = r[1], r[2]
-        ones, twos = ones + r[3], twos + r[4]
-    parent = F.col("parent")
-    r = words.agg(F.sum(parent), F.sum("parent_tables"), F.count("*"), F.count_if(parent == 1), F.count_if(parent == 2)).first()
-    return Sizes(customers, tables, r[0] or 0.0, r[1] or 0.0, r[2], _discount(ones, twos), _discount(r[3], r[4]))
-
-
-def _by_class(values: np.ndarray) -> Column:
-    return F.get(F.array(*[F.lit(float(x)) for x in values]), F.col("class").cast("int"))
-
-
-def _views(words: DataFrame, sizes: Sizes, number: int) -> DataFrame:
-    """``word, total``, the parent's probability of the word, and what each class adds to its share of that."""
-    own = F.map_from_entries(F.transform("seats", lambda s: F.struct(s["class"], s["n"] - sizes.discount * s["tables"])))
-    parent = sizes.parent_probability(F.col("parent"), F.col("parent_tables"))
-    return words.select("word", "total", parent.alias(f"parent_{number}"), own.alias(f"own_{number}"))
+                part.recall(k - 1)
+                part.sweep(before, part.of_context(f"held {k - 1}"), np.random.default_rng([k, part.number]))
+            return part.save(k)
+
+        return work
+
+    seats, contexts, sizes = [], [], []
+    for k in range(SWEEPS):
+        known = arrays if not k else arrays.unionByName(seats[-1]).unionByName(contexts[-1])
+        done = save(known.groupBy("part").applyInArrow(sit(k, sizes[-1] if k else None), f"{ARRAYS}, sums array<double>"), "seats")
+        sums = np.zeros(2 * CLASSES + 10)
+        for r in done.where("name = 'sums'").select(F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x")).collect():
+            sums[r[0]] = r[1]
+        sizes.append(Sizes.of(sums))
+        done = done.drop("sums")
+        seats.append(done.where("name != 'sums' and name not like 'send %'"))
+        contexts.append(save(done.where("name like 'send %'").groupBy("part").applyInArrow(_add_up, ARRAYS), "contexts"))
 
+    kept = range(SWEEPS - KEPT_SWEEPS, SWEEPS)
 
-def _class_chance(sizes: Sizes, number: int) -> Column:
-    """Probability of a word, known or not, in ``class`` after a sweep."""
-    unknown = F.lit(float(sizes.parent_new() / (STRENGTH + sizes.parent_customers)))
-    own = F.coalesce(F.col(f"own_{number}")[F.col("class")], F.lit(0.0)) * _by_class(1 / (STRENGTH + sizes.customers))
-    return own + _by_class(sizes.back_off()) * F.coalesce(f"parent_{number}", unknown)
+    def predict(rows: pa.Table) -> pa.Table:
+        part = Part(rows, parts)
+        guests, chance = part.of_context("guests"), np.zeros(len(part.n))
+        for k in kept:
+            part.recall(k)
+            chance += part.chance(sizes[k], guests, part.of_context(f"held {k}")) / len(kept)
+        total = np.bincount(part.word, part.n)[part.word].astype(np.int64)
+        pieces = rows.filter(pc.equal(rows.column("name"), "word")).sort_by("number")
+        cuts = np.append(0, np.cumsum([len(x) // 8 for x in pieces.column("data").to_pylist()]))
+        columns = _cut(chance[part.row].astype(np.float32), cuts), _cut(total[part.row], cuts)
+        return pa.table([pieces.column("part"), pieces.column("number"), *columns], ["part", "piece", "chance", "total"])
+
+    known = arrays.unionByName(contexts[0].where("name = 'guests'"))
+    for k in kept:
+        known = known.unionByName(seats[k]).unionByName(contexts[k].where(F.col("name") == f"held {k}"))
+    return save(known.groupBy("part").applyInArrow(predict, "part int, piece long, chance binary, total binary"), "chances"), sizes[-1]
 
 
-def _seat_pairs(pairs: DataFrame, discount: float, number: int) -> DataFrame:
-    """``word, before, class, more``: tables beyond the first that repeated pairs open; ``pairs`` has ``n`` and a new table's ``weight``."""
+def _add_texts(pairs: DataFrame, sizes: Sizes) -> DataFrame:
+    """``slice, text, known, score, base``: what the pairs of each row add to every text."""
+    norm = np.log10(sizes.n_tokens + 0.5 * (sizes.words + 1))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rng = np.random.default_rng([number, batch.num_rows, int(batch.column("word")[0].as_py()) & 0xFFFFFFFF])
-            more = seat(batch.column("n").to_numpy().astype(float), batch.column("weight").to_numpy(), discount, rng) - 1
-            at = np.flatnonzero(more)
-            kept = batch.select(["word", "before", "class"]).take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(more[at].astype(np.int64))], ["word", "before", "class", "more"])
-
-    return pairs.select("word", "before", "class", "n", "weight").mapInArrow(work, "word long, before long, class short, more long")
-
-
-@dataclass
-class Model:
-    """Predictions of all pairs, contexts and words in tables, and those of the commonest pairs in arrays sorted by pair."""
-
-    pairs: DataFrame  # word, before, total, chance
-    contexts: DataFrame  # before, and what it leaves to its class after each kept sweep
-    words: DataFrame
-    sizes: dict[int, Sizes]  # by kept sweep
-    common: np.ndarray
-    totals: np.ndarray
-    scores: np.ndarray  # log10
-    n_tokens: int
-    n_words: int
-
-
-def _backed_off(pairs: DataFrame, contexts: DataFrame, words: DataFrame, sizes: dict[int, Sizes]) -> DataFrame:
-    """``pairs`` with the word's ``total`` and the probability ``backed`` that its context leaves to it through the class."""
-    joined = pairs.join(contexts, "before", "left").join(words, "word", "left")
-    chance = sum((F.coalesce(f"left_{k}", F.lit(1.0)) * _class_chance(s, k) for k, s in sizes.items()), F.lit(0.0)) / len(sizes)
-    return joined.withColumn("backed", chance)
+            for row in range(batch.num_rows):
+                data = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
+                seen, total = np.frombuffer(data["seen"], np.int64), np.frombuffer(data["total"], np.int64)
+                slices, number = _slices_of(data["slices"])
+                texts, text = np.unique(number << 16 | np.frombuffer(data["texts"], np.uint16), return_inverse=True)
+                score = np.log10(np.frombuffer(data["chance"], np.float32).astype(float))
+                add = lambda values: np.bincount(text, np.repeat(values, seen))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(slices[texts >> 16]), pa.array((texts & 0xFFFF).astype(np.int32)),
+                    pa.array(add(total > 0).astype(np.int64)), pa.array(add(score)), pa.array(add(np.log10(total + 0.5) - norm)),
+                ], ["slice", "text", "n_known", "score", "base_score"])
+
+    return pairs.select("seen", "texts", "slices", "chance", "total").mapInArrow(
+        work, "slice long, text int, n_known long, score double, base_score double"
+    )
 
 
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """Learn from all texts; NULL is an empty text, and without texts every word is unknown.
+def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key, n_tokens, n_known, train_tokens, score, base_score`` of every text, learning from the rows where ``learn`` is true.
 
-    Each step writes its result, so its shuffle files are dropped at once.
+    ``score`` is the log10 probability of the text's words and its end under
+    the model; ``base_score`` is that under add-half smoothed word counts, for
+    comparison; ``n_known`` counts the tokens that training texts have, and
+    ``train_tokens`` all tokens of those texts. NULL and empty texts are just an
+    end. Repeated rows are scored each time; other columns are left out. An empty
+    table gives an empty one, and without texts to learn from every word is
+    unknown. Tables made on the way are removed, but for the result's own.
     """
     spark = docs.sparkSession
+    passing: list[str] = []
+
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        passing.append(storage.new_scratch_path(spark, name))
+        rows.write.parquet(passing[-1], compression="zstd")
+        return spark.read.parquet(passing[-1])
+
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, "true")
+    spark.conf.set(DROP_SHUFFLES, "true")  # each step writes its result
     try:
-        return _train(docs, text)
+        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        parts = max(LEAST_PARTS, n_bytes // PART_BYTES)
+        pairs = save(count_pairs(docs, parts), "pairs")
+        chances, sizes = learn_chances(pairs, parts, save)
+        added = _add_texts(pairs.join(chances, ["part", "piece"]), sizes)
+        texts = pairs.where("part < 0").select("slice", F.posexplode(F.arrays_zip("keys", "sizes")).alias("text", "of"))
+        texts = texts.select("slice", "text", F.col("of.keys").alias("key"), F.col("of.sizes").alias("n_tokens"))
+        scores = added.unionByName(texts, allowMissingColumns=True).groupBy("slice", "text").agg(
+            F.max("key").alias(key), *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "score", "base_score")]
+        )
+        train_tokens = F.lit(int(sizes.n_tokens)).cast("long").alias("train_tokens")
+        result = save(scores.select(key, "n_tokens", "n_known", train_tokens, "score", "base_score"), "scores")
+        passing.pop()
+        return result
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-
-
-def _train(docs: DataFrame, text: str) -> Model:
-    spark = docs.sparkSession
-    passing: list[tuple[str, str]] = []
-
-    def save(rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
-        path = storage.new_scratch_path(spark, name)
-        rows.write.parquet(path)
-        if not keep:
-            passing.append((name, path))
-        return spark.read.parquet(path)
-
-    def release(*names: str) -> None:
-        """Remove the tables saved under ``names`` once nothing reads them any more."""
-        for name, path in [saved for saved in passing if saved[0] in names]:
+        for path in passing:
             storage.remove_own(spark, path)
-            passing.remove((name, path))
-
-    pairs = save(_count(docs.select(F.col(text).alias("text"))), "pairs")
-    n = F.col("n")
-    n_tokens, ones, twos = pairs.agg(F.coalesce(F.sum(n), F.lit(0)), F.count_if(n == 1), F.count_if(n == 2)).first()
-    discount = _discount(ones, twos)
-    contexts = save(pairs.groupBy("before").agg(F.sum(n).alias("customers"), F.count("*").alias("tables")), "contexts")
-    levels = save(pairs.groupBy("word", "class").agg(F.count("*").alias("n"), F.sum(n).alias("total")), "levels")
-    words = save(_seat_words(levels, None, 0), "words")
-    sizes, seated = {0: _measure(words)}, {}
-    views = {0: _views(words, sizes[0], 0)}
-    for k in range(1, SWEEPS):
-        tables = contexts.select("before", "tables")
-        if k > 1:
-            tables = tables.unionByName(seated[k - 1].select("before", F.col("more").alias("tables"))).groupBy("before").agg(F.sum("tables").alias("tables"))
-        weight = (STRENGTH + discount * F.col("tables")) * _class_chance(sizes[k - 1], k - 1)
-        repeated = pairs.where(n > 1).join(tables, "before").join(views[k - 1], "word").withColumn("weight", weight)
-        seated[k] = save(_seat_pairs(repeated, discount, k), "seated")
-        opened = seated[k].select("word", "class", F.col("more").alias("n"), F.lit(0).cast("long").alias("total"))
-        words = save(_seat_words(levels.unionByName(opened), sizes[k - 1], k), "words")
-        sizes[k] = _measure(words)
-        views[k] = _views(words, sizes[k], k)
-
-    kept = range(SWEEPS - KEPT_SWEEPS, SWEEPS)
-    sizes = {k: sizes[k] for k in kept}
-    words = views[kept[0]]
-    for k in kept[1:]:
-        words = words.join(views[k].drop("total"), "word")
-    words = save(words, "predicted-words", keep=True)
-    release("levels", "words")
-    more = [seated[k].select("word", "before", F.col("more").alias(f"more_{k}")) for k in kept]
-    for k, one in zip(kept, more):
-        opened = one.groupBy("before").agg(F.sum(f"more_{k}").alias(f"more_{k}"))
-        contexts = contexts.join(opened, "before", "left")
-    size = STRENGTH + F.col("customers")
-    left = [((STRENGTH + discount * (F.col("tables") + F.coalesce(f"more_{k}", F.lit(0)))) / size).alias(f"left_{k}") for k in kept]
-    contexts = save(contexts.select("before", "customers", *left), "predicted-contexts", keep=True)
-    # A pair's customers less the discount of its tables, on average over the kept sweeps.
-    own = pairs.select("word", "before", "class", "n", (n - discount).alias("own"))
-    repeated = own.where(n > 1)
-    for k in kept:
-        less = (-discount / len(kept) * F.col("more")).alias("own")
-        repeated = repeated.unionByName(seated[k].select("word", "before", "class", F.lit(0).cast("long").alias("n"), less))
-    repeated = repeated.groupBy("word", "before", "class").agg(F.sum("n").alias("n"), F.sum("own").alias("own"))
-    own = own.where(n == 1).unionByName(repeated)
-    chance = F.col("backed") + F.col("own") / (STRENGTH + F.col("customers"))
-    pairs = save(_backed_off(own, contexts, words, sizes).select("word", "before", "n", "total", chance.alias("chance")), "predicted-pairs", keep=True)
-    release("pairs", "contexts", "seated")
-
-    often = F.least("n", F.lit(MOST_COUNTED))
-    least, room = MOST_COUNTED + 1, COMMON
-    for r in sorted(pairs.groupBy(often.alias("n")).count().collect(), reverse=True):
-        room -= r[1]
-        if room < 0:
-            break
-        least = r[0]
-    common = pairs.where(often >= least).select("word", "before", "total", "chance").toArrow().combine_chunks()
-    key = _pair(common.column("word").to_numpy(), common.column("before").to_numpy())
-    order = np.argsort(key)
-    return Model(
-        pairs.drop("n"), contexts.drop("customers"), words, sizes, key[order], common.column("total").to_numpy()[order],
-        np.log10(common.column("chance").to_numpy()[order]), int(n_tokens), int(sizes[kept[-1]].words),
-    )
-
-
-def predict(pairs: DataFrame, model: Model) -> DataFrame:
-    """Add ``total``, the count of the word in the training texts, and ``chance``, its probability after the word before.
-
-    ``pairs`` has ``word, before, class`` as ``tokens`` gives them; rows with a negative class pass through.
-    """
-    spark = pairs.sparkSession
-    looked_up = storage.new_scratch_path(spark, "looked-up")
-    pairs.join(model.pairs, ["word", "before"], "left").write.parquet(looked_up)
-    found = spark.read.parquet(looked_up)
-    new = F.col("chance").isNull() & (F.col("class") >= 0)
-    backed = _backed_off(found.where(new).drop("total", "chance"), model.contexts, model.words, model.sizes)
-    return found.where(~new).unionByName(backed.withColumnRenamed("backed", "chance").select(*found.columns))
-
-
-def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, n_tokens, n_known, score, base_score`` of every text.
-
-    ``score`` is the log10 probability of the text's words and its end under
-    the model; ``base_score`` is that under add-half smoothed word counts, for
-    comparison; ``n_known`` counts the tokens that training texts have. NULL
-    and empty texts are just an end. Repeated rows are scored each time; other
-    columns are left out.
-    """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.col(text).alias("text"))
-    common = docs.sparkSession.sparkContext.broadcast((model.common, np.log10(model.totals + 0.5), model.scores))
-
-    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, base, scores = common.value
-        for part in text_slices(batches, "text", SLICE_BYTES):
-            word, before, ending, text_number = tokens(part.column("text").to_pylist())
-            pair = _pair(word, before)
-            at = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
-            found = pairs[at] == pair if len(pairs) else np.zeros(len(word), bool)
-            size = part.num_rows
-            total = lambda values: np.bincount(text_number[found], values, size).astype(float)
-            row = part.column("row").to_numpy()
-            # A row per text, spread by its number, which is no word's hash; then one for every rarer pair.
-            yield pa.RecordBatch.from_arrays([
-                part.column("row"), part.column("key"), pa.array(row * 2 + 1), pa.array(row), pa.array(np.full(size, -1, np.int16)),
-                pa.array(np.bincount(text_number, minlength=size)), pa.array(total(None).astype(np.int64)),
-                pa.array(total(scores[at[found]])), pa.array(total(base[at[found]])),
-            ], names)
-            rare = ~found
-            size = int(rare.sum())
-            yield pa.RecordBatch.from_arrays([
-                pa.array(row[text_number[rare]]), pa.nulls(size, part.column("key").type), pa.array(word[rare]), pa.array(before[rare]),
-                pa.array(ending[rare].astype(np.int16)), *(pa.nulls(size, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
-            ], names)
-
-    names = ["row", "key", "word", "before", "class", "n_tokens", "n_known", "score", "base"]
-    kind = rows.schema["key"].dataType.simpleString()
-    parts = rows.mapInArrow(
-        work, f"row long, key {kind}, word long, before long, class short, n_tokens long, n_known long, score double, base double"
-    )
-    rare = F.col("class") >= 0
-    norm = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
-    return (
-        predict(parts, model)
-        .groupBy("row")
-        .agg(
-            F.max("key").alias(key),
-            F.max("n_tokens").alias("n_tokens"),
-            F.sum(F.when(rare, F.col("total").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-            F.sum(F.when(rare, F.log10(F.coalesce("total", F.lit(0)) + 0.5)).otherwise(F.col("base"))).alias("base"),
-            F.sum(F.when(rare, F.log10("chance")).otherwise(F.col("score"))).alias("score"),
-        )
-        .select(key, "n_tokens", "n_known", "score", (F.col("base") - norm * F.col("n_tokens")).alias("base_score"))
-    )

@@ -101,8 +101,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of all documents under a word model learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = in_fold(F.col("doc_id"), 5, 1)
-    model = pitman_yor.train(docs.where(~held_out))
-    return pitman_yor.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return pitman_yor.score(docs, ~held_out).withColumn("held_out", held_out)
 
 
 def coded_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,37 +69,67 @@ def test_near_vectors(spark, monkeypatch, bucket, block):
 
 def test_word_model(spark):
     texts = ["the cat sat on the mat", "The dog sat on the log", None, "", "the cat sat", "wholly unknown words"]
-    df = spark.createDataFrame(list(enumerate(texts * 3)), "doc_id long, text string")
-    train = df.where(F.col("doc_id") % 6 < 5)
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts * 3)], "doc_id long, text string, n_tokens string")
+    learn = F.col("doc_id") % 6 < 5
 
     def words(t):
         return [*(t or "").lower().split(), ""]
 
     counts = Counter(w for t in texts[:5] * 3 for w in words(t))
-    model = pitman_yor.train(train)
     total = sum(counts.values())
-    assert (model.n_tokens, model.n_words) == (total, len(counts))
-    for r in pitman_yor.score(df, model).collect():
+    scored = pitman_yor.score(df, learn).collect()
+    assert sorted(r.doc_id for r in scored) == list(range(18))
+    for r in scored:
         own = words(texts[r.doc_id % 6])
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
-        assert abs(r.base_score - base) < 1e-6 and (r.n_tokens, r.n_known) == (len(own), sum(w in counts for w in own))
-        assert r.score < 0
-    assert pitman_yor.score(df.where("false"), model).collect() == []
-    nothing = pitman_yor.score(df, pitman_yor.train(df.where("false"))).collect()
+        assert abs(r.base_score - base) < 1e-6 and r.score < 0
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in counts for w in own), total)
+    assert pitman_yor.score(df.where("false"), learn).collect() == []
+    nothing = pitman_yor.score(df, F.lit(None).cast("boolean")).collect()
     assert len(nothing) == df.count() and all(r.n_known == 0 and math.isfinite(r.score) for r in nothing)
-    # After every word, and after an unknown one, the probabilities of the known words and an unknown one add up to 1.
-    word, before, ending, _ = pitman_yor.tokens([t for t in texts])
-    known = sorted({*word[np.isin(word, pitman_yor.tokens(texts[:5])[0])].tolist(), 1})
-    contexts = {*zip(before.tolist(), ending.tolist())}
-    pairs = [(w, b, c) for w in known for b, c in contexts]
-    chances = pitman_yor.predict(spark.createDataFrame(pairs, "word long, before long, class short"), model)
-    sums = [r[0] for r in chances.groupBy("before").agg(F.sum("chance")).select("sum(chance)").collect()]
-    assert len(sums) == len(contexts) and np.allclose(sums, 1, atol=1e-6)
-
-
-def test_word_model_learns_which_word_follows(spark, monkeypatch):
-    monkeypatch.setattr(pitman_yor, "COMMON", 2)  # most pairs are joined
+
+
+def test_word_model_chances_add_up_to_one(spark, scratch):
+    learned = ["the cat sat on the mat", "the dog sat on the log", "", "the cat sat on the cat"] * 3
+    known = sorted({w for t in learned for w in t.split()})
+    # Every known word, an end and one unknown word after every known and one unknown word.
+    asked = [f"{before} {word}" for before in [*known, "new"] for word in [*known, "other"]]
+    df = spark.createDataFrame([(i, t, i < len(learned)) for i, t in enumerate(learned + asked)], "key long, text string, learn boolean")
+
+    def save(rows, name, number=iter(range(99))):
+        path = f"{scratch}/{name}-{next(number)}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    pairs = save(pitman_yor.count_pairs(df, 3), "pairs")
+    chances, _ = pitman_yor.learn_chances(pairs, 3, save)
+    found = {}
+    for r in pairs.join(chances, ["part", "piece"]).collect():
+        arrays = [np.frombuffer(r[name], kind).tolist() for name, kind in [*pitman_yor.PAIR_TYPES.items(), ("chance", np.float32)]]
+        found.update({(word, before, ending): chance for word, before, ending, _, chance in zip(*arrays)})
+    # After the start of a text, too, come all known words, an unknown one and an end.
+    sums = Counter()
+    for (_, before, ending), chance in found.items():
+        sums[before, ending] += chance
+    complete = [s for context, s in sums.items() if sum(c[1:] == context for c in found) == len(known) + 2]
+    assert len(complete) == len(known) + 1 and np.allclose(complete, 1, atol=1e-5)
+
+
+def test_word_model_learns_which_word_follows(spark):
     # Both first words end alike, so that only the whole word tells what follows.
     df = spark.createDataFrame([(0, "bold cat"), (1, "cold dog")] * 30 + [(2, "bold dog"), (3, "cold cat")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in pitman_yor.score(df, pitman_yor.train(df.where("doc_id < 2"))).collect()}
+    scores = {r.doc_id: r.score for r in pitman_yor.score(df, F.col("doc_id") < 2).collect()}
     assert min(scores[0], scores[1]) > max(scores[2], scores[3]) + 1
+
+
+def test_word_model_deals_frequent_words_and_pairs_to_pieces(spark, monkeypatch):
+    """Frequent words in many slices score as they do in one."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(["so"] * 40 + rng.integers(0, 50, 40).astype(str).tolist()) for _ in range(60)] + ["so " * 100_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    whole = {r.doc_id: r for r in pitman_yor.score(df, F.col("doc_id") % 5 > 0).collect()}
+    monkeypatch.setattr(pitman_yor, "SLICE_BYTES", 500)
+    monkeypatch.setattr(pitman_yor, "LEAST_PARTS", 20)
+    for r in pitman_yor.score(df, F.col("doc_id") % 5 > 0).collect():
+        assert r[:4] == whole[r.doc_id][:4] and math.isclose(r.base_score, whole[r.doc_id].base_score, rel_tol=1e-9)
+        assert math.isclose(r.score, whole[r.doc_id].score, rel_tol=0.02)
