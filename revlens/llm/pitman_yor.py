@@ -31,7 +31,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.columns import text_slices
@@ -43,8 +43,8 @@ KEPT_SWEEPS = 3
 STRENGTH = 1.0
 SLICE_BYTES = 8 << 20
 SLICE_TEXTS = 1 << 16  # texts are numbered in 16 bits
-PART_BYTES = 16 << 20  # of text, on average
-LEAST_PARTS = 8
+PART_BYTES = 8 << 20  # of text, on average
+LEAST_PARTS = 16
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 CONTEXT = (1 << 40) - 1
@@ -333,7 +333,25 @@ def _add_up(rows: pa.Table) -> pa.Table:
     return pa.concat_tables(answers)
 
 
-def learn_chances(pairs: DataFrame, parts: int, save) -> tuple[DataFrame, Sizes]:
+class Tables:
+    """Tables written on the way, to be removed by name once they have been read."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def save(self, rows: DataFrame, name: str) -> DataFrame:
+        path = storage.new_scratch_path(self.spark, name)
+        self.paths.append((name, path))
+        rows.write.parquet(path, compression="zstd")
+        return self.spark.read.parquet(path)
+
+    def release(self, *names: str) -> None:
+        for name, path in [saved for saved in self.paths if saved[0] in names]:
+            storage.remove_own(self.spark, path)
+            self.paths.remove((name, path))
+
+
+def learn_chances(pairs: DataFrame, parts: int, tables: Tables) -> tuple[DataFrame, Sizes]:
     """``part, piece, word, before, ending, chance, total`` of all pairs, in the order of ``pairs``, and the last sizes."""
     arrays = pairs.where("part >= 0").select("part", F.inline(F.array(*[
         F.struct(F.lit(name).alias("name"), F.col("piece").alias("number"), F.col(name).alias("data")) for name in PAIR_TYPES
@@ -354,14 +372,15 @@ def learn_chances(pairs: DataFrame, parts: int, save) -> tuple[DataFrame, Sizes]
     seats, contexts, sizes = [], [], []
     for k in range(SWEEPS):
         known = arrays if not k else arrays.unionByName(seats[-1]).unionByName(contexts[-1])
-        done = save(known.groupBy("part").applyInArrow(sit(k, sizes[-1] if k else None), f"{ARRAYS}, sums array<double>"), "seats")
+        done = tables.save(known.groupBy("part").applyInArrow(sit(k, sizes[-1] if k else None), f"{ARRAYS}, sums array<double>"), "seated")
         sums = np.zeros(2 * CLASSES + 10)
         for r in done.where("name = 'sums'").select(F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x")).collect():
             sums[r[0]] = r[1]
         sizes.append(Sizes.of(sums))
         done = done.drop("sums")
-        seats.append(done.where("name != 'sums' and name not like 'send %'"))
-        contexts.append(save(done.where("name like 'send %'").groupBy("part").applyInArrow(_add_up, ARRAYS), "contexts"))
+        seats.append(tables.save(done.where("name != 'sums' and name not like 'send %'"), "seats"))
+        contexts.append(tables.save(done.where("name like 'send %'").groupBy("part").applyInArrow(_add_up, ARRAYS), "contexts"))
+        tables.release("seated")
 
     kept = range(SWEEPS - KEPT_SWEEPS, SWEEPS)
 
@@ -380,7 +399,9 @@ def learn_chances(pairs: DataFrame, parts: int, save) -> tuple[DataFrame, Sizes]
     known = arrays.unionByName(contexts[0].where("name = 'guests'"))
     for k in kept:
         known = known.unionByName(seats[k]).unionByName(contexts[k].where(F.col("name") == f"held {k}"))
-    return save(known.groupBy("part").applyInArrow(predict, "part int, piece long, chance binary, total binary"), "chances"), sizes[-1]
+    chances = tables.save(known.groupBy("part").applyInArrow(predict, "part int, piece long, chance binary, total binary"), "chances")
+    tables.release("seats", "contexts")
+    return chances, sizes[-1]
 
 
 def _add_texts(pairs: DataFrame, sizes: Sizes) -> DataFrame:
@@ -418,21 +439,15 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
     unknown. Tables made on the way are removed, but for the result's own.
     """
     spark = docs.sparkSession
-    passing: list[str] = []
-
-    def save(rows: DataFrame, name: str) -> DataFrame:
-        passing.append(storage.new_scratch_path(spark, name))
-        rows.write.parquet(passing[-1], compression="zstd")
-        return spark.read.parquet(passing[-1])
-
+    tables = Tables(spark)
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     before = spark.conf.get(DROP_SHUFFLES, "false")
     spark.conf.set(DROP_SHUFFLES, "true")  # each step writes its result
     try:
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         parts = max(LEAST_PARTS, n_bytes // PART_BYTES)
-        pairs = save(count_pairs(docs, parts), "pairs")
-        chances, sizes = learn_chances(pairs, parts, save)
+        pairs = tables.save(count_pairs(docs, parts), "pairs")
+        chances, sizes = learn_chances(pairs, parts, tables)
         added = _add_texts(pairs.join(chances, ["part", "piece"]), sizes)
         texts = pairs.where("part < 0").select("slice", F.posexplode(F.arrays_zip("keys", "sizes")).alias("text", "of"))
         texts = texts.select("slice", "text", F.col("of.keys").alias("key"), F.col("of.sizes").alias("n_tokens"))
@@ -440,10 +455,7 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
             F.max("key").alias(key), *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "score", "base_score")]
         )
         train_tokens = F.lit(int(sizes.n_tokens)).cast("long").alias("train_tokens")
-        result = save(scores.select(key, "n_tokens", "n_known", train_tokens, "score", "base_score"), "scores")
-        passing.pop()
-        return result
+        return tables.save(scores.select(key, "n_tokens", "n_known", train_tokens, "score", "base_score"), "scores")
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-        for path in passing:
-            storage.remove_own(spark, path)
+        tables.release("pairs", "seated", "seats", "contexts", "chances")

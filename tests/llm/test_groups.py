@@ -89,20 +89,16 @@ def test_word_model(spark):
     assert len(nothing) == df.count() and all(r.n_known == 0 and math.isfinite(r.score) for r in nothing)
 
 
-def test_word_model_chances_add_up_to_one(spark, scratch):
+def test_word_model_chances_add_up_to_one(spark):
     learned = ["the cat sat on the mat", "the dog sat on the log", "", "the cat sat on the cat"] * 3
     known = sorted({w for t in learned for w in t.split()})
     # Every known word, an end and one unknown word after every known and one unknown word.
     asked = [f"{before} {word}" for before in [*known, "new"] for word in [*known, "other"]]
     df = spark.createDataFrame([(i, t, i < len(learned)) for i, t in enumerate(learned + asked)], "key long, text string, learn boolean")
 
-    def save(rows, name, number=iter(range(99))):
-        path = f"{scratch}/{name}-{next(number)}"
-        rows.write.parquet(path)
-        return spark.read.parquet(path)
-
-    pairs = save(pitman_yor.count_pairs(df, 3), "pairs")
-    chances, _ = pitman_yor.learn_chances(pairs, 3, save)
+    tables = pitman_yor.Tables(spark)
+    pairs = tables.save(pitman_yor.count_pairs(df, 3), "pairs")
+    chances, _ = pitman_yor.learn_chances(pairs, 3, tables)
     found = {}
     for r in pairs.join(chances, ["part", "piece"]).collect():
         arrays = [np.frombuffer(r[name], kind).tolist() for name, kind in [*pitman_yor.PAIR_TYPES.items(), ("chance", np.float32)]]
