@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,46 @@ def test_word_model_deals_frequent_words_and_pairs_to_pieces(spark, monkeypatch)
     for r in pitman_yor.score(df, F.col("doc_id") % 5 > 0).collect():
         assert r[:4] == whole[r.doc_id][:4] and math.isclose(r.base_score, whole[r.doc_id].base_score, rel_tol=1e-9)
         assert math.isclose(r.score, whole[r.doc_id].score, rel_tol=0.02)
+
+
+def test_word_model_matches_plain_restaurants():
+    """Chances when all who eat the same share a table, against sums over plain lists of customers."""
+    rng = np.random.default_rng(4)
+    pairs = Counter(zip(rng.integers(0, 12, 150).tolist(), rng.integers(0, 9, 150).tolist()))  # of a word and the one before
+    pairs[12, 0] = 0  # asked for, but never learned
+    arrays = {"word": [w for w, _ in pairs], "before": [b for _, b in pairs], "ending": [b % 3 for _, b in pairs], "n": list(pairs.values())}
+    data = [np.array(values, pitman_yor.PAIR_TYPES[name]).tobytes() for name, values in arrays.items()]
+    part = pitman_yor.Part(pa.table({"part": [0] * 4, "name": list(arrays), "number": [0] * 4, "data": data}), 1)
+    part.share_table()
+    sizes = pitman_yor.Sizes.of(np.array(part.measure()))
+    found = part.chance(sizes, np.bincount(part.context, part.n), np.bincount(part.context, part.tables))[part.row]
+
+    classes, parent = Counter(), Counter()
+    for (word, before), n in pairs.items():
+        classes[word, before % 3] += n > 0
+    for (word, _), n in classes.items():
+        parent[word] += n > 0
+
+    def chance(own, everyone, discount, passed_on):
+        new_table = pitman_yor.STRENGTH + discount * sum(n > 0 for n in everyone)
+        return (own - discount * (own > 0) + new_table * passed_on) / (pitman_yor.STRENGTH + sum(everyone))
+
+    for ((word, before), n), value in zip(pairs.items(), found):
+        top = chance(parent[word], list(parent.values()), sizes.parent_discount, 1 / 13)  # twelve known words and an unknown one
+        same_class = [m for (_, ending), m in classes.items() if ending == before % 3]
+        middle = chance(classes[word, before % 3], same_class, sizes.discount, top)
+        assert value == pytest.approx(chance(n, [m for (_, b), m in pairs.items() if b == before], sizes.pair_discount, middle))
+
+
+def test_seating_follows_chances_worked_out_one_by_one():
+    customers, weight, discount = 12, 1.5, 0.6
+    chances = {1: 1.0}  # by number of tables
+    for seated in range(1, customers):
+        after = Counter()
+        for tables, p in chances.items():
+            new = weight / (weight + seated - discount * tables)
+            after[tables + 1] += p * new
+            after[tables] += p * (1 - new)
+        chances = after
+    opened = pitman_yor.seat(np.full(100_000, float(customers)), np.full(100_000, weight), discount, np.random.default_rng(6))
+    assert all(abs((opened == tables).mean() - p) < 0.01 for tables, p in chances.items())

@@ -86,3 +86,29 @@ def test_held_out_quality(spark, docs):
     assert quality_model.score(quality_model.measure(odd), model).where("score between 0 and 1").count() == 3
     nothing = quality_model.fit(quality_model.measure(odd).withColumn("quality", F.lit(None).cast("int")), "quality")
     assert quality_model.score(quality_model.measure(odd), nothing).where("score = 0.5").count() == 3
+
+
+def test_scores_match_plain_densities(spark):
+    """The discriminant against densities worked out with whole matrices, for labels that texts hardly tell."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.integers(0, 10 ** (2 + i % 3), 1 + i % 50).astype(str)) + "!?.A"[i % 4] * (i % 5) for i in range(80)]
+    texts += [None, ""]
+    labels = rng.integers(0, 2, len(texts))
+    rows = [(i, t, y, "x") for i, (t, y) in enumerate(zip(texts, labels.tolist()))]
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int, statistics string")
+    model = quality_model.fit(quality_model.measure(df).join(df.select("doc_id", "label"), "doc_id"), "label")
+    scored = quality_model.score(quality_model.measure(df.union(df.limit(5))), model).collect()
+
+    x = np.array(list(map(quality_model.statistics, texts)))
+    classes = [x[labels == label] for label in (0, 1)]
+    common = sum(len(c) * np.cov(c.T, bias=True) for c in classes) / len(x)
+    density = []
+    for c in classes:
+        covariance = (1 - quality_model.SHRINKAGE) * np.cov(c.T, bias=True) + quality_model.SHRINKAGE * common
+        covariance += np.diag(quality_model.RIDGE * (np.diag(common) + quality_model.RIDGE))
+        away = x - c.mean(axis=0)
+        distance = (away * np.linalg.solve(covariance, away.T).T).sum(axis=1)
+        density.append(np.log(len(c) + 1) - (np.linalg.slogdet(covariance)[1] + distance) / 2)
+    expected = 1 / (1 + np.exp(density[0] - density[1]))
+    assert len(scored) == len(rows) + 5 and np.ptp(expected) > 0.3
+    assert all(r.score == pytest.approx(expected[r.doc_id], abs=1e-6) for r in scored)
