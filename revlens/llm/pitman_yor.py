@@ -49,6 +49,7 @@ DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 CONTEXT = (1 << 40) - 1
 PAIR_TYPES = {"word": np.int64, "before": np.uint32, "ending": np.uint8, "n": np.int64}
+ADDED_TYPES = {"text": np.uint16, "n_known": np.int32, "score": np.float64, "base_score": np.float64}
 ARRAYS = "part int, name string, number long, data binary"
 
 
@@ -405,7 +406,7 @@ def learn_chances(pairs: DataFrame, parts: int, tables: Tables) -> tuple[DataFra
 
 
 def _add_texts(pairs: DataFrame, sizes: Sizes) -> DataFrame:
-    """``slice, text, known, score, base``: what the pairs of each row add to every text."""
+    """``slice`` and the packed arrays ``ADDED_TYPES``: what each row of pairs adds to the texts of a slice."""
     norm = np.log10(sizes.n_tokens + 0.5 * (sizes.words + 1))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -416,15 +417,23 @@ def _add_texts(pairs: DataFrame, sizes: Sizes) -> DataFrame:
                 slices, number = _slices_of(data["slices"])
                 texts, text = np.unique(number << 16 | np.frombuffer(data["texts"], np.uint16), return_inverse=True)
                 score = np.log10(np.frombuffer(data["chance"], np.float32).astype(float))
-                add = lambda values: np.bincount(text, np.repeat(values, seen))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(slices[texts >> 16]), pa.array((texts & 0xFFFF).astype(np.int32)),
-                    pa.array(add(total > 0).astype(np.int64)), pa.array(add(score)), pa.array(add(np.log10(total + 0.5) - norm)),
-                ], ["slice", "text", "n_known", "score", "base_score"])
+                added = [np.bincount(text, np.repeat(x, seen)) for x in (total > 0, score, np.log10(total + 0.5) - norm)]
+                cuts = np.append(np.flatnonzero(np.diff(texts >> 16, prepend=-1)), len(texts))
+                columns = [_cut(x.astype(kind), cuts) for x, kind in zip([texts & 0xFFFF, *added], ADDED_TYPES.values())]
+                yield pa.RecordBatch.from_arrays([pa.array(slices[texts[cuts[:-1]] >> 16]), *columns], ["slice", *ADDED_TYPES])
 
-    return pairs.select("seen", "texts", "slices", "chance", "total").mapInArrow(
-        work, "slice long, text int, n_known long, score double, base_score double"
-    )
+    schema = ", ".join(["slice long", *(f"{name} binary" for name in ADDED_TYPES)])
+    return pairs.select("seen", "texts", "slices", "chance", "total").mapInArrow(work, schema)
+
+
+def _sum_up(rows: pa.Table) -> pa.Table:
+    """The scores of one slice's texts, from the row that names them and all that is added to them."""
+    named = pc.is_valid(rows.column("keys"))
+    keys, sizes = (pc.list_flatten(rows.filter(named).column(name)) for name in ("keys", "sizes"))
+    rows = rows.filter(pc.invert(named))
+    text, known, *scores = (_joined(rows.column(name), kind) for name, kind in ADDED_TYPES.items())
+    known, *scores = (np.bincount(text, x, len(keys)) for x in (known, *scores))
+    return pa.table([keys, sizes, known.astype(np.int64), *scores], ["key", "n_tokens", "n_known", "score", "base_score"])
 
 
 def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -449,13 +458,12 @@ def score(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text
         pairs = tables.save(count_pairs(docs, parts), "pairs")
         chances, sizes = learn_chances(pairs, parts, tables)
         added = _add_texts(pairs.join(chances, ["part", "piece"]), sizes)
-        texts = pairs.where("part < 0").select("slice", F.posexplode(F.arrays_zip("keys", "sizes")).alias("text", "of"))
-        texts = texts.select("slice", "text", F.col("of.keys").alias("key"), F.col("of.sizes").alias("n_tokens"))
-        scores = added.unionByName(texts, allowMissingColumns=True).groupBy("slice", "text").agg(
-            F.max("key").alias(key), *[F.sum(name).alias(name) for name in ("n_tokens", "n_known", "score", "base_score")]
+        texts = pairs.where("part < 0").select("slice", "keys", "sizes")
+        scores = added.unionByName(texts, allowMissingColumns=True).groupBy("slice").applyInArrow(
+            _sum_up, f"key {docs.schema['key'].dataType.simpleString()}, n_tokens long, n_known long, score double, base_score double"
         )
         train_tokens = F.lit(int(sizes.n_tokens)).cast("long").alias("train_tokens")
-        return tables.save(scores.select(key, "n_tokens", "n_known", train_tokens, "score", "base_score"), "scores")
+        return tables.save(scores.select(F.col("key").alias(key), "n_tokens", "n_known", train_tokens, "score", "base_score"), "scores")
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
         tables.release("pairs", "seated", "seats", "contexts", "chances")
