@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators.graph import connected_components, pagerank, with_component_sizes
+from revlens.operators.graph import connected_components, fixed_partitions, pagerank, with_component_sizes
 from revlens.operators.joins import broadcast_if_small, hot_keys, skew_join
 from revlens.operators.ranking import top_k, top_k_per_group
 from revlens.operators.sketches import frequent_items
@@ -132,6 +132,14 @@ def _explained(df) -> str:
     return buf.getvalue().lower()
 
 
+def test_iterations_broadcast_only_marked_tables(spark):
+    table = spark.range(10)
+    with fixed_partitions(spark, 2):
+        assert "broadcast" not in _explained(table.join(spark.range(5), "id"))
+        assert "broadcast" in _explained(table.join(F.broadcast(spark.range(5)), "id"))
+    assert "broadcast" in _explained(table.join(spark.range(5), "id"))
+
+
 def test_broadcast_only_when_small(spark):
     assert "broadcast" in _explained(broadcast_if_small(spark.range(10), max_rows=10))
     big = broadcast_if_small(spark.range(100), max_rows=10)
