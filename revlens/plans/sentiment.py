@@ -19,12 +19,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import partitions_for
 from revlens.plans.extracts import SENTIMENT_YEARS, sentiment_input_extracts
 
 # Last review year used for training.
 TRAIN_UNTIL = 2016
 # Size of the hashed feature space (unigrams and bigrams).
 FEATURES = 1 << 18
+# Bytes of text that one task learns from; its features take about five times as much.
+TEXT_PER_TASK = 32_000_000
 
 
 def sentiment_label() -> Column:
@@ -43,18 +46,30 @@ def sentiment_pipeline() -> Pipeline:
     joined = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=FEATURES)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    # Three levels of adding up keep the number of gradients that reach the driver small.
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001, aggregationDepth=3)
     return Pipeline(stages=[words, pairs, joined, tf, idf, lr])
 
 
 def train_sentiment_model(reviews: DataFrame, train_until: int = TRAIN_UNTIL) -> PipelineModel:
-    """Fit the pipeline on labelled reviews up to ``train_until``."""
+    """Fit the pipeline on labelled reviews up to ``train_until``.
+
+    The features of a task's reviews are kept and read again in every iteration,
+    so the reviews are dealt out by the size of their texts, not as the files hold them.
+    """
     train = (
         reviews.where(F.col("reviewYear") <= train_until)
         .select(_text().alias("text"), sentiment_label().alias("label"))
         .where(F.col("label").isNotNull())
     )
-    return sentiment_pipeline().fit(train)
+    return sentiment_pipeline().fit(_dealt(train))
+
+
+def _dealt(texts: DataFrame) -> DataFrame:
+    """``texts`` in even partitions of about ``TEXT_PER_TASK`` bytes; fewer bytes stay where they are."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = partitions_for(size, TEXT_PER_TASK)
+    return texts.repartition(parts) if parts > 1 else texts
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

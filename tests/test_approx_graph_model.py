@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import graph
 from revlens import queries as q
-from revlens.plans import approx, etl, extracts
+from revlens.plans import approx, etl, extracts, sentiment
 from revlens.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
 
 from conftest import data_dir, duck
@@ -172,6 +172,19 @@ def test_sentiment_model_on_held_out_years(spark, folder):
     assert accuracy >= 0.85
 
 
+def test_sentiment_texts_are_dealt_by_size(spark, monkeypatch):
+    class Kept:
+        def fit(self, texts):
+            return texts
+
+    monkeypatch.setattr(sentiment, "sentiment_pipeline", Kept)
+    monkeypatch.setattr(sentiment, "TEXT_PER_TASK", 1000, raising=False)
+    rows = [("", "x" * 99, 5.0, 2015)] * 100
+    reviews = spark.createDataFrame(rows, "summary string, reviewText string, overall double, reviewYear int").coalesce(1)
+    sizes = [len(part) for part in sentiment.train_sentiment_model(reviews).rdd.glom().collect()]
+    assert sum(sizes) == 100 and max(sizes) <= 15
+
+
 def test_also_buy_rank_brute_force(spark):
     odd = data_dir("odd")
     meta = pd.read_parquet(f"{odd}/product_meta.parquet")
