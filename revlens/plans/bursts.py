@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.operators.joins import skew_join
+from revlens.operators.joins import BROADCAST_MAX_ROWS, join_few
 from revlens.plans.etl import CLEAN_TABLES_SQL
 from revlens.plans.reviewers import copied_review_texts, plain_text
 
@@ -70,12 +70,16 @@ def with_suspicions(reviews: DataFrame) -> DataFrame:
 
     ``burst``: written in a burst of its product. ``copied``: its text, of at
     least ``LEAST_COPIED`` characters, was posted by several reviewers.
+
+    Bursts and copied texts are few beside the reviews, so whole reviews stay
+    where they are unless there are very many of either.
     """
     periods = review_bursts(reviews).groupBy("asin").agg(F.collect_list(F.struct("first_day", "last_day")).alias("bursts"))
     copied = copied_review_texts(reviews).where(F.char_length("text") >= LEAST_COPIED)
-    copied = copied.select(F.sha2("text", 256).alias("text_key"), F.lit(True).alias("copied"))
-    keyed = reviews.withColumn("text_key", F.sha2(plain_text(F.col("reviewText")), 256))
-    joined = skew_join(skew_join(keyed, periods, "asin", "left"), copied, "text_key", "left")
+    copied = copied.select(F.unhex(F.sha2("text", 256)).alias("text_key"), F.lit(True).alias("copied"))
+    dated = join_few(reviews, periods, "asin", how="left", max_rows=BROADCAST_MAX_ROWS)
+    keyed = dated.withColumn("text_key", F.unhex(F.sha2(plain_text(F.col("reviewText")), 256)))
+    joined = join_few(keyed, copied, "text_key", how="left", max_rows=BROADCAST_MAX_ROWS)
     in_burst = F.exists("bursts", lambda b: F.col("reviewTime").between(b["first_day"], b["last_day"]))
     reasons = F.array_compact(F.array(F.when(in_burst, "burst"), F.when(F.col("copied"), "copied")))
     return joined.select(*reviews.columns, reasons.alias("reasons"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import BROADCAST_MAX_ROWS, cache_and_count, join_few
 from revlens.plans.etl import CLEAN_TABLES_SQL
 
 
@@ -41,17 +42,18 @@ def plain_text(text: Column) -> Column:
 def copied_review_texts(raw: DataFrame) -> DataFrame:
     """Texts that two or more reviewers posted, but for case and white space.
 
-    Distinct values are taken before they are counted, by a hash of the text,
-    so a text that very many rows share is spread over tasks."""
+    Texts with two reviewers are found first, by a hash of the text; only their
+    reviews are counted, without the text. Distinct values are taken before they
+    are counted, so a text that very many rows share is spread over tasks."""
     posts = raw.select(plain_text(F.col("reviewText")).alias("text"), "reviewerID", "asin", "unixReviewTime").where("text != ''")
-    posts = posts.withColumn("key", F.sha2("text", 256))
-    reviews = posts.groupBy("key", "reviewerID", "asin", "unixReviewTime").agg(F.min("text").alias("text"))
-    by_reviewer = reviews.groupBy("key", "reviewerID").agg(F.min("text").alias("text"), F.count(F.lit(1)).alias("reviews"))
+    posts = posts.withColumn("key", F.unhex(F.sha2("text", 256)))
+    ends = posts.groupBy("key").agg(F.min("text").alias("text"), F.min("reviewerID").alias("first"), F.max("reviewerID").alias("last"))
+    texts, _ = cache_and_count(ends.where("first != last").select("key", "text"))
+    reviews = join_few(posts.drop("text"), texts.select("key"), "key", max_rows=BROADCAST_MAX_ROWS).distinct()
+    by_reviewer = reviews.groupBy("key", "reviewerID").agg(F.count(F.lit(1)).alias("reviews"))
     products = reviews.select("key", "asin").distinct().groupBy("key").agg(F.count("asin").alias("products"))
-    copied = by_reviewer.groupBy("key").agg(
-        F.min("text").alias("text"), F.count("reviewerID").alias("reviewers"), F.sum("reviews").alias("reviews")
-    ).where("reviewers > 1")
-    return copied.join(products, "key").select("text", "reviewers", "products", "reviews")
+    copied = by_reviewer.groupBy("key").agg(F.count("reviewerID").alias("reviewers"), F.sum("reviews").alias("reviews"))
+    return copied.join(products, "key").join(texts, "key").select("text", "reviewers", "products", "reviews")
 
 
 REVIEWER_FIRST_LAST_REVIEW_SQL = CLEAN_TABLES_SQL + """

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators.families import builtin_rules
-from revlens.plans import etl, extracts, jobs, reports
+from revlens.plans import bursts, etl, extracts, jobs, reports
 from revlens.sources import writers
 from revlens.sources.readers import SourceTables, read_products, read_raw_products, read_raw_reviews, read_reviews
 from revlens.sources.schemas import PRODUCT_COLUMNS, REVIEW_COLUMNS
@@ -226,6 +226,16 @@ def test_trusted_ratings_keep_every_review(spark, scratch, odd):
         jobs.trusted_ratings_job(reviews, scratch)
 
 
+def test_whole_reviews_are_not_moved_to_find_suspects(spark, odd):
+    reviews = etl.clean_reviews(SourceTables(spark, odd).review_log())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        plan = bursts.with_suspicions(reviews)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [text_key" in plan and "SortMergeJoin [text_key" not in plan
+
+
 def test_brand_extract_job(spark, scratch, small):
     raw_reviews, raw_products = small
     reviews, products = etl.clean_reviews(raw_reviews), etl.clean_products(raw_products)
