@@ -57,6 +57,20 @@ def test_recommendations_follow_taste_and_run_out(spark, monkeypatch):
     assert recommendations.product_recommendations(df.where("false")).collect() == []
 
 
+def test_steps_keep_product_vectors_off_the_driver(spark, monkeypatch):
+    rows = [(f"r{i % 9}", f"p{i % 7}", 1.0) for i in range(63)]
+    table = spark.createDataFrame(rows, "reviewerID string, asin string, weight double")
+    plans, checkpoint = [], type(table).checkpoint
+
+    def record(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(table), "checkpoint", record)
+    recommendations.factorise(table)
+    assert "SortMergeJoin [asin" in plans[-1]
+
+
 # ---------------------------------------------------------------- product sets
 
 
