@@ -11,8 +11,9 @@ sketch is the ``SKETCH`` smallest of them, so one hash function serves for all.
 3. In every list the most connected member, usually the original, is compared
    with the others: the union of two sketches estimates the similarity, and the
    full sets decide. So a group of copies costs one comparison each.
-4. Lists whose members are all connected are done. The full sets of the others
-   meet in one task, or in blocks if they are many. It counts what the sets of
+4. Lists whose members are all connected are done. The texts of the others,
+   which take less room than their sets, meet in one task, or in blocks if they
+   are many. It makes the full sets and counts what the sets of
    different groups have in common and returns only links that join two groups,
    never all pairs.
 """
@@ -170,13 +171,8 @@ def joining_links(sets: list[np.ndarray], groups: np.ndarray, blocks: np.ndarray
 def _link_rest(lists: DataFrame, labels: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``a, b``: links between members of a list that ``labels`` doesn't connect."""
 
-    def sets_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
-            sets = [shingles(one).tobytes() for one in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc"), pa.array(sets, pa.binary())], ["doc", "shingles"])
-
     def compare(rows: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(one, np.uint64) for one in rows.column("shingles").to_pylist()]
+        sets = [shingles(one.as_py()) for one in rows.column("text")]
         groups = np.array(rows.column("component").to_pylist())
         links = joining_links(sets, groups, rows.column("block").to_numpy())
         docs = rows.column("doc").combine_chunks()
@@ -188,11 +184,10 @@ def _link_rest(lists: DataFrame, labels: DataFrame, texts: DataFrame, size: int)
         F.min("component").alias("least"), F.max("component").alias("most"), F.ceil(F.sum("n_shingles") / BLOCK).cast("int").alias("blocks")
     ).where("least != most").select("value", "blocks")
     rest = save(placed.join(unconnected, "value").select("value", "doc", "component", "blocks"), size)
-    sets = texts.join(rest.select("doc").distinct(), "doc", "left_semi").mapInArrow(sets_of, f"doc {kind}, shingles binary")
     meetings = rest.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     ).select("value", "doc", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    return meetings.join(sets, "doc").groupBy("value", "first", "second").applyInArrow(compare, f"a {kind}, b {kind}")
+    return meetings.join(texts, "doc").groupBy("value", "first", "second").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _link_classes(classes: DataFrame, docs: DataFrame) -> DataFrame:
