@@ -64,14 +64,16 @@ def model_price(raw, thousands=False):
     if "-" in text:
         parts = text.split("-")
         try:
-            low, high = Decimal(parts[0].strip()), Decimal(parts[1].strip())
+            Decimal(parts[0].strip()), Decimal(parts[1].strip())
         except (InvalidOperation, IndexError):
             return None
         if not re.fullmatch(r"[+]?(\d+\.?\d*|\.\d+)", parts[0].strip()) or not re.fullmatch(
             r"[+]?(\d+\.?\d*|\.\d+)", parts[1].strip()
         ):
             return None
-        return float(((low + high) / 2).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        # Added and halved in doubles, then rounded half-up in its shortest decimal form.
+        mean = (float(parts[0]) + float(parts[1])) / 2
+        return float(Decimal(repr(mean)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     return _number(text)
 
 
